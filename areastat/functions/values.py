@@ -79,6 +79,23 @@ def relative_change(current: str | Column, prior: str | Column) -> Column:
     return pct(F.try_divide(x - p, p))
 
 
+EXACT_DECIMAL = "decimal(38,10)"
+
+
+def exact_sum(c: str | Column) -> Column:
+    """Sum of decimal values without rounding error, whatever the order rows arrive in.
+
+    Values are summed as decimal(38,10), so partial sums merged in any order
+    give the same result; the total is returned as a double.
+    """
+    return F.sum(col(c).cast(EXACT_DECIMAL)).cast("double")
+
+
+def exact_mean(c: str | Column) -> Column:
+    """Mean of the non-null values: exact decimal sum divided once by the count."""
+    return F.try_divide(exact_sum(c), F.count(col(c)).cast("double"))
+
+
 def year_to_date(year: str | Column) -> Column:
     """A numeric or text year as 1 January of that year; bad text gives null."""
     y = col(year).cast("string")

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from areastat.functions.values import exact_mean
+
 
 def strict_pivot(long: DataFrame, keys: Sequence[str], name_col: str, value_col: str,
                  names: Iterable[str], check_col: str | None = None,
@@ -52,7 +54,7 @@ def resample_annual(current: DataFrame, min_observations: int = 12,
     month = F.when(F.col("value").isNotNull(), F.trunc("date", "month"))
     return (current.groupBy(*by, F.year("date").alias("year"))
             .agg(F.count_distinct(month).cast("int").alias("observations"),
-                 F.avg("value").alias("_mean"))
+                 exact_mean("value").alias("_mean"))
             .select(*by, F.make_date("year", F.lit(1), F.lit(1)).alias("date"),
                     F.when(F.col("observations") >= min_observations, F.col("_mean"))
                     .alias("annual_mean"),

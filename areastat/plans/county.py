@@ -43,20 +43,25 @@ GDP_SINCE = 2017
 PANEL_KEYS = ["state", "district", "fips", "name", "year"]
 
 
-def county_long(t: Tables, measures: Sequence[str], first_year: int = FIRST_YEAR,
-                employment_since: int = EMPLOYMENT_SINCE, gdp_since: int = GDP_SINCE,
+def county_long(t: Tables, measures: Sequence[str], first_year: int | None = FIRST_YEAR,
+                employment_since: int | None = EMPLOYMENT_SINCE,
+                gdp_since: int | None = GDP_SINCE,
                 survey_since: int | None = None) -> DataFrame:
     """Long rows of the requested measures for every area code.
 
     ``measures`` may hold the series measures, ``EMPLVL``, ``GDP`` and
-    ``SURVEY`` (all survey rows; ``item`` is the survey variable).
+    ``SURVEY`` (all survey rows; ``item`` is the survey variable).  With
+    ``first_year`` None the whole history of every source is read.
     """
+    if first_year is None:
+        employment_since = gdp_since = survey_since = None
     parts = []
     series = [m for m in measures if m in SERIES_MEASURES]
     none = F.lit(None).cast("string")
     if series:
         back = max(LOOKBACK.get(m, 1) for m in series)
-        sv = annual_series_values(t, series, since_year=first_year - back)
+        since = None if first_year is None else first_year - back
+        sv = annual_series_values(t, series, since_year=since)
         parts.append(sv.select(F.col("geo_fips").alias("fips"), "year", "measure",
                                F.col("measure").alias("item"),
                                F.col("series_id").alias("check"), "value"))
@@ -72,7 +77,9 @@ def county_long(t: Tables, measures: Sequence[str], first_year: int = FIRST_YEAR
                               F.lit("GDP").alias("measure"), F.lit("GDP").alias("item"),
                               none.alias("check"), "value"))
     if "SURVEY" in measures:
-        since = survey_since if survey_since is not None else first_year - 1
+        since = survey_since
+        if since is None and first_year is not None:
+            since = first_year - 1
         s = survey_rows(t, since_year=since)
         parts.append(s.select(F.col("geoid").alias("fips"), "year",
                               F.lit("SURVEY").alias("measure"), F.col("variable").alias("item"),
@@ -83,8 +90,9 @@ def county_long(t: Tables, measures: Sequence[str], first_year: int = FIRST_YEAR
     return long
 
 
-def county_panel(t: Tables, measures: Sequence[str], first_year: int = FIRST_YEAR,
-                 employment_since: int = EMPLOYMENT_SINCE, gdp_since: int = GDP_SINCE) -> DataFrame:
+def county_panel(t: Tables, measures: Sequence[str], first_year: int | None = FIRST_YEAR,
+                 employment_since: int | None = EMPLOYMENT_SINCE,
+                 gdp_since: int | None = GDP_SINCE) -> DataFrame:
     """Wide panel keyed by county and year.
 
     Columns: state, district, fips, name, year, one column per measure (the

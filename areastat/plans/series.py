@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from areastat.functions.values import relative_change, value_status
+from areastat.functions.values import EXACT_DECIMAL, exact_mean, relative_change, value_status
 from areastat.operators.lags import day_number, month_day_axis, positional_lag, prior
 from areastat.operators.reshape import resample_annual as resample
 from areastat.operators.reshape import strict_pivot
@@ -62,12 +62,15 @@ def revision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     obs = _obs(Tables(spark, data_dir))
     fl = first_and_latest(obs)
     revised = F.col("first_vintage_date") != F.col("latest_vintage_date")
-    abs_rev = F.when(revised, F.abs(F.col("latest_value") - F.col("first_value")))
+    # Revisions are differences of published decimals, taken in decimal so the
+    # mean does not depend on the order rows are combined in.
+    diff = F.col("latest_value").cast(EXACT_DECIMAL) - F.col("first_value").cast(EXACT_DECIMAL)
+    abs_rev = F.when(revised, F.abs(diff))
     return (fl.groupBy("series_id")
             .agg(F.count(F.lit(1)).alias("periods"),
                  F.count(F.when(revised, F.lit(1))).alias("revised_periods"),
-                 F.avg(abs_rev).alias("mean_abs_revision"),
-                 F.max(abs_rev).alias("max_abs_revision")))
+                 exact_mean(abs_rev).alias("mean_abs_revision"),
+                 F.max(abs_rev).cast("double").alias("max_abs_revision")))
 
 
 def series_as_of(spark: SparkSession, data_dir: str, as_of: str = "2020-06-30") -> DataFrame:

@@ -15,6 +15,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -40,26 +41,28 @@ def build_session(master: str | None = None, app_name: str = "areastat",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The folder that every executor can reach, taken from ``spark.checkpoint.dir``.
+    """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
 
     Jobs that write tables, checkpoints or streaming state put them below this
-    folder.  When the setting is missing in local mode a fresh temporary folder
-    is set as the checkpoint folder; on a cluster the setting is required.
+    folder, so restartable jobs find their state again in a new session.  When
+    the setting is missing in local mode a fresh temporary folder is used; on
+    a cluster the setting is required.
     """
     sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
+    if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
     current = sc.getCheckpointDir()
-    if not current:
-        current = spark.conf.get("spark.checkpoint.dir", None)
-        if current:
-            sc.setCheckpointDir(current)
-            current = sc.getCheckpointDir() or current
     if current:
         return current.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     folder = tempfile.mkdtemp(prefix="areastat-")
+    spark.conf.set("spark.checkpoint.dir", folder)
     sc.setCheckpointDir(folder)
-    return (sc.getCheckpointDir() or folder).rstrip("/")
+    return folder
 
 
 def new_run_folder(spark: SparkSession, job: str) -> str:

@@ -31,7 +31,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     write_table(df, path, fmt="csv")
 
 
-MANIFEST = "_releases"
+MANIFEST = "releases"
 
 
 def manifest_path(root: str) -> str:
@@ -40,8 +40,7 @@ def manifest_path(root: str) -> str:
 
 def commit_release(spark: SparkSession, root: str, release: str, rows: DataFrame) -> None:
     """Make a release visible by writing its manifest rows (one per table)."""
-    manifest = rows.withColumn("release", F.lit(release))
-    write_table(manifest.coalesce(1), f"{manifest_path(root)}/release={release}", fmt="json")
+    write_table(rows.coalesce(1), f"{manifest_path(root)}/release={release}", fmt="json")
 
 
 def latest_release(spark: SparkSession, root: str) -> str | None:
