@@ -31,10 +31,13 @@ def self_join_all_columns(df: DataFrame) -> DataFrame:
     A distinct row that occurs k times occurs k * k times in the result.
     Instead of matching k rows against k rows in one task, each distinct row
     is counted with a map-side combined aggregate and then replicated in two
-    steps of k, so a heavily repeated row never needs a k-by-k match.
+    steps of k.  The k copies of the first step are spread over the cluster
+    before the second step, so a heavily repeated row never makes one task
+    emit all k * k rows.
     """
     cols = df.columns
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_k"))
     once = counted.select(*cols, "_k", F.explode(F.sequence(F.lit(1), F.col("_k"))).alias("_i"))
-    twice = once.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_k"))).alias("_j"))
+    spread = once.repartition(*cols, "_i")
+    twice = spread.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_k"))).alias("_j"))
     return twice.select(*cols)

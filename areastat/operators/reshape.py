@@ -28,8 +28,10 @@ def strict_pivot(long: DataFrame, keys: Sequence[str], name_col: str, value_col:
     aggs = []
     for name in names:
         hit = F.col(name_col) == F.lit(name)
-        c_min = F.min(F.when(hit, F.col(check)))
-        c_max = F.max(F.when(hit, F.col(check)))
+        # The check value is compared through its 64-bit hash, which keeps the
+        # aggregation buffers fixed-width (a hash aggregate, no sort).
+        h = F.when(hit & F.col(check).isNotNull(), F.xxhash64(F.col(check)))
+        c_min, c_max = F.min(h), F.max(h)
         clash = c_min != c_max
         msg = F.concat(F.lit(f"two different rows for {name} in one cell"))
         agg = F.when(clash, F.raise_error(msg)).otherwise(F.max(F.when(hit, F.col(value_col))))

@@ -2,10 +2,12 @@
 
 The series store keeps every saved response: a (series_id, date) can have
 several vintages, each vintage can be saved several times, and rows repeat.
-The reductions here are plain hash aggregates over ``max``/``min`` of a
-struct, so Spark combines rows map-side before the shuffle; a series with a
-very large share of the rows is spread over its many periods, and no period
-ever has to be held as a list.
+The reductions here are plain hash aggregates: every field of the winning
+row is taken with ``max_by``/``min_by`` over one ``decimal(38,0)`` key that
+orders like (vintage day, save time).  All aggregation buffers are then
+fixed-width, so Spark runs them as map-side combined hash aggregates (no
+sort of the input); a series with a very large share of the rows is spread
+over its many periods, and no period ever has to be held as a list.
 """
 
 from __future__ import annotations
@@ -17,10 +19,28 @@ from areastat.functions.values import parse_number
 
 KEY = ("series_id", "date")
 
+# The order key packs (vintage day, save time in microseconds) into one
+# integer: (days + DAY_OFFSET) * SCALE + (micros + MICRO_OFFSET).  The
+# offsets keep both parts positive for any date between the years 1000 and
+# 3000, and SCALE leaves room for the whole micros part, so the key orders
+# exactly like the pair.
+DAY_OFFSET = 1_000_000
+MICRO_OFFSET = 5 * 10 ** 16
+SCALE = 10 ** 17
+_DEC = "decimal(38,0)"
 
-def _latest_struct(value: Column) -> Column:
-    # Ordering of a struct is field by field: latest vintage, then latest save.
-    return F.struct(F.col("vintage_date"), F.col("fetched_at"), value.alias("value"))
+
+def vintage_order(vintage: str = "vintage_date", fetched: str = "fetched_at") -> Column:
+    """A decimal key ordering rows by vintage day, then by save time (null first)."""
+    days = F.unix_date(F.col(vintage)).cast(_DEC) + F.lit(DAY_OFFSET).cast(_DEC)
+    micros = F.coalesce(F.unix_micros(F.col(fetched)), F.lit(-MICRO_OFFSET)).cast(_DEC)
+    return days * F.lit(SCALE).cast(_DEC) + micros + F.lit(MICRO_OFFSET).cast(_DEC)
+
+
+def _latest(order: Column, value: Column) -> list[Column]:
+    return [F.max_by(value, order).alias("value"),
+            F.max_by(F.col("vintage_date"), order).alias("vintage_date"),
+            F.max_by(F.col("fetched_at"), order).alias("fetched_at")]
 
 
 def current_values(observations: DataFrame, carry: tuple[str, ...] = (),
@@ -32,29 +52,24 @@ def current_values(observations: DataFrame, carry: tuple[str, ...] = (),
     give null).  ``carry`` names columns that are constant per series (such as
     catalog attributes joined in beforehand) to keep in the output.
     ``revisions`` is the number of distinct vintages minus one.
+    Rows tied on vintage and save time are copies, so any of them may win.
     """
-    aggs = [F.max(_latest_struct(parse_number("value"))).alias("_cur")]
+    aggs = _latest(vintage_order(), parse_number("value"))
     if with_revisions:
         aggs.append((F.count_distinct("vintage_date") - 1).cast("int").alias("revisions"))
-    out = observations.groupBy(*KEY, *carry).agg(*aggs)
-    cols = [*KEY, *carry, "_cur.value", "_cur.vintage_date", "_cur.fetched_at"]
-    if with_revisions:
-        cols.append("revisions")
-    return out.select(*cols)
+    return observations.groupBy(*KEY, *carry).agg(*aggs)
 
 
 def first_and_latest(observations: DataFrame) -> DataFrame:
     """First (earliest vintage, earliest save) and latest row of every series period."""
     v = parse_number("value")
+    order = vintage_order()
     return (observations.groupBy(*KEY)
-            .agg(F.min(_latest_struct(v)).alias("_first"),
-                 F.max(_latest_struct(v)).alias("_last"))
-            .select(*KEY,
-                    F.col("_first.value").alias("first_value"),
-                    F.col("_first.vintage_date").alias("first_vintage_date"),
-                    F.col("_last.value").alias("latest_value"),
-                    F.col("_last.vintage_date").alias("latest_vintage_date"),
-                    F.col("_last.fetched_at").alias("latest_fetched_at")))
+            .agg(F.min_by(v, order).alias("first_value"),
+                 F.min_by(F.col("vintage_date"), order).alias("first_vintage_date"),
+                 F.max_by(v, order).alias("latest_value"),
+                 F.max_by(F.col("vintage_date"), order).alias("latest_vintage_date"),
+                 F.max_by(F.col("fetched_at"), order).alias("latest_fetched_at")))
 
 
 def values_as_of(observations: DataFrame, as_of: str) -> DataFrame:
@@ -75,9 +90,7 @@ def merge_latest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """
     cols = ["series_id", "date", "value", "vintage_date", "fetched_at"]
     both = stored.select(*cols).unionByName(incoming.select(*cols))
-    return (both.groupBy(*KEY)
-            .agg(F.max(_latest_struct(F.col("value"))).alias("_cur"))
-            .select(*KEY, "_cur.value", "_cur.vintage_date", "_cur.fetched_at"))
+    return both.groupBy(*KEY).agg(*_latest(vintage_order(), F.col("value")))
 
 
 def annual_current(observations: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:

@@ -21,6 +21,7 @@ county table.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,92 +123,141 @@ def _date(df: DataFrame) -> DataFrame:
 
 
 # ---- indicator column groups -------------------------------------------------
-# Each takes a panel with the measure columns it needs and adds its columns.
+# Each indicator is declared as four sets of columns, applied in phases over
+# all requested indicators at once: row values; district-year aggregates (one
+# window partitioned by state, district and year); values of earlier years
+# (one window per county, one per district, both ordered by year); changes.
+# Declaring them this way lets Spark compute every indicator of the table
+# with three window operators, whatever the number of indicators.
 
 
-def add_unemployment(p: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class Indicator:
+    rows: dict = field(default_factory=dict)          # name -> row expression
+    district: dict = field(default_factory=dict)      # name -> district window expression
+    county_prior: dict = field(default_factory=dict)  # name -> (column, years back)
+    district_prior: dict = field(default_factory=dict)
+    changes: dict = field(default_factory=dict)       # name -> (column, prior column, district?)
+
+
+def _has(*measures: str):
+    cond = F.col(f"has_{measures[0]}")
+    for m in measures[1:]:
+        cond = cond | F.col(f"has_{m}")
+    return cond
+
+
+def _population(col: str = "POP"):
+    return F.rint(F.col(col) * 1000).cast("long")
+
+
+def unemployment_indicator() -> Indicator:
     """County rate = unemployed / labour force; district rate = ratio of sums."""
-    present = F.col("has_UNEMP") | F.col("has_LABF")
-    p = p.withColumns({"num_unemployed": F.col("UNEMP"), "clf": F.col("LABF"),
-                       "_ur_present": present})
-    p = p.withColumns({
-        "co_unemployment_rate": rate_percent("num_unemployed", "clf"),
-        "add_ur": D.district_rate("num_unemployed", "clf", "_ur_present"),
-    })
-    return p.withColumns({"co_ur_chg": D.county_change("co_unemployment_rate", 1),
-                          "add_ur_chg": D.district_change("add_ur", 1)})
-
-
-def add_poverty(p: DataFrame) -> DataFrame:
+    present = _has("UNEMP", "LABF")
+    return Indicator(
+        rows={"num_unemployed": F.col("UNEMP"), "clf": F.col("LABF"),
+              "co_unemployment_rate": rate_percent("UNEMP", "LABF")},
+        district={"add_ur": D.district_rate("UNEMP", "LABF", present)},
+        county_prior={"_p_co_ur": ("co_unemployment_rate", 1)},
+        district_prior={"_p_add_ur": ("add_ur", 1)},
+        changes={"co_ur_chg": ("co_unemployment_rate", "_p_co_ur", False),
+                 "add_ur_chg": ("add_ur", "_p_add_ur", True)})
+
+
+def poverty_indicator() -> Indicator:
     """People in poverty over population (thousands scaled to persons, then summed)."""
-    present = F.col("has_POVP") | F.col("has_POP")
-    p = p.withColumns({"ppl_pov": F.col("POVP"),
-                       "county_population": F.rint(F.col("POP") * 1000).cast("long"),
-                       "_pov_present": present})
-    p = p.withColumns({
-        "co_percent_in_pov": rate_percent("ppl_pov", "county_population"),
-        "add_percent_in_pov": D.district_rate("ppl_pov", "county_population", "_pov_present"),
-    })
-    return p.withColumns({"co_pov_chg": D.county_change("co_percent_in_pov", 1),
-                          "add_pov_chg": D.district_change("add_percent_in_pov", 1)})
-
-
-def add_income(p: DataFrame) -> DataFrame:
+    present = _has("POVP", "POP")
+    return Indicator(
+        rows={"ppl_pov": F.col("POVP"), "county_population": _population(),
+              "co_percent_in_pov": rate_percent(F.col("POVP"), _population())},
+        district={"add_percent_in_pov": rate_percent(D.district_sum("POVP", present),
+                                                     D.district_sum(_population(), present))},
+        county_prior={"_p_co_pov": ("co_percent_in_pov", 1)},
+        district_prior={"_p_add_pov": ("add_percent_in_pov", 1)},
+        changes={"co_pov_chg": ("co_percent_in_pov", "_p_co_pov", False),
+                 "add_pov_chg": ("add_percent_in_pov", "_p_add_pov", True)})
+
+
+def income_indicator() -> Indicator:
     """Median household income; the district value is an unweighted mean of
     county medians rounded to whole dollars (not a district median)."""
-    p = p.withColumns({"household_income": F.col("MHINC"),
-                       "add_hhi": D.district_mean("MHINC", "has_MHINC")})
-    return p.withColumns({"co_hhi_chg": D.county_change("household_income", 1),
-                          "add_hhi_chg": D.district_change("add_hhi", 1)})
+    return Indicator(
+        rows={"household_income": F.col("MHINC")},
+        district={"add_hhi": D.district_mean("MHINC", _has("MHINC"))},
+        county_prior={"_p_hhi": ("household_income", 1)},
+        district_prior={"_p_add_hhi": ("add_hhi", 1)},
+        changes={"co_hhi_chg": ("household_income", "_p_hhi", False),
+                 "add_hhi_chg": ("add_hhi", "_p_add_hhi", True)})
 
 
-def add_education(p: DataFrame) -> DataFrame:
+def education_indicator() -> Indicator:
     """Adults 18+ with high school or more over all adults 18+."""
-    p = p.withColumns({"total_hsg": F.col("HSG"), "total_18up_pop": F.col("ADULTS")})
-    p = p.withColumns({
-        "co_hsg": rate_percent("total_hsg", "total_18up_pop"),
-        "add_total_hsg": D.district_sum("total_hsg", "has_SURVEY"),
-        "add_total_18up": D.district_sum("total_18up_pop", "has_SURVEY"),
-    })
-    p = p.withColumn("add_hsg", rate_percent("add_total_hsg", "add_total_18up"))
-    return p.withColumns({"co_hsg_chg": D.county_change("co_hsg", 1),
-                          "add_hsg_chg": D.district_change("add_hsg", 1)})
-
-
-def add_employment(p: DataFrame, lag: int = 4) -> DataFrame:
+    present = _has("SURVEY")
+    return Indicator(
+        rows={"total_hsg": F.col("HSG"), "total_18up_pop": F.col("ADULTS"),
+              "co_hsg": rate_percent("HSG", "ADULTS")},
+        district={"add_total_hsg": D.district_sum("HSG", present),
+                  "add_total_18up": D.district_sum("ADULTS", present),
+                  "add_hsg": rate_percent(D.district_sum("HSG", present),
+                                          D.district_sum("ADULTS", present))},
+        county_prior={"_p_co_hsg": ("co_hsg", 1)},
+        district_prior={"_p_add_hsg": ("add_hsg", 1)},
+        changes={"co_hsg_chg": ("co_hsg", "_p_co_hsg", False),
+                 "add_hsg_chg": ("add_hsg", "_p_add_hsg", True)})
+
+
+def employment_indicator(lag: int = 4) -> Indicator:
     """Average employment and its change over ``lag`` calendar years (the
     published "5-year" change compares with the level four years earlier)."""
-    p = p.withColumns({"annual_avg_emplvl": F.col("EMPLVL").cast("long"),
-                       "add_emp_lvl": D.district_sum(F.col("EMPLVL").cast("long"), "has_EMPLVL")})
-    return p.withColumns({
-        "county_emp_lag_5yr": D.county_prior("annual_avg_emplvl", lag),
-        "county_emp_5_yr_rounded": D.county_change("annual_avg_emplvl", lag),
-        "add_emp_chg_5_yr": D.district_change("add_emp_lvl", lag),
-    })
+    level = F.col("EMPLVL").cast("long")
+    return Indicator(
+        rows={"annual_avg_emplvl": level},
+        district={"add_emp_lvl": D.district_sum(level, _has("EMPLVL"))},
+        county_prior={"county_emp_lag_5yr": ("annual_avg_emplvl", lag)},
+        district_prior={"_p_add_emp": ("add_emp_lvl", lag)},
+        changes={"county_emp_5_yr_rounded": ("annual_avg_emplvl", "county_emp_lag_5yr", False),
+                 "add_emp_chg_5_yr": ("add_emp_lvl", "_p_add_emp", True)})
 
 
-def add_population(p: DataFrame, lag: int = 9) -> DataFrame:
+def population_indicator(lag: int = 9) -> Indicator:
     """Population (thousands in the series) and its change over ``lag`` years
-    (the published "10-year" change)."""
-    pop = F.rint(F.col("POP") * 1000).cast("long")
-    p = p.withColumns({"county_population": pop,
-                       "add_pop": D.district_sum(pop, "has_POP")})
-    return p.withColumns({
-        "county_pop_lag_10yr": D.county_prior("county_population", lag),
-        "county_pop_change_10_yr_rounded": D.county_change("POP", lag),
-        "add_pop_change_10_yr_rounded": D.district_change("add_pop", lag),
-    })
-
-
-def add_gdp(p: DataFrame) -> DataFrame:
+    (the published "10-year" change, taken on the values in thousands)."""
+    return Indicator(
+        rows={"county_population": _population()},
+        district={"add_pop": D.district_sum(_population(), _has("POP"))},
+        county_prior={"county_pop_lag_10yr": ("county_population", lag), "_p_pop": ("POP", lag)},
+        district_prior={"_p_add_pop": ("add_pop", lag)},
+        changes={"county_pop_change_10_yr_rounded": ("POP", "_p_pop", False),
+                 "add_pop_change_10_yr_rounded": ("add_pop", "_p_add_pop", True)})
+
+
+def gdp_indicator() -> Indicator:
     """GDP level (thousands), prior level and growth; district growth of the summed level."""
-    p = p.withColumns({"county_gdp_level": F.col("GDP"),
-                       "add_gdp_level": D.district_sum("GDP", "has_GDP")})
-    return p.withColumns({
-        "county_gdp_lag": D.county_prior("county_gdp_level", 1),
-        "county_gdp_growth": D.county_change("county_gdp_level", 1),
-        "add_gdp_chg": D.district_change("add_gdp_level", 1),
-    })
+    return Indicator(
+        rows={"county_gdp_level": F.col("GDP")},
+        district={"add_gdp_level": D.district_sum("GDP", _has("GDP"))},
+        county_prior={"county_gdp_lag": ("county_gdp_level", 1)},
+        district_prior={"_p_add_gdp": ("add_gdp_level", 1)},
+        changes={"county_gdp_growth": ("county_gdp_level", "county_gdp_lag", False),
+                 "add_gdp_chg": ("add_gdp_level", "_p_add_gdp", True)})
+
+
+def add_indicators(p: DataFrame, indicators: Sequence[Indicator]) -> DataFrame:
+    """Apply the indicators to a district-partitioned panel in four phases."""
+    merged = {k: {} for k in ("rows", "district", "county_prior", "district_prior", "changes")}
+    for ind in indicators:
+        for k in merged:
+            merged[k].update(getattr(ind, k))
+    p = p.withColumns(merged["rows"])
+    p = p.withColumns(merged["district"])
+    priors = {name: D.county_prior(c, n) for name, (c, n) in merged["county_prior"].items()}
+    priors.update({name: D.district_prior(c, n) for name, (c, n) in merged["district_prior"].items()})
+    p = p.withColumns(priors)
+    changes = {}
+    for name, (c, prior_col, district) in merged["changes"].items():
+        chg = relative_change(F.col(c), F.col(prior_col))
+        changes[name] = F.when(F.col("district").isNotNull(), chg) if district else chg
+    return p.withColumns(changes)
 
 
 def _finish(p: DataFrame, present, columns: list[str], first_year: int) -> DataFrame:
@@ -219,7 +269,8 @@ IDS = ["state", "fips", "name", "district", "date"]
 
 def unemployment_rate(spark: SparkSession, data_dir: str, first_year: int = FIRST_YEAR) -> DataFrame:
     """Unemployment rate of every county and district by year, and its one-year change."""
-    p = add_unemployment(county_panel(Tables(spark, data_dir), ["UNEMP", "LABF"], first_year))
+    p = add_indicators(county_panel(Tables(spark, data_dir), ["UNEMP", "LABF"], first_year),
+                       [unemployment_indicator()])
     return _finish(p, F.col("has_UNEMP") | F.col("has_LABF"),
                    IDS + ["num_unemployed", "clf", "co_unemployment_rate", "co_ur_chg",
                           "add_ur", "add_ur_chg"], first_year)
@@ -227,7 +278,8 @@ def unemployment_rate(spark: SparkSession, data_dir: str, first_year: int = FIRS
 
 def poverty_rate(spark: SparkSession, data_dir: str, first_year: int = FIRST_YEAR) -> DataFrame:
     """Share of people in poverty in every county and district, and its one-year change."""
-    p = add_poverty(county_panel(Tables(spark, data_dir), ["POVP", "POP"], first_year))
+    p = add_indicators(county_panel(Tables(spark, data_dir), ["POVP", "POP"], first_year),
+                       [poverty_indicator()])
     return _finish(p, F.col("has_POVP") | F.col("has_POP"),
                    IDS + ["ppl_pov", "county_population", "co_percent_in_pov", "co_pov_chg",
                           "add_percent_in_pov", "add_pov_chg"], first_year)
@@ -235,14 +287,15 @@ def poverty_rate(spark: SparkSession, data_dir: str, first_year: int = FIRST_YEA
 
 def household_income(spark: SparkSession, data_dir: str, first_year: int = FIRST_YEAR) -> DataFrame:
     """County median household income with its change, and the district mean of medians."""
-    p = add_income(county_panel(Tables(spark, data_dir), ["MHINC"], first_year))
+    p = add_indicators(county_panel(Tables(spark, data_dir), ["MHINC"], first_year), [income_indicator()])
     return _finish(p, F.col("has_MHINC"),
                    IDS + ["household_income", "co_hhi_chg", "add_hhi", "add_hhi_chg"], first_year)
 
 
 def education_attainment(spark: SparkSession, data_dir: str, first_year: int = FIRST_YEAR) -> DataFrame:
     """Share of adults 18+ with at least high school, county and district, with its change."""
-    p = add_education(county_panel(Tables(spark, data_dir), ["SURVEY"], first_year))
+    p = add_indicators(county_panel(Tables(spark, data_dir), ["SURVEY"], first_year),
+                       [education_indicator()])
     return _finish(p, F.col("has_SURVEY"),
                    IDS + ["total_hsg", "total_18up_pop", "co_hsg", "co_hsg_chg",
                           "add_total_hsg", "add_total_18up", "add_hsg", "add_hsg_chg"], first_year)
@@ -251,8 +304,8 @@ def education_attainment(spark: SparkSession, data_dir: str, first_year: int = F
 def employment_change(spark: SparkSession, data_dir: str, first_year: int = FIRST_YEAR,
                       since_year: int = EMPLOYMENT_SINCE, lag: int = 4) -> DataFrame:
     """Average employment of counties and districts and its change over four calendar years."""
-    p = add_employment(county_panel(Tables(spark, data_dir), ["EMPLVL"], first_year,
-                                    employment_since=since_year), lag)
+    p = add_indicators(county_panel(Tables(spark, data_dir), ["EMPLVL"], first_year,
+                                    employment_since=since_year), [employment_indicator(lag)])
     return _finish(p, F.col("has_EMPLVL"),
                    IDS + ["annual_avg_emplvl", "county_emp_lag_5yr", "county_emp_5_yr_rounded",
                           "add_emp_lvl", "add_emp_chg_5_yr"], first_year)
@@ -261,7 +314,8 @@ def employment_change(spark: SparkSession, data_dir: str, first_year: int = FIRS
 def population_change(spark: SparkSession, data_dir: str, first_year: int = FIRST_YEAR,
                       lag: int = 9) -> DataFrame:
     """Population of counties and districts and its change over nine calendar years."""
-    p = add_population(county_panel(Tables(spark, data_dir), ["POP"], first_year), lag)
+    p = add_indicators(county_panel(Tables(spark, data_dir), ["POP"], first_year),
+                       [population_indicator(lag)])
     return _finish(p, F.col("has_POP"),
                    IDS + ["county_population", "county_pop_lag_10yr",
                           "county_pop_change_10_yr_rounded", "add_pop",
@@ -271,7 +325,8 @@ def population_change(spark: SparkSession, data_dir: str, first_year: int = FIRS
 def gdp_growth(spark: SparkSession, data_dir: str, first_year: int = FIRST_YEAR,
                since_year: int = GDP_SINCE) -> DataFrame:
     """County and district GDP level and growth from the year before."""
-    p = add_gdp(county_panel(Tables(spark, data_dir), ["GDP"], first_year, gdp_since=since_year))
+    p = add_indicators(county_panel(Tables(spark, data_dir), ["GDP"], first_year, gdp_since=since_year),
+                       [gdp_indicator()])
     return _finish(p, F.col("has_GDP"),
                    IDS + ["county_gdp_level", "county_gdp_lag", "county_gdp_growth",
                           "add_gdp_level", "add_gdp_chg"], first_year)
@@ -300,10 +355,9 @@ COUNTY_TABLE_COLUMNS = [
 def full_county_panel(t: Tables, first_year: int = FIRST_YEAR) -> DataFrame:
     """The panel with every indicator group added (rows of any source)."""
     p = county_panel(t, ALL_MEASURES, first_year)
-    for step in (add_income, add_unemployment, add_poverty, add_education, add_employment,
-                 add_population, add_gdp):
-        p = step(p)
-    return p
+    return add_indicators(p, [income_indicator(), unemployment_indicator(), poverty_indicator(),
+                              education_indicator(), employment_indicator(), population_indicator(),
+                              gdp_indicator()])
 
 
 def county_measures(spark: SparkSession, data_dir: str, first_year: int = FIRST_YEAR) -> DataFrame:

@@ -27,7 +27,7 @@ def geography_dimension(t: Tables) -> DataFrame:
 def build_geography_dimension(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The county dimension, written as a table.  A county in two districts fails the job."""
     target = output or new_run_folder(spark, "geography_dimension")
-    write_table(geography_dimension(Tables(spark, data_dir)).coalesce(1), target)
+    write_table(geography_dimension(Tables(spark, data_dir)), target)
     return spark.read.parquet(target).select("fips", "name", "state", "abbreviation", "district",
                                              "population_series_id")
 

@@ -63,7 +63,7 @@ def _write_version(df: DataFrame, state_dir: str, batch: int) -> str:
 
 
 def merge_in_batches(spark: SparkSession, observations: DataFrame, state_dir: str,
-                     cutoff: int, batch_days: int = 730,
+                     cutoff: int, batch_days: int = 1096,
                      max_batches: int | None = None) -> DataFrame:
     """Build the table from rows saved up to ``cutoff`` (microseconds since the
     epoch), then merge later rows in ``batch_days`` windows of ``fetched_at``.
@@ -93,7 +93,7 @@ def merge_in_batches(spark: SparkSession, observations: DataFrame, state_dir: st
 
 
 def merge_new_vintages(spark: SparkSession, data_dir: str, cutoff: str = "2020-01-01T00:00:00Z",
-                       batch_days: int = 730, state_dir: str | None = None) -> DataFrame:
+                       batch_days: int = 1096, state_dir: str | None = None) -> DataFrame:
     """Current values kept up to date by merging rows saved after ``cutoff`` in batches.
 
     The state folder defaults to one below the shared folder named for the

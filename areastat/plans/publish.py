@@ -66,9 +66,9 @@ def publish_measures(spark: SparkSession, data_dir: str, root: str | None = None
     rows = []
     for name, df in dashboard_tables(spark, data_dir).items():
         pq_path = release_table_path(root, release, name, "parquet")
-        write_table(df.coalesce(1), pq_path)
+        write_table(df, pq_path)
         written = spark.read.parquet(pq_path)
-        write_table(written.coalesce(1), release_table_path(root, release, name, "csv"), fmt="csv")
+        write_table(written, release_table_path(root, release, name, "csv"), fmt="csv")
         rows.append((name, written.count(), len(written.columns)))
     commit_release(spark, root, release, spark.createDataFrame(rows, MANIFEST_SCHEMA))
     manifest = spark.read.schema(MANIFEST_SCHEMA.add("release", StringType())).json(manifest_path(root))

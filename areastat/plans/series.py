@@ -129,11 +129,12 @@ def ingested_observations(t: Tables) -> tuple[DataFrame, DataFrame]:
     from areastat.functions.values import parse_number
 
     good = obs.filter(status != "bad")
+    # Saves of one vintage at the same time are copies, so the last save's value is unique.
     typed = (good.groupBy("series_id", "date", "vintage_date")
-             .agg(F.max(F.struct(F.col("fetched_at"), parse_number("value").alias("value"))).alias("_last"),
+             .agg(F.max_by(parse_number("value"), F.col("fetched_at")).alias("value"),
                   F.min("fetched_at").alias("first_fetched_at"))
-             .select("series_id", "date", "vintage_date", F.col("_last.value").alias("value"),
-                     F.col("_last.value").isNull().alias("missing"), "first_fetched_at"))
+             .select("series_id", "date", "vintage_date", "value",
+                     F.col("value").isNull().alias("missing"), "first_fetched_at"))
     cat = t.series_catalog.select("series_id", "frequency", "geo_fips")
     typed = typed.join(cat, "series_id", "left")
     rejected = obs.filter(status == "bad")

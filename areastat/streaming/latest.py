@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areastat.functions.values import parse_number
+from areastat.operators.vintages import vintage_order
 from areastat.session import shared_dir, table_path
 from areastat.sources.tables import SCHEMAS
 
@@ -41,9 +42,11 @@ def observation_stream(spark: SparkSession, path: str, max_files_per_trigger: in
 
 def latest_per_key(stream: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Streaming aggregate: the latest row per (series_id, date), value parsed."""
-    best = F.max(F.struct(F.col("vintage_date"), F.col("fetched_at"), parse_number("value").alias("value")))
-    return (stream.groupBy(*KEY, *carry).agg(best.alias("_cur"))
-            .select(*KEY, *carry, "_cur.value", "_cur.vintage_date", "_cur.fetched_at"))
+    order = vintage_order()
+    return stream.groupBy(*KEY, *carry).agg(
+        F.max_by(parse_number("value"), order).alias("value"),
+        F.max_by(F.col("vintage_date"), order).alias("vintage_date"),
+        F.max_by(F.col("fetched_at"), order).alias("fetched_at"))
 
 
 def run_to_sink(updates: DataFrame, sink: str, checkpoint: str) -> None:
@@ -60,9 +63,11 @@ def run_to_sink(updates: DataFrame, sink: str, checkpoint: str) -> None:
 def read_latest(spark: SparkSession, sink: str, carry: tuple[str, ...] = ()) -> DataFrame:
     """The sink reduced to one row per key: the latest vintage, then the latest save."""
     rows = spark.read.parquet(sink)
-    best = F.max(F.struct("vintage_date", "fetched_at", "value"))
-    return (rows.groupBy(*KEY, *carry).agg(best.alias("_cur"))
-            .select(*KEY, *carry, "_cur.value", "_cur.vintage_date", "_cur.fetched_at"))
+    order = vintage_order()
+    return rows.groupBy(*KEY, *carry).agg(
+        F.max_by(F.col("value"), order).alias("value"),
+        F.max_by(F.col("vintage_date"), order).alias("vintage_date"),
+        F.max_by(F.col("fetched_at"), order).alias("fetched_at"))
 
 
 def state_folder(spark: SparkSession, job: str, source: str) -> str:
