@@ -19,12 +19,16 @@ SLICE_TEMPLATE = "qcew/YEAR/QTR/industry/INDUSTRY.csv"
 
 
 def typed_employment(t: Tables) -> DataFrame:
+    """Typed rows of the stored employment table (see ``typed_employment_rows``)."""
+    return typed_employment_rows(t.employment_counts)
+
+
+def typed_employment_rows(e: DataFrame) -> DataFrame:
     """One row per (area_fips, own_code, industry_code, year, qtr), typed and trimmed.
 
     Differing rows of one key keep the one with the larger employment level
     (nulls last).  Suppressed rows keep their zeros.
     """
-    e = t.employment_counts
     disclosure = F.trim("disclosure_code")
     rows = e.select(F.trim("area_fips").alias("area_fips"), "own_code",
                     F.trim("industry_code").alias("industry_code"), "year",
@@ -49,6 +53,19 @@ def ingest_employment_counts(spark: SparkSession, data_dir: str, output: str | N
         "annual_avg_estabs", "annual_avg_emplvl", "total_annual_wages", "area_type")
 
 
+def ingest_employment_files(spark: SparkSession, paths: str | list[str],
+                            output: str | None = None) -> DataFrame:
+    """Typed employment table from saved CSV slices, read by header name with one
+    space as null, written partitioned by year."""
+    from areastat.sources.files import read_employment_csv
+
+    target = output or new_run_folder(spark, "ingest_employment")
+    write_table(typed_employment_rows(read_employment_csv(spark, paths)), target, partition_by=["year"])
+    return spark.read.parquet(target).select(
+        "area_fips", "own_code", "industry_code", "year", "qtr", "disclosure_code",
+        "annual_avg_estabs", "annual_avg_emplvl", "total_annual_wages", "area_type")
+
+
 def change_absolute(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-year difference in total employment of every area, in whole persons."""
     e = employment_totals(Tables(spark, data_dir))

@@ -28,6 +28,7 @@ from areastat.operators.lags import prior
 from areastat.plans.county import county_panel
 from areastat.sources.tables import Tables
 
+
 def rate_history(t: Tables) -> DataFrame:
     """state, district, fips, name, year, rate, emp_growth, last_change per county-year."""
     p = county_panel(t, ["UNEMP", "LABF", "EMPLVL"], first_year=None)

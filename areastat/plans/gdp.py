@@ -17,11 +17,16 @@ WIDE_YEARS = tuple(range(2017, 2024))
 
 
 def typed_regional_gdp(t: Tables) -> DataFrame:
+    """Typed rows of the stored regional GDP table (see ``typed_regional_rows``)."""
+    return typed_regional_rows(t.gdp_regional)
+
+
+def typed_regional_rows(rows: DataFrame) -> DataFrame:
     """One row per (Code, GeoFips, TimePeriod), typed; markers kept as flags."""
-    g = t.gdp_regional.select(F.trim("Code").alias("code"), F.trim("GeoFips").alias("geo_fips"),
-                              F.trim("TimePeriod").alias("period"), F.trim("GeoName").alias("geo_name"),
-                              F.trim("CL_UNIT").alias("cl_unit"), F.trim("UNIT_MULT").alias("unit_mult"),
-                              F.trim("DataValue").alias("data_value"))
+    g = rows.select(F.trim("Code").alias("code"), F.trim("GeoFips").alias("geo_fips"),
+                    F.trim("TimePeriod").alias("period"), F.trim("GeoName").alias("geo_name"),
+                    F.trim("CL_UNIT").alias("cl_unit"), F.trim("UNIT_MULT").alias("unit_mult"),
+                    F.trim("DataValue").alias("data_value"))
     keys = ["code", "geo_fips", "period"]
     best = F.max(F.struct("data_value", "unit_mult", "geo_name", "cl_unit"))
     g = g.groupBy(*keys).agg(best.alias("_b")).select(*keys, "_b.*")
@@ -45,13 +50,18 @@ def ingest_regional_gdp(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def typed_national_gdp(t: Tables) -> DataFrame:
+    """Typed rows of the stored national accounts table (see ``typed_national_rows``)."""
+    return typed_national_rows(t.gdp_national)
+
+
+def typed_national_rows(rows: DataFrame) -> DataFrame:
     """One row per (table, line, year) of the national accounts; values not rescaled."""
-    g = t.gdp_national.select(F.trim("TableName").alias("table_name"),
-                              F.trim("LineNumber").alias("line_text"),
-                              F.trim("TimePeriod").alias("period"),
-                              F.col("LineDescription").alias("description"),
-                              F.trim("DataValue").alias("data_value"),
-                              F.trim("UNIT_MULT").alias("unit_mult"))
+    g = rows.select(F.trim("TableName").alias("table_name"),
+                    F.trim("LineNumber").alias("line_text"),
+                    F.trim("TimePeriod").alias("period"),
+                    F.col("LineDescription").alias("description"),
+                    F.trim("DataValue").alias("data_value"),
+                    F.trim("UNIT_MULT").alias("unit_mult"))
     g = g.filter(F.col("period").rlike(r"^[0-9]{4}$"))
     keys = ["table_name", "line_text", "period"]
     best = F.max(F.struct("data_value", "description", "unit_mult"))
@@ -70,6 +80,30 @@ def ingest_national_gdp(spark: SparkSession, data_dir: str, output: str | None =
                                              "unit_mult")
 
 
+def ingest_regional_gdp_responses(spark: SparkSession, path: str, output: str | None = None,
+                                  multi_line: bool = False) -> DataFrame:
+    """Typed regional GDP table decoded from saved responses with a declared schema."""
+    from areastat.sources.files import read_bea_responses
+
+    target = output or new_run_folder(spark, "ingest_regional_gdp")
+    rows = read_bea_responses(spark, path, national=False, multi_line=multi_line)
+    write_table(typed_regional_rows(rows), target)
+    return spark.read.parquet(target).select("geo_fips", "line", "year", "value", "flag",
+                                             "unit_mult", "geo_name", "cl_unit")
+
+
+def ingest_national_gdp_responses(spark: SparkSession, path: str, output: str | None = None,
+                                  multi_line: bool = False) -> DataFrame:
+    """Typed national accounts table decoded from saved responses with a declared schema."""
+    from areastat.sources.files import read_bea_responses
+
+    target = output or new_run_folder(spark, "ingest_national_gdp")
+    rows = read_bea_responses(spark, path, national=True, multi_line=multi_line)
+    write_table(typed_national_rows(rows), target)
+    return spark.read.parquet(target).select("table_name", "line", "year", "description", "value",
+                                             "unit_mult")
+
+
 def gdp_wide_by_period(spark: SparkSession, data_dir: str, years: tuple[int, ...] = WIDE_YEARS) -> DataFrame:
     """Regional GDP with one column per year; differing rows of one cell fail the job."""
     g = Tables(spark, data_dir).gdp_regional

@@ -17,8 +17,14 @@ COUNTY_SERIES_TEMPLATES = (("MHINC", "MHINC", "A"), ("UNEMP", "UNEMP", "A"),
 
 
 def geography_dimension(t: Tables) -> DataFrame:
+    """The dimension from the stored lookup tables (see ``dimension_from``)."""
+    return dimension_from(t.county_codes, t.district_members, t.county_abbrevs)
+
+
+def dimension_from(county_codes: DataFrame, district_members: DataFrame,
+                   county_abbrevs: DataFrame) -> DataFrame:
     """fips, name, state, abbreviation, district, population_series_id for every county."""
-    dim = county_dimension(t.county_codes, t.district_members, t.county_abbrevs, strict=True)
+    dim = county_dimension(county_codes, district_members, county_abbrevs, strict=True)
     pop_id = F.concat(F.col("state"), F.col("abbreviation"), F.lit("POP"))
     return dim.select("fips", "name", "state", "abbreviation", "district",
                       pop_id.alias("population_series_id"))
@@ -32,6 +38,23 @@ def build_geography_dimension(spark: SparkSession, data_dir: str, output: str |
                                              "population_series_id")
 
 
+def build_geography_dimension_from_files(spark: SparkSession, codes_path: str, abbrevs_path: str,
+                                         district_members: DataFrame,
+                                         output: str | None = None) -> DataFrame:
+    """The county dimension from the tab-separated county list and the
+    whitespace-separated abbreviation list (outer spaces trimmed), written as a table."""
+    from areastat.sources.files import read_tab_file, read_whitespace_file
+
+    codes = read_tab_file(spark, codes_path).select("fips", "name", "state")
+    abbrevs = read_whitespace_file(spark, abbrevs_path, ["name", "abbreviation", "state"]).select(
+        F.trim("name").alias("name"), F.trim("abbreviation").alias("abbreviation"),
+        F.trim("state").alias("state"))
+    target = output or new_run_folder(spark, "geography_dimension")
+    write_table(dimension_from(codes, district_members, abbrevs), target)
+    return spark.read.parquet(target).select("fips", "name", "state", "abbreviation", "district",
+                                             "population_series_id")
+
+
 def district_membership_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counties in no district, unknown district members, counties in two districts."""
     t = Tables(spark, data_dir)

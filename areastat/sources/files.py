@@ -92,10 +92,15 @@ def read_survey_responses(spark: SparkSession, root: str, variables: Iterable[st
     return long.select("year", "geoid", "name", "variable", "estimate", "moe")
 
 
-def read_bea_responses(spark: SparkSession, path: str, national: bool = False) -> DataFrame:
-    """Rows of saved GDP responses (regional or national table), all text."""
+def read_bea_responses(spark: SparkSession, path: str, national: bool = False,
+                       multi_line: bool = True) -> DataFrame:
+    """Rows of saved GDP responses (regional or national table), all text.
+
+    With ``multi_line`` each file is one response document; otherwise each
+    line of a file is one response (responses saved as JSON lines).
+    """
     fields = NATIONAL_FIELDS if national else REGIONAL_FIELDS
-    raw = spark.read.schema(_bea_schema(fields)).option("multiLine", True).json(path)
+    raw = spark.read.schema(_bea_schema(fields)).option("multiLine", multi_line).json(path)
     return raw.select(F.inline("BEAAPI.Results.Data")).select(*fields)
 
 
@@ -109,18 +114,22 @@ def read_tab_file(spark: SparkSession, path: str) -> DataFrame:
 WHITESPACE_TOKEN = r'"[^"]*"|\S+'
 
 
-def read_whitespace_file(spark: SparkSession, path: str) -> DataFrame:
-    """A whitespace-separated table with a header line; "quoted" fields may hold spaces.
+def read_whitespace_file(spark: SparkSession, path: str,
+                         columns: list[str] | None = None) -> DataFrame:
+    """A whitespace-separated table with header lines; "quoted" fields may hold spaces.
 
-    The header names the columns; header lines of every file are dropped.
+    ``columns`` declares the header; every line equal to it (one per saved
+    file) is dropped.  Without it the first line read names the columns.
     """
     lines = spark.read.text(path).filter(F.trim("value") != "")
     tokens = F.transform(F.regexp_extract_all("value", F.lit(WHITESPACE_TOKEN), 0),
                          lambda t: F.regexp_replace(t, r'^"|"$', ""))
     parsed = lines.select(tokens.alias("t"))
-    header = parsed.first()
-    if header is None:
-        return spark.createDataFrame([], StructType([]))
-    names = list(header["t"])
+    names = columns
+    if names is None:
+        header = parsed.first()
+        if header is None:
+            return spark.createDataFrame([], StructType([]))
+        names = list(header["t"])
     body = parsed.filter(F.col("t") != F.array(*[F.lit(n) for n in names]))
     return body.select(*[F.col("t")[i].alias(n) for i, n in enumerate(names)])
