@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from areastat.functions.values import ratio
 from areastat.operators.lags import prior
 from areastat.plans.county import county_panel
+from areastat.session import shared_dir
 from areastat.sources.tables import Tables
 
 
@@ -117,6 +118,18 @@ def backtest(history: DataFrame, cutoffs: list[int]) -> DataFrame:
                  F.count(F.lit(1)).alias("counties")))
 
 
+def saved_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rate history computed once and checkpointed to the shared folder.
+
+    The forecast reads the history in several steps (last year, held-out fits,
+    scoring, final fit); the checkpoint keeps the series store from being
+    scanned again for each, and cuts the lineage so a lost executor recomputes
+    from the saved history.
+    """
+    shared_dir(spark)
+    return rate_history(Tables(spark, data_dir)).checkpoint()
+
+
 def _last_year(history: DataFrame) -> int | None:
     return history.filter(F.col("rate").isNotNull()).agg(F.max("year")).first()[0]
 
@@ -128,7 +141,7 @@ def unemployment_forecast(spark: SparkSession, data_dir: str, holdout_years: int
     the last ``holdout_years`` held-out years; otherwise every county gets the
     naive forecast.  ``method`` says which was used.
     """
-    history = rate_history(Tables(spark, data_dir))
+    history = saved_history(spark, data_dir)
     last = _last_year(history)
     use_model = False
     if last is not None:
@@ -145,7 +158,7 @@ def unemployment_forecast(spark: SparkSession, data_dir: str, holdout_years: int
 
 def unemployment_forecast_backtest(spark: SparkSession, data_dir: str, holdout_years: int = 3) -> DataFrame:
     """Held-out accuracy of the model and of the naive forecast for the last years."""
-    history = rate_history(Tables(spark, data_dir))
+    history = saved_history(spark, data_dir)
     last = _last_year(history)
     if last is None:
         return backtest(history, [0]).limit(0)

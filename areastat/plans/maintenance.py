@@ -42,6 +42,11 @@ def _micros(ts: str) -> int:
     return int(dt.timestamp()) * 1_000_000 + dt.microsecond
 
 
+def _instant(micros: int):
+    """A timestamp literal from microseconds since the epoch (time-zone free)."""
+    return F.timestamp_micros(F.lit(micros))
+
+
 def _progress(spark: SparkSession, state_dir: str) -> list:
     try:
         return (spark.read.schema(PROGRESS_SCHEMA).option("recursiveFileLookup", True)
@@ -68,21 +73,23 @@ def merge_in_batches(spark: SparkSession, observations: DataFrame, state_dir: st
     """Build the table from rows saved up to ``cutoff`` (microseconds since the
     epoch), then merge later rows in ``batch_days`` windows of ``fetched_at``.
     ``max_batches`` stops early (as a stop would); calling again resumes."""
-    obs = observations.select(*COLUMNS).withColumn("_t", F.unix_micros("fetched_at"))
+    obs = observations.select(*COLUMNS)
     done = _progress(spark, state_dir)
     if not done:
-        base = current_values(obs.filter(F.col("_t") <= F.lit(cutoff)))
+        base = current_values(obs.filter(F.col("fetched_at") <= _instant(cutoff)))
         _record(spark, state_dir, 0, cutoff, _write_version(base, state_dir, 0))
         done = _progress(spark, state_dir)
     last = done[-1]
     batch, through, version = last["batch"], last["merged_through"], last["version"]
-    newest = obs.agg(F.max("_t").alias("m")).first()["m"]
+    newest = obs.agg(F.unix_micros(F.max("fetched_at")).alias("m")).first()["m"]
     steps = 0
     while newest is not None and through < newest:
         if max_batches is not None and steps >= max_batches:
             break
         upper = through + batch_days * DAY_MICROS
-        incoming = obs.filter((F.col("_t") > F.lit(through)) & (F.col("_t") <= F.lit(upper)))
+        # Bounds are constant timestamps, so the save-time range reaches the Parquet scan.
+        incoming = obs.filter((F.col("fetched_at") > _instant(through))
+                              & (F.col("fetched_at") <= _instant(upper)))
         merged = merge_latest(spark.read.parquet(version), current_values(incoming))
         batch += 1
         version = _write_version(merged, state_dir, batch)
