@@ -4,22 +4,27 @@ Saved responses arrive as files of series rows.  A streaming aggregation
 keeps, per (series_id, date), the row with the latest vintage and save in
 its state store (kept in the checkpoint, so a restart resumes from it).  No
 watermark is set: late rows are never dropped, because a row saved years
-after its vintage must still win if its vintage is newer.  Each micro-batch
-appends the keys it changed to the sink; readers reduce the sink with the
-same latest-row rule, so a replayed micro-batch or a restart never changes
-the result (merge on read).
+after its vintage must still win if its vintage is newer.
+
+The sink is a table updated by key: each micro-batch merges the keys it
+changed into the newest committed version with the same latest-row rule,
+writes the result as a new version and then commits a record naming it.
+A micro-batch replayed after a stop merges into the last committed version
+again and gives the same table, so restarts never lose or double a row.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areastat.functions.values import parse_number
-from areastat.operators.vintages import vintage_order
+from areastat.operators.vintages import merge_latest, vintage_order
 from areastat.session import shared_dir, table_path
+from areastat.sources.sinks import write_table
 from areastat.sources.tables import SCHEMAS
 
 KEY = ["series_id", "date"]
@@ -49,30 +54,59 @@ def latest_per_key(stream: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
         F.max_by(F.col("fetched_at"), order).alias("fetched_at"))
 
 
-def run_to_sink(updates: DataFrame, sink: str, checkpoint: str) -> None:
-    """Run the aggregate over everything available now, appending changed keys to ``sink``."""
+COMMIT_SCHEMA = "batch_id long, version string"
+
+
+def committed_version(spark: SparkSession, sink: str) -> str | None:
+    """Folder of the newest committed version of the sink table, or None."""
+    try:
+        commits = (spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", True)
+                   .json(f"{sink}/commits"))
+        row = commits.orderBy(F.col("batch_id").desc()).select("version").first()
+    except Exception:  # nothing committed yet
+        return None
+    return row["version"] if row else None
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(sink)
 
-    query = (updates.writeStream.outputMode("update").foreachBatch(append)
+def upsert_batch(spark: SparkSession, sink: str, batch: DataFrame, batch_id: int) -> None:
+    """Merge a micro-batch of changed keys into the sink table by key."""
+    incoming = batch.select(*COLUMNS)
+    current = committed_version(spark, sink)
+    merged = incoming if current is None else merge_latest(spark.read.parquet(current), incoming)
+    version = f"{sink}/versions/v{batch_id:09d}-{uuid.uuid4().hex[:8]}"
+    write_table(merged.sortWithinPartitions(*KEY), version)
+    commit = spark.createDataFrame([(batch_id, version)], COMMIT_SCHEMA)
+    write_table(commit.coalesce(1), f"{sink}/commits/b{batch_id:09d}-{uuid.uuid4().hex[:8]}", fmt="json")
+
+
+def run_to_sink(updates: DataFrame, sink: str, checkpoint: str) -> None:
+    """Run the aggregate over everything available now, updating the sink by key."""
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        upsert_batch(batch.sparkSession, sink, batch, batch_id)
+
+    query = (updates.writeStream.outputMode("update").foreachBatch(upsert)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
-def read_latest(spark: SparkSession, sink: str, carry: tuple[str, ...] = ()) -> DataFrame:
-    """The sink reduced to one row per key: the latest vintage, then the latest save."""
-    rows = spark.read.parquet(sink)
-    order = vintage_order()
-    return rows.groupBy(*KEY, *carry).agg(
-        F.max_by(F.col("value"), order).alias("value"),
-        F.max_by(F.col("vintage_date"), order).alias("vintage_date"),
-        F.max_by(F.col("fetched_at"), order).alias("fetched_at"))
+def read_latest(spark: SparkSession, sink: str) -> DataFrame:
+    """The sink table: one row per (series_id, date) with its latest row."""
+    version = committed_version(spark, sink)
+    if version is None:
+        return spark.createDataFrame([], SCHEMAS["series_observations"]).select(
+            *KEY, F.lit(None).cast("double").alias("value"), "vintage_date", "fetched_at")
+    return spark.read.parquet(version).select(*COLUMNS)
+
+
+# Version of the checkpoint and sink layout; part of the default state folder
+# name, so a changed layout starts a new folder instead of resuming an old one.
+SINK_LAYOUT = "keyed-v1"
 
 
 def state_folder(spark: SparkSession, job: str, source: str) -> str:
+    """Stable state folder of a stream over ``source`` below the shared folder."""
     key = hashlib.sha1(source.encode()).hexdigest()[:16]
-    return f"{shared_dir(spark)}/{job}/{key}"
+    return f"{shared_dir(spark)}/{job}/{SINK_LAYOUT}-{key}"
 
 
 def stream_latest_values(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
