@@ -5,11 +5,11 @@ from __future__ import annotations
 from pathlib import Path
 
 from areastat.plans import (areas, county, coverage, employment, forecast, gdp, geography,
-                            maintenance, publish, series, survey)
+                            maintenance, publish, rankings, series, survey)
 from areastat.streaming import annual, latest
 
 MODULES = (areas, county, coverage, employment, forecast, gdp, geography, maintenance, publish,
-           series, survey, annual, latest)
+           rankings, series, survey, annual, latest)
 SQL_DIR = Path(areas.__file__).resolve().parent
 
 
