@@ -71,7 +71,8 @@ def publish_measures(spark: SparkSession, data_dir: str, root: str | None = None
         write_table(written, release_table_path(root, release, name, "csv"), fmt="csv")
         rows.append((name, written.count(), len(written.columns)))
     commit_release(spark, root, release, spark.createDataFrame(rows, MANIFEST_SCHEMA))
-    manifest = spark.read.schema(MANIFEST_SCHEMA.add("release", StringType())).json(manifest_path(root))
+    with_release = StructType(MANIFEST_SCHEMA.fields + [StructField("release", StringType())])
+    manifest = spark.read.schema(with_release).json(manifest_path(root))
     return manifest.filter(F.col("release") == release).select("table_name", "row_count", "column_count")
 
 

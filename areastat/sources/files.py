@@ -38,8 +38,9 @@ def read_series_responses(spark: SparkSession, root: str) -> DataFrame:
     ``fetched_at`` is the file's modification time and ``source_file`` its
     path; ``value`` stays text ('.' marks a missing value).
     """
-    raw = (spark.read.schema(SERIES_RESPONSE.add("series_id", StringType()).add("vintage", StringType()))
-           .option("multiLine", True).option("basePath", root).json(root))
+    schema = StructType(SERIES_RESPONSE.fields + [StructField("series_id", StringType()),
+                                                  StructField("vintage", StringType())])
+    raw = (spark.read.schema(schema).option("multiLine", True).option("basePath", root).json(root))
     raw = raw.select("series_id", "vintage", F.col("_metadata.file_modification_time").alias("fetched_at"),
                      F.col("_metadata.file_path").alias("source_file"), F.inline("observations"))
     return raw.select("series_id", F.to_date("date").alias("date"), "value",

@@ -77,3 +77,6 @@ def test_publish_is_atomic(spark, small_dir, scratch):
         publish.publish_measures(spark, os.path.join(scratch, "missing"), root)
     assert latest_release(spark, root) == first
     assert publish.read_published(spark, root, "county").count() == manifest["county"]["row_count"]
+    again = {r["table_name"]: r["row_count"] for r in publish.publish_measures(spark, small_dir, root).collect()}
+    assert again == {k: v["row_count"] for k, v in manifest.items()}
+    assert latest_release(spark, root) != first
