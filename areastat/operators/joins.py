@@ -1,4 +1,4 @@
-"""Joins with the null rules of the original panels."""
+"""Joins where null keys match null keys, as panel assembly needs."""
 
 from __future__ import annotations
 

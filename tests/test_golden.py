@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField,
-                               StructType)
+from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from areastat.functions.values import (numeric_code_between, parse_number, parse_separated_number,
                                        pct, rate_percent, relative_change, split_part, year_to_date)
@@ -14,9 +13,6 @@ from areastat.operators.joins import full_join_null_safe, self_join_all_columns
 from areastat.operators.lags import change, positional_lag, prior
 from areastat.operators.reshape import resample_annual, strict_pivot, sum_all, union_by_name
 
-APPROX = 1e-9
-
-
 def _series(spark, years_values, unit="a"):
     schema = StructType([StructField("unit", StringType()), StructField("year", IntegerType()),
                          StructField("x", DoubleType())])
@@ -155,10 +151,11 @@ def test_division_by_zero_gives_null(spark):
 
 
 def test_name_split_keeps_the_leading_space(spark):
-    df = spark.createDataFrame([("Adair County, Kentucky",), ("Nocomma",)], "name string")
+    # Made-up area names for the test.
+    df = spark.createDataFrame([("Alder County, Westland",), ("Nocomma",)], "name string")
     out = df.select(F.regexp_replace(F.substring_index("name", ",", 1), " County", "").alias("c"),
                     split_part("name", ",", 1).alias("s")).collect()
-    assert (out[0]["c"], out[0]["s"]) == ("Adair", " Kentucky")
+    assert (out[0]["c"], out[0]["s"]) == ("Alder", " Westland")
     assert (out[1]["c"], out[1]["s"]) == ("Nocomma", None)
 
 
@@ -182,9 +179,10 @@ def test_strict_pivot_refuses_two_rows_in_a_cell(spark):
 def test_county_without_district_keeps_its_row(spark):
     from areastat.operators.geography import county_dimension
 
-    codes = spark.createDataFrame([("21001 ", "Adair", "QA"), ("21003", "Allen ", "QA")],
+    # Made-up county and district names for the test.
+    codes = spark.createDataFrame([("21001 ", "Alder", "QA"), ("21003", "Ashby ", "QA")],
                                   "fips string, name string, state string")
-    members = spark.createDataFrame([("QA", "Adair ", "Lake")], "state string, name string, district string")
+    members = spark.createDataFrame([("QA", "Alder ", "Lake")], "state string, name string, district string")
     dim = {r["fips"]: r["district"] for r in county_dimension(codes, members).collect()}
     assert dim == {"21001": "Lake", "21003": None}
     rows = [("QA", None, "21003", 2020, 5.0)]
@@ -195,8 +193,8 @@ def test_county_without_district_keeps_its_row(spark):
 def test_two_districts_for_one_county_fail(spark):
     from areastat.operators.geography import county_dimension
 
-    codes = spark.createDataFrame([("21001", "Adair", "QA")], "fips string, name string, state string")
-    members = spark.createDataFrame([("QA", "Adair", "Lake"), ("QA", "Adair ", "River")],
+    codes = spark.createDataFrame([("21001", "Alder", "QA")], "fips string, name string, state string")
+    members = spark.createDataFrame([("QA", "Alder", "Lake"), ("QA", "Alder ", "River")],
                                     "state string, name string, district string")
     with pytest.raises(Exception, match="two districts"):
         county_dimension(codes, members).collect()
