@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areastat.operators.geography import (abbreviation_lookup, counties, county_dimension,
-                                          series_id_template)
+from areastat.operators.geography import abbreviation_lookup, county_dimension, series_id_template
 from areastat.session import new_run_folder
+from areastat.sources.files import read_tab_file, read_whitespace_file
 from areastat.sources.sinks import write_table
 from areastat.sources.tables import Tables
 
@@ -43,8 +43,6 @@ def build_geography_dimension_from_files(spark: SparkSession, codes_path: str, a
                                          output: str | None = None) -> DataFrame:
     """The county dimension from the tab-separated county list and the
     whitespace-separated abbreviation list (outer spaces trimmed), written as a table."""
-    from areastat.sources.files import read_tab_file, read_whitespace_file
-
     codes = read_tab_file(spark, codes_path).select("fips", "name", "state")
     abbrevs = read_whitespace_file(spark, abbrevs_path, ["name", "abbreviation", "state"]).select(
         F.trim("name").alias("name"), F.trim("abbreviation").alias("abbreviation"),

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from areastat.functions.values import rate_percent, relative_change
 from areastat.operators import districts as D
 from areastat.operators.geography import county_dimension
-from areastat.operators.lags import prior
 from areastat.plans.county import FIRST_YEAR, county_panel
 from areastat.sources.tables import Tables
 

@@ -7,15 +7,18 @@ on series_id, date and vintage_date are pushed into the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areastat.functions.values import EXACT_DECIMAL, exact_mean, relative_change, value_status
+from areastat.functions.values import (EXACT_DECIMAL, exact_mean, parse_number, relative_change,
+                                       value_status)
+from areastat.operators.geography import counties
+from areastat.operators.joins import full_join_null_safe as null_safe_full_join
 from areastat.operators.lags import day_number, month_day_axis, positional_lag, prior
 from areastat.operators.reshape import resample_annual as resample
 from areastat.operators.reshape import strict_pivot
 from areastat.operators.vintages import current_values, first_and_latest, values_as_of
-from areastat.plans.inputs import catalog_series, series_current
+from areastat.plans.inputs import series_current
 from areastat.session import new_run_folder
 from areastat.sources.sinks import write_table
 from areastat.sources.tables import Tables
@@ -126,8 +129,6 @@ def ingested_observations(t: Tables) -> tuple[DataFrame, DataFrame]:
     """
     obs = t.series_observations
     status = value_status("value")
-    from areastat.functions.values import parse_number
-
     good = obs.filter(status != "bad")
     # Saves of one vintage at the same time are copies, so the last save's value is unique.
     typed = (good.groupBy("series_id", "date", "vintage_date")
@@ -232,8 +233,6 @@ def observations_with_area(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     cur = current_values(_obs(t))
     cat = t.series_catalog.select("series_id", "measure", "frequency", "geo_fips")
-    from areastat.operators.geography import counties
-
     names = counties(t.county_codes).select(F.col("fips").alias("geo_fips"),
                                             F.col("name").alias("county_name"))
     return (cur.join(cat, "series_id", "left").join(names, "geo_fips", "left")
@@ -244,8 +243,6 @@ def series_by_measure(spark: SparkSession, data_dir: str, measure: str = "UNEMP"
                       frequency: str = "A") -> DataFrame:
     """One measure's series for every county, with the county attached."""
     t = Tables(spark, data_dir)
-    from areastat.operators.geography import counties
-
     cur = series_current(t, [measure], frequency)
     c = counties(t.county_codes)
     return (cur.join(c, cur.geo_fips == c.fips)
@@ -254,12 +251,10 @@ def series_by_measure(spark: SparkSession, data_dir: str, measure: str = "UNEMP"
 
 def full_join_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unemployed and labour force by (area, date) from a null-safe full outer join."""
-    from areastat.operators.joins import full_join_null_safe as fj
-
     t = Tables(spark, data_dir)
     left = series_current(t, ["UNEMP"], "A").select("geo_fips", "date", F.col("value").alias("unemployed"))
     right = series_current(t, ["LABF"], "A").select("geo_fips", "date", F.col("value").alias("labor_force"))
-    return fj(left, right, ["geo_fips", "date"])
+    return null_safe_full_join(left, right, ["geo_fips", "date"])
 
 
 def distinct_series_approx(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
@@ -276,7 +271,3 @@ def distinct_series_approx(spark: SparkSession, data_dir: str, rsd: float = 0.02
             .agg(F.approx_count_distinct("series_id", rsd).alias("series_count"),
                  F.approx_count_distinct(F.xxhash64("series_id", "date"), rsd).alias("period_count"),
                  F.count(F.lit(1)).alias("rows")))
-
-
-def catalog_frequency_counts(t: Tables) -> DataFrame:
-    return catalog_series(t, None, None).groupBy("frequency").count()
