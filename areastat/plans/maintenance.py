@@ -25,9 +25,13 @@ from areastat.session import shared_dir
 from areastat.sources.sinks import write_table
 from areastat.sources.tables import Tables
 
+# One record per merged batch: the save-time bound merged through (the resume
+# point), the newest save time in the table after the batch, and the version
+# folder holding the table.  Times are microseconds since the epoch.
 PROGRESS_SCHEMA = StructType([StructField("batch", IntegerType()),
                               StructField("merged_through", LongType()),
-                              StructField("version", StringType())])
+                              StructField("version", StringType()),
+                              StructField("last_fetched_at", LongType())])
 COLUMNS = ["series_id", "date", "value", "vintage_date", "fetched_at"]
 
 
@@ -56,7 +60,8 @@ def _progress(spark: SparkSession, state_dir: str) -> list:
 
 
 def _record(spark: SparkSession, state_dir: str, batch: int, through: int, version: str) -> None:
-    rec = spark.createDataFrame([(batch, through, version)], PROGRESS_SCHEMA)
+    newest = spark.read.parquet(version).agg(F.unix_micros(F.max("fetched_at"))).first()[0]
+    rec = spark.createDataFrame([(batch, through, version, newest)], PROGRESS_SCHEMA)
     write_table(rec.coalesce(1), f"{state_dir}/progress/b{batch:06d}-{uuid.uuid4().hex[:8]}",
                 fmt="json")
 
