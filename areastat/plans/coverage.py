@@ -9,7 +9,8 @@ from areastat.functions.values import rate_percent, relative_change
 from areastat.operators.geography import county_dimension
 from areastat.operators.lags import prior
 from areastat.plans.county import county_panel
-from areastat.plans.inputs import annual_series_values
+from areastat.operators.reshape import resample_annual
+from areastat.plans.inputs import annual_series_values, series_current
 from areastat.sources.tables import Tables
 
 # Measures of the long county panel: (measure, source, panel column, presence flag).
@@ -125,3 +126,31 @@ def state_income_quantiles_approx(spark: SparkSession, data_dir: str, accuracy:
          .agg(F.count("value").alias("n"),
               F.percentile_approx("value", [0.1, 0.5, 0.9], accuracy).alias("_q")))
     return q.select("state", "year", "n", *[F.col("_q")[i].alias(f"p{k}") for i, k in enumerate((10, 50, 90))])
+
+
+def frequency_reconciliation(spark: SparkSession, data_dir: str, min_months: int = 12) -> DataFrame:
+    """Annual series values beside the mean of the same measure's monthly series.
+
+    For every area and measure published both annually and monthly (county
+    unemployed and labour force, state unemployment rates, ...), each year
+    with an annual value and a monthly mean over ``min_months`` or more
+    months gives the two values, their difference and the difference as a
+    percent of the monthly mean.  Large differences flag releases that
+    disagree before they reach the dashboard.
+    """
+    t = Tables(spark, data_dir)
+    annual = (series_current(t, None, "A")
+              .filter((F.month("date") == 1) & (F.dayofmonth("date") == 1))
+              .select("geo_fips", "measure", F.year("date").alias("year"),
+                      F.col("series_id").alias("annual_series_id"), F.col("value").alias("annual_value")))
+    monthly = resample_annual(series_current(t, None, "M").select("series_id", "measure", "geo_fips",
+                                                                  "date", "value"),
+                              min_months, by=("series_id", "measure", "geo_fips"))
+    monthly = monthly.select("geo_fips", "measure", F.year("date").alias("year"),
+                             F.col("series_id").alias("monthly_series_id"),
+                             F.col("annual_mean").alias("monthly_mean"), F.col("observations").alias("months"))
+    j = annual.join(monthly, ["geo_fips", "measure", "year"]).filter(F.col("monthly_mean").isNotNull())
+    diff = F.col("annual_value") - F.col("monthly_mean")
+    return j.select("geo_fips", "measure", "year", "annual_series_id", "monthly_series_id", "annual_value",
+                    "monthly_mean", "months", diff.alias("difference"),
+                    rate_percent(diff, F.col("monthly_mean")).alias("difference_pct"))

@@ -24,7 +24,7 @@ READ_ONLY_JOBS = [
     "education_components", "county_name_split", "union_tagged_years",
     "national_education_attainment", "variable_catalog_levels", "gdp_wide_by_period",
     "gdp_reconciliation", "district_membership_audit", "name_collisions", "series_ids_from_template",
-    "catalog_search", "county_wage_growth", "indicator_rankings",
+    "catalog_search", "county_wage_growth", "indicator_rankings", "frequency_reconciliation",
 ]
 BANNED = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
           "SinglePartition")
