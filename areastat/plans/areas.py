@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from areastat.functions.values import exact_mean, parse_separated_number, relative_change
 from areastat.operators.lags import prior
 from areastat.operators.reshape import strict_pivot
-from areastat.operators.vintages import annual_current, current_values
-from areastat.plans.inputs import employment_totals, regional_gdp, survey_components
+from areastat.plans.inputs import current_of, employment_totals, regional_gdp, survey_components
 from areastat.sources.tables import Tables
 
 FIRST_YEAR = 2017
@@ -38,25 +37,26 @@ def states(t: Tables) -> DataFrame:
             .distinct())
 
 
-def _obs(t: Tables, since_year: int | None) -> DataFrame:
-    obs = t.series_observations.select("series_id", "date", "value", "vintage_date", "fetched_at")
-    if since_year is not None:
-        obs = obs.filter(F.col("date") >= F.make_date(F.lit(since_year), F.lit(1), F.lit(1)))
-    return obs
+def _since(year: int):
+    return F.col("date") >= F.make_date(F.lit(year), F.lit(1), F.lit(1))
 
 
-def state_panel(t: Tables, first_year: int = FIRST_YEAR, employment_since: int = EMPLOYMENT_SINCE,
-                gdp_since: int = GDP_SINCE) -> DataFrame:
-    """state_code, state, year and one column per state input, from ``first_year - 9``."""
-    st = states(t)
+def state_series_ids(t: Tables) -> DataFrame:
+    """state_code, state, item, series_id of the published state series."""
     ids = [F.struct(F.lit(col).alias("item"),
                     F.concat(F.lit(pre), F.col("state_code"), F.lit(suf)).alias("series_id"))
            for col, pre, suf in STATE_SERIES]
     ids.append(F.struct(F.lit("population").alias("item"),
                         F.concat(F.col("state"), F.lit("POP")).alias("series_id")))
-    wanted = st.select("state_code", "state", F.inline(F.array(*ids)))
-    obs = _obs(t, first_year - 9).join(wanted, "series_id")
-    series = annual_current(obs, carry=("state_code", "state", "item"))
+    return states(t).select("state_code", "state", F.inline(F.array(*ids)))
+
+
+def state_panel(t: Tables, first_year: int = FIRST_YEAR, employment_since: int = EMPLOYMENT_SINCE,
+                gdp_since: int = GDP_SINCE) -> DataFrame:
+    """state_code, state, year and one column per state input, from ``first_year - 9``."""
+    st = states(t)
+    series = current_of(t, _since(first_year - 9), state_series_ids(t),
+                        carry=("state_code", "state", "item"), annual=True)
     none = F.lit(None).cast("string")
     parts = [series.select("state_code", "state", "year", "item", F.col("series_id").alias("check"),
                            "value")]
@@ -75,7 +75,12 @@ def state_panel(t: Tables, first_year: int = FIRST_YEAR, employment_since: int =
 
 def state_measures(spark: SparkSession, data_dir: str, first_year: int = FIRST_YEAR) -> DataFrame:
     """Yearly indicator table of every state: published rates, population, employment, GDP."""
-    p = state_panel(Tables(spark, data_dir), first_year)
+    return state_table(Tables(spark, data_dir), first_year)
+
+
+def state_table(t: Tables, first_year: int = FIRST_YEAR) -> DataFrame:
+    """The state indicator table from the given inputs."""
+    p = state_panel(t, first_year)
     by = ["state_code", "state"]
 
     def chg(c: str, n: int = 1):
@@ -126,14 +131,13 @@ def nation_panel(t: Tables, first_year: int = FIRST_YEAR, employment_since: int
                  gdp_since: int = GDP_SINCE) -> DataFrame:
     none = F.lit(None).cast("string")
     names = {sid: col for col, sid in NATION_ANNUAL + NATION_MONTHLY}
-    obs = _obs(t, first_year - 9).filter(F.col("series_id").isin(list(names)))
     item = F.create_map(*[x for sid, col in names.items() for x in (F.lit(sid), F.lit(col))])
     annual_ids = [sid for _, sid in NATION_ANNUAL]
-    annual = annual_current(obs.filter(F.col("series_id").isin(annual_ids)))
+    annual = current_of(t, F.col("series_id").isin(annual_ids) & _since(first_year - 9), annual=True)
     parts = [annual.select("year", item[F.col("series_id")].alias("item"),
                            F.col("series_id").alias("check"), "value")]
     monthly_ids = [sid for _, sid in NATION_MONTHLY]
-    months = current_values(obs.filter(F.col("series_id").isin(monthly_ids)))
+    months = current_of(t, F.col("series_id").isin(monthly_ids) & _since(first_year - 9))
     yearly = (months.groupBy("series_id", F.year("date").alias("year"))
               .agg(F.count_distinct(F.when(F.col("value").isNotNull(), F.month("date"))).alias("n"),
                    F.count(F.lit(1)).alias("rows"), exact_mean("value").alias("mean")))
@@ -168,7 +172,12 @@ def national_measures(spark: SparkSession, data_dir: str, first_year: int = FIRS
     GDP is the national accounts value as published (millions), under the
     label the dashboard uses.
     """
-    p = nation_panel(Tables(spark, data_dir), first_year)
+    return national_table(Tables(spark, data_dir), first_year)
+
+
+def national_table(t: Tables, first_year: int = FIRST_YEAR) -> DataFrame:
+    """The national indicator table from the given inputs."""
+    p = nation_panel(t, first_year)
     by = ["name"]
 
     def chg(c: str, n: int = 1):

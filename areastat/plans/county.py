@@ -366,7 +366,12 @@ def county_measures(spark: SparkSession, data_dir: str, first_year: int = FIRST_
     One row per county and year from ``first_year`` on with a row in any
     source; each indicator group is null where its own inputs are missing.
     """
-    p = full_county_panel(Tables(spark, data_dir), first_year)
+    return county_table(Tables(spark, data_dir), first_year)
+
+
+def county_table(t: Tables, first_year: int = FIRST_YEAR) -> DataFrame:
+    """The 43-column county table from the given inputs."""
+    p = full_county_panel(t, first_year)
     p = _date(p.filter(F.col("year") >= first_year))
     p = p.withColumnsRenamed({"name": "Name", "district": "ADD", "fips": "FIPS", "state": "State"})
     return p.select(*COUNTY_TABLE_COLUMNS)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areastat.functions.values import parse_separated_number
-from areastat.operators.vintages import annual_current, current_values
+from areastat.operators.vintages import current_values
 from areastat.sources.tables import Tables
 
 # Survey variables of schooling, 18 and over (prefix S1501_C01_):
@@ -30,6 +30,45 @@ SCHOOLING_VARIABLES = ("S1501_C01_001", "S1501_C01_003", "S1501_C01_004", "S1501
 GDP_ALL_INDUSTRIES = "CAGDP2-1"
 
 
+OBS_COLUMNS = ["series_id", "date", "value", "vintage_date", "fetched_at"]
+
+
+def _since(year: int) -> Column:
+    return F.col("date") >= F.make_date(F.lit(year), F.lit(1), F.lit(1))
+
+
+def current_of(t: Tables, row_filter: Column | None = None, selection: DataFrame | None = None,
+               carry: tuple[str, ...] = (), annual: bool = False) -> DataFrame:
+    """Current values of the series rows passing ``row_filter`` whose series are in
+    ``selection`` (a small table keyed by series_id whose other columns are
+    carried along).
+
+    Saved rows are filtered (in the scan where the filter allows it) and joined
+    to the selection before the reduction, so only the wanted series are
+    shuffled.  When ``t.current`` holds an already reduced table it is read
+    instead.  ``annual`` keeps periods dated 1 January and adds ``year``.
+    """
+    cond = row_filter
+    if annual:
+        jan1 = (F.month("date") == 1) & (F.dayofmonth("date") == 1)
+        cond = jan1 if cond is None else cond & jan1
+    if t.current is not None:
+        rows = t.current.select(*OBS_COLUMNS)
+        if cond is not None:
+            rows = rows.filter(cond)
+        if selection is not None:
+            rows = rows.join(selection, "series_id")
+        out = rows.select("series_id", "date", *carry, "value", "vintage_date", "fetched_at")
+    else:
+        obs = t.series_observations.select(*OBS_COLUMNS)
+        if cond is not None:
+            obs = obs.filter(cond)
+        if selection is not None:
+            obs = obs.join(selection, "series_id")
+        out = current_values(obs, carry)
+    return out.withColumn("year", F.year("date")) if annual else out
+
+
 def catalog_series(t: Tables, measures: Iterable[str] | None = None,
                    frequency: str | None = "A") -> DataFrame:
     """series_id, measure, geo_fips, frequency of the selected catalog rows."""
@@ -49,31 +88,27 @@ def annual_series_values(t: Tables, measures: Iterable[str], since_year: int | N
     fetched_at.  The catalog selection is joined before the reduction, so
     only the selected series are shuffled.
     """
-    obs = t.series_observations.select("series_id", "date", "value", "vintage_date", "fetched_at")
-    if since_year is not None:
-        obs = obs.filter(F.col("date") >= F.make_date(F.lit(since_year), F.lit(1), F.lit(1)))
     sel = catalog_series(t, measures, frequency).select("series_id", "measure", "geo_fips")
-    return annual_current(obs.join(sel, "series_id"), carry=("measure", "geo_fips"))
+    cond = _since(since_year) if since_year is not None else None
+    return current_of(t, cond, sel, carry=("measure", "geo_fips"), annual=True)
 
 
 def series_current(t: Tables, measures: Iterable[str] | None = None,
                    frequency: str | None = None) -> DataFrame:
     """Current values of all periods of the selected catalog series, with catalog attributes."""
-    obs = t.series_observations.select("series_id", "date", "value", "vintage_date", "fetched_at")
     sel = catalog_series(t, measures, frequency)
-    return current_values(obs.join(sel, "series_id"), carry=("measure", "geo_fips", "frequency"))
+    return current_of(t, None, sel, carry=("measure", "geo_fips", "frequency"))
 
 
 def named_series_values(t: Tables, series_ids: Iterable[str], since_year: int | None = None,
                         annual_only: bool = True) -> DataFrame:
     """Current values of the listed series ids (pushed into the scan as an IN filter)."""
-    obs = t.series_observations.filter(F.col("series_id").isin(list(series_ids)))
-    obs = obs.select("series_id", "date", "value", "vintage_date", "fetched_at")
+    cond = F.col("series_id").isin(list(series_ids))
     if since_year is not None:
-        obs = obs.filter(F.col("date") >= F.make_date(F.lit(since_year), F.lit(1), F.lit(1)))
+        cond = cond & _since(since_year)
     if annual_only:
-        return annual_current(obs)
-    return current_values(obs).withColumn("year", F.year("date"))
+        return current_of(t, cond, annual=True)
+    return current_of(t, cond).withColumn("year", F.year("date"))
 
 
 def employment_rows(t: Tables, own_code: int = 0, industry_code: str | None = "10",

@@ -9,9 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from areastat.plans.areas import national_measures, state_measures
-from areastat.plans.county import county_measures
+from areastat.operators.vintages import current_values
+from areastat.plans.areas import (NATION_ANNUAL, NATION_MONTHLY, national_table, state_series_ids,
+                                  state_table)
+from areastat.plans.county import county_table
+from areastat.plans.inputs import OBS_COLUMNS, catalog_series
 from areastat.session import shared_dir
+from areastat.sources.tables import Tables
 from areastat.sources.sinks import (commit_release, latest_release, manifest_path,
                                     release_table_path, write_table)
 
@@ -45,11 +49,32 @@ MANIFEST_SCHEMA = StructType([StructField("table_name", StringType()),
                               StructField("column_count", IntegerType())])
 
 
+def shared_series(spark: SparkSession, data_dir: str) -> Tables:
+    """Inputs whose series values are reduced once for all three tables.
+
+    Every series the tables read is annual in the catalog, a published state
+    series or one of the national series; the saved rows of those series are
+    selected (a broadcast semi-join on a small id list), reduced to current
+    values once and checkpointed to the shared folder.  The three tables then
+    read that one reduction instead of each scanning and shuffling the store.
+    """
+    shared_dir(spark)
+    t = Tables(spark, data_dir)
+    nation_ids = spark.createDataFrame([(sid,) for _, sid in NATION_ANNUAL + NATION_MONTHLY],
+                                       "series_id string")
+    wanted = (catalog_series(t, None, "A").select("series_id")
+              .unionByName(state_series_ids(t).select("series_id"))
+              .unionByName(nation_ids).distinct())
+    obs = t.series_observations.select(*OBS_COLUMNS).join(wanted, "series_id", "left_semi")
+    return Tables(spark, data_dir, current=current_values(obs).checkpoint())
+
+
 def dashboard_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The three published tables with their dashboard column labels."""
-    state = state_measures(spark, data_dir).withColumnsRenamed(STATE_LABELS)
-    nation = national_measures(spark, data_dir).withColumnsRenamed(NATION_LABELS)
-    return {"state": state, "nation": nation, "county": county_measures(spark, data_dir)}
+    t = shared_series(spark, data_dir)
+    state = state_table(t).withColumnsRenamed(STATE_LABELS)
+    nation = national_table(t).withColumnsRenamed(NATION_LABELS)
+    return {"state": state, "nation": nation, "county": county_table(t)}
 
 
 def publish_measures(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

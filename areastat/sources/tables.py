@@ -60,11 +60,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the input tables of one data folder: ``Tables(spark, d).county_codes``."""
+    """Lazy access to the input tables of one data folder: ``Tables(spark, d).county_codes``.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    ``current`` may hold an already reduced current-values table (one row per
+    series and period: series_id, date, value, vintage_date, fetched_at).  Jobs
+    then read series values from it instead of reducing the saved rows again,
+    which lets several jobs share one reduction of the series store.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, current: DataFrame | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self.current = current
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:

@@ -65,6 +65,11 @@ def test_stream_annual_average_matches_batch(spark, small_dir, scratch):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def _same_rows(_, published, job_output):
+    renamed = published.toDF(*job_output.columns)
+    return renamed.exceptAll(job_output).count() == 0 and job_output.exceptAll(renamed).count() == 0
+
+
 def test_publish_is_atomic(spark, small_dir, scratch):
     root = os.path.join(scratch, "published")
     manifest = {r["table_name"]: r for r in publish.publish_measures(spark, small_dir, root).collect()}
@@ -73,6 +78,14 @@ def test_publish_is_atomic(spark, small_dir, scratch):
     county = publish.read_published(spark, root, "county")
     assert county.count() == manifest["county"]["row_count"]
     assert "US GDP in thousands" in publish.read_published(spark, root, "nation").columns
+    # The shared series reduction gives the same tables as the stand-alone jobs.
+    from areastat.plans import areas, county
+    assert _same_rows(county, publish.read_published(spark, root, "county"),
+                      county.county_measures(spark, small_dir))
+    assert _same_rows(county, publish.read_published(spark, root, "state"),
+                      areas.state_measures(spark, small_dir))
+    assert _same_rows(county, publish.read_published(spark, root, "nation"),
+                      areas.national_measures(spark, small_dir))
     with pytest.raises(Exception):
         publish.publish_measures(spark, os.path.join(scratch, "missing"), root)
     assert latest_release(spark, root) == first
