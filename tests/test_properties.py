@@ -64,3 +64,14 @@ def test_district_table_matches_county_rows(spark, odd_dir):
     per = c.select(F.col("State").alias("state"), F.col("ADD").alias("district"), "date", *cols).distinct()
     assert per.groupBy("state", "district", "date").count().filter("count > 1").count() == 0
     assert _same(per, d.select("state", "district", "date", *cols))
+
+
+def test_tables_from_a_precomputed_reduction_match(spark, odd_dir):
+    from areastat.plans import areas, series
+
+    raw = Tables(spark, odd_dir)
+    cur = series.current_series_table(raw).cache()
+    shared = Tables(spark, odd_dir, current=cur)
+    assert _same(county.county_table(shared), county.county_table(raw))
+    assert _same(areas.state_table(shared), areas.state_table(raw))
+    assert _same(areas.national_table(shared), areas.national_table(raw))
