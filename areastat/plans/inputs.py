@@ -101,11 +101,14 @@ def series_current(t: Tables, measures: Iterable[str] | None = None,
 
 
 def named_series_values(t: Tables, series_ids: Iterable[str], since_year: int | None = None,
-                        annual_only: bool = True) -> DataFrame:
-    """Current values of the listed series ids (pushed into the scan as an IN filter)."""
+                        annual_only: bool = True, until_year: int | None = None) -> DataFrame:
+    """Current values of the listed series ids for periods from ``since_year``
+    through ``until_year`` (the ids and the date range reach the scan as filters)."""
     cond = F.col("series_id").isin(list(series_ids))
     if since_year is not None:
         cond = cond & _since(since_year)
+    if until_year is not None:
+        cond = cond & (F.col("date") < F.make_date(F.lit(until_year + 1), F.lit(1), F.lit(1)))
     if annual_only:
         return current_of(t, cond, annual=True)
     return current_of(t, cond).withColumn("year", F.year("date"))

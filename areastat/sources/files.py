@@ -69,14 +69,18 @@ def read_employment_csv(spark: SparkSession, paths: str | list[str]) -> DataFram
     return raw.select(*cols)
 
 
-def read_survey_responses(spark: SparkSession, root: str, variables: Iterable[str]) -> DataFrame:
+def read_survey_responses(spark: SparkSession, root: str,
+                          variables: Iterable[str] | dict[str, str]) -> DataFrame:
     """Survey estimates in long form from ``root/year=<y>/<file>.json``.
 
     Each file is a JSON array of rows whose first row is the header; a
     variable ``V`` has its estimate in column ``VE`` and its margin in
     ``VM``.  The geography code is ``state`` + ``county`` for counties, the
     ``state`` code for states and ``1`` for the nation (``us`` column).
+    ``variables`` lists the codes to read, or maps aliases to codes; the
+    ``variable`` column then holds the alias.
     """
+    names = dict(variables) if isinstance(variables, dict) else {v: v for v in variables}
     files = (spark.read.option("wholetext", True).option("basePath", root).text(root)
              .withColumn("year", F.regexp_extract(F.col("_metadata.file_path"), r"year=([^/]+)", 1)))
     rows = files.select("year", F.from_json("value", "array<array<string>>").alias("rows"))
@@ -86,9 +90,10 @@ def read_survey_responses(spark: SparkSession, root: str, variables: Iterable[st
     geoid = (F.when(F.col("m")["county"].isNotNull(), F.concat(F.col("m")["state"], F.col("m")["county"]))
              .when(F.col("m")["state"].isNotNull(), F.col("m")["state"])
              .otherwise(F.col("m")["us"]))
-    cells = F.array(*[F.struct(F.lit(v).alias("variable"),
-                               F.col("m")[f"{v}E"].try_cast("double").alias("estimate"),
-                               F.col("m")[f"{v}M"].try_cast("double").alias("moe")) for v in variables])
+    cells = F.array(*[F.struct(F.lit(alias).alias("variable"),
+                               F.col("m")[f"{code}E"].try_cast("double").alias("estimate"),
+                               F.col("m")[f"{code}M"].try_cast("double").alias("moe"))
+                      for alias, code in names.items()])
     long = m.select("year", geoid.alias("geoid"), F.col("m")["NAME"].alias("name"), F.inline(cells))
     return long.select("year", "geoid", "name", "variable", "estimate", "moe")
 

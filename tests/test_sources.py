@@ -96,3 +96,19 @@ def test_tab_and_whitespace_files(spark, odd_dir, scratch):
     header.unionByName(lines).coalesce(1).write.text(ws)
     back = files.read_whitespace_file(spark, ws)
     assert _same(back, ab.select(F.trim("name").alias("name"), "abbreviation", "state"))
+
+
+def test_survey_aliases_and_series_ranges(spark, small_dir, scratch):
+    from areastat.plans.inputs import named_series_values
+
+    # Made-up survey response for the test.
+    doc = '[["NAME","S1501_C01_001E","S1501_C01_001M","state","county"],["Alder County, Westland","700","90","21","001"]]'
+    root = os.path.join(scratch, "acs")
+    spark.createDataFrame([("2017", doc)], "year string, value string").write.partitionBy("year").text(root)
+    row = files.read_survey_responses(spark, root, {"pop_18_24": "S1501_C01_001"}).first()
+    assert (row["variable"], row["geoid"], row["estimate"], row["moe"]) == ("pop_18_24", "21001", 700.0, 90.0)
+    t = Tables(spark, small_dir)
+    some = [r["series_id"] for r in t.series_catalog.filter("frequency = 'A'").limit(3).collect()]
+    got = named_series_values(t, some, since_year=2010, until_year=2015)
+    years = {r["year"] for r in got.collect()}
+    assert years and min(years) >= 2010 and max(years) <= 2015
