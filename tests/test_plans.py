@@ -56,3 +56,18 @@ def test_filters_reach_the_scan(spark, small_dir):
 def test_scans_read_only_needed_columns(spark, small_dir):
     text = plan_text(job("unemployment_rate")(spark, small_dir))
     assert "source_file" not in text and "notes" not in text
+
+
+def test_county_table_needs_three_window_operators(spark, small_dir):
+    text = plan_text(job("county_measures")(spark, small_dir))
+    assert text.count("Window (") == 3
+
+
+def test_vintage_reduction_is_a_hash_aggregate(spark, small_dir):
+    from areastat.plans.series import current_series_table
+    from areastat.sources.tables import Tables
+
+    text = plan_text(current_series_table(Tables(spark, small_dir)))
+    assert "HashAggregate" in text and "SortAggregate" not in text
+    text = plan_text(job("unemployment_rate")(spark, small_dir))
+    assert "partial_max_by" in text
