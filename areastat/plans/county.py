@@ -29,10 +29,10 @@ from pyspark.sql import functions as F
 from areastat.functions.values import rate_percent, relative_change
 from areastat.operators import districts as D
 from areastat.operators.geography import county_dimension
-from areastat.operators.reshape import strict_pivot
+from areastat.operators.reshape import strict_pivot, sum_all
 from areastat.plans.inputs import (ADULT_VARIABLES, HS_VARIABLES, SCHOOLING_VARIABLES,
                                    annual_series_values, employment_rows, regional_gdp,
-                                   sum_terms, survey_rows)
+                                   survey_rows)
 from areastat.sources.tables import Tables
 
 SERIES_MEASURES = ("UNEMP", "LABF", "MHINC", "POVP", "POP")
@@ -112,8 +112,8 @@ def county_panel(t: Tables, measures: Sequence[str], first_year: int | None = FI
     wide = D.by_district(wide)
     if "SURVEY" in measures:
         wide = wide.withColumns({
-            "HSG": sum_terms([F.col(v) for v in HS_VARIABLES]),
-            "ADULTS": sum_terms([F.col(v) for v in ADULT_VARIABLES]),
+            "HSG": sum_all([F.col(v) for v in HS_VARIABLES]),
+            "ADULTS": sum_all([F.col(v) for v in ADULT_VARIABLES]),
         })
     return wide
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areastat.functions.values import parse_separated_number
+from areastat.operators.reshape import sum_all
 from areastat.operators.vintages import current_values
 from areastat.sources.tables import Tables
 
@@ -157,18 +158,11 @@ def survey_rows(t: Tables, since_year: int | None = None,
 
 def schooling_totals(columns: dict[str, Column]) -> tuple[Column, Column]:
     """(total_hsg, total_18up_pop) from per-variable estimate columns; any missing term gives null."""
-    hsg = sum_terms([columns[v] for v in HS_VARIABLES])
-    adults = sum_terms([columns[v] for v in ADULT_VARIABLES])
+    hsg = sum_all([columns[v] for v in HS_VARIABLES])
+    adults = sum_all([columns[v] for v in ADULT_VARIABLES])
     return hsg, adults
 
 
-def sum_terms(terms: list[Column]) -> Column:
-    total = terms[0]
-    for term in terms[1:]:
-        total = total + term
-    return total
-
-
 def survey_components(t: Tables, since_year: int | None = None,
                       geo_filter: Column | None = None) -> DataFrame:
     """total_hsg and total_18up_pop per (geoid, year); one row per geography-year
