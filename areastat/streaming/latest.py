@@ -7,10 +7,12 @@ watermark is set: late rows are never dropped, because a row saved years
 after its vintage must still win if its vintage is newer.
 
 The sink is a table updated by key: each micro-batch merges the keys it
-changed into the newest committed version with the same latest-row rule,
-writes the result as a new version and then commits a record naming it.
-A micro-batch replayed after a stop merges into the last committed version
-again and gives the same table, so restarts never lose or double a row.
+changed into the newest committed version with the same latest-row rule.
+The table is split into hash buckets of series_id, and only the buckets a
+batch touches are rewritten; a commit record then names the folder of every
+bucket.  A micro-batch replayed after a stop merges into the last committed
+version again and gives the same table, so restarts never lose or double a
+row.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areastat.functions.values import parse_number
@@ -54,28 +56,49 @@ def latest_per_key(stream: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
         F.max_by(F.col("fetched_at"), order).alias("fetched_at"))
 
 
-COMMIT_SCHEMA = "batch_id long, version string"
+# The sink table is kept in hash buckets of series_id.  A micro-batch rewrites
+# only the buckets its keys fall in; its commit record names the folder of
+# every bucket, carrying untouched buckets over from the previous commit.
+SINK_BUCKETS = 32
+COMMIT_SCHEMA = "batch_id long, buckets array<struct<bucket: int, path: string>>"
 
 
-def committed_version(spark: SparkSession, sink: str) -> str | None:
-    """Folder of the newest committed version of the sink table, or None."""
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64(F.col("series_id")), F.lit(SINK_BUCKETS)).cast("int")
+
+
+def committed_buckets(spark: SparkSession, sink: str) -> dict[int, str]:
+    """Bucket -> folder of the newest committed version of the sink table."""
     try:
         commits = (spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", True)
                    .json(f"{sink}/commits"))
-        row = commits.orderBy(F.col("batch_id").desc()).select("version").first()
+        row = commits.orderBy(F.col("batch_id").desc()).select("buckets").first()
     except Exception:  # nothing committed yet
-        return None
-    return row["version"] if row else None
+        return {}
+    return {b["bucket"]: b["path"] for b in row["buckets"]} if row else {}
 
 
 def upsert_batch(spark: SparkSession, sink: str, batch: DataFrame, batch_id: int) -> None:
-    """Merge a micro-batch of changed keys into the sink table by key."""
+    """Merge a micro-batch of changed keys into the sink table by key.
+
+    Only the buckets the batch touches are read, merged with the latest-row
+    rule and written again; the list of touched buckets is at most
+    ``SINK_BUCKETS`` numbers.
+    """
     incoming = batch.select(*COLUMNS)
-    current = committed_version(spark, sink)
-    merged = incoming if current is None else merge_latest(spark.read.parquet(current), incoming)
+    touched = [r["b"] for r in incoming.select(_bucket().alias("b")).distinct().collect()]
+    if not touched:
+        return
+    current = committed_buckets(spark, sink)
+    previous = [current[b] for b in touched if b in current]
+    merged = (incoming if not previous
+              else merge_latest(spark.read.parquet(*previous).select(*COLUMNS), incoming))
     version = f"{sink}/versions/v{batch_id:09d}-{uuid.uuid4().hex[:8]}"
-    write_table(merged.sortWithinPartitions(*KEY), version)
-    commit = spark.createDataFrame([(batch_id, version)], COMMIT_SCHEMA)
+    out = merged.withColumn("bucket", _bucket()).repartition("bucket").sortWithinPartitions(*KEY)
+    write_table(out, version, partition_by=["bucket"])
+    buckets = dict(current)
+    buckets.update({b: f"{version}/bucket={b}" for b in touched})
+    commit = spark.createDataFrame([(batch_id, sorted(buckets.items()))], COMMIT_SCHEMA)
     write_table(commit.coalesce(1), f"{sink}/commits/b{batch_id:09d}-{uuid.uuid4().hex[:8]}", fmt="json")
 
 
@@ -91,16 +114,16 @@ def run_to_sink(updates: DataFrame, sink: str, checkpoint: str) -> None:
 
 def read_latest(spark: SparkSession, sink: str) -> DataFrame:
     """The sink table: one row per (series_id, date) with its latest row."""
-    version = committed_version(spark, sink)
-    if version is None:
+    buckets = committed_buckets(spark, sink)
+    if not buckets:
         return spark.createDataFrame([], SCHEMAS["series_observations"]).select(
             *KEY, F.lit(None).cast("double").alias("value"), "vintage_date", "fetched_at")
-    return spark.read.parquet(version).select(*COLUMNS)
+    return spark.read.parquet(*buckets.values()).select(*COLUMNS)
 
 
 # Version of the checkpoint and sink layout; part of the default state folder
 # name, so a changed layout starts a new folder instead of resuming an old one.
-SINK_LAYOUT = "keyed-v1"
+SINK_LAYOUT = "keyed-buckets-v1"
 
 
 def state_folder(spark: SparkSession, job: str, source: str) -> str:

@@ -93,3 +93,20 @@ def test_publish_is_atomic(spark, small_dir, scratch):
     again = {r["table_name"]: r["row_count"] for r in publish.publish_measures(spark, small_dir, root).collect()}
     assert again == {k: v["row_count"] for k, v in manifest.items()}
     assert latest_release(spark, root) != first
+
+
+def test_stream_rewrites_only_touched_buckets(spark, small_dir, scratch):
+    obs = Tables(spark, small_dir).series_observations
+    data = os.path.join(scratch, "data")
+    one = obs.select("series_id").distinct().orderBy("series_id").first()["series_id"]
+    late = F.col("series_id") == one
+    obs.filter(~late).write.parquet(f"{data}/series_observations_1.parquet")
+    state = os.path.join(scratch, "state")
+    latest.stream_latest_values(spark, data, state_dir=state)
+    before = latest.committed_buckets(spark, f"{state}/sink")
+    obs.filter(late).write.parquet(f"{data}/series_observations_2.parquet")
+    after_rows = latest.stream_latest_values(spark, data, state_dir=state)
+    after = latest.committed_buckets(spark, f"{state}/sink")
+    changed = {b for b in after if after[b] != before.get(b)}
+    assert len(changed) == 1
+    assert _same(after_rows, current_values(obs))
