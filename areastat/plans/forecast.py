@@ -161,5 +161,5 @@ def unemployment_forecast_backtest(spark: SparkSession, data_dir: str, holdout_y
     history = saved_history(spark, data_dir)
     last = _last_year(history)
     if last is None:
-        return backtest(history, [0]).limit(0)
+        return spark.createDataFrame([], "year int, model_mae double, naive_mae double, counties bigint")
     return backtest(history, list(range(last - holdout_years + 1, last + 1)))

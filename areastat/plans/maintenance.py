@@ -1,9 +1,10 @@
 """Keeping the current-values table up to date in restartable batches.
 
-The table lives in versions below a state folder.  Each batch of newly saved
-rows is reduced, merged into the newest version with the latest-vintage
-rule and written as a new version; then one progress record names that
-version and the last merged ``fetched_at``.  A stop at any point leaves the
+The table lives below a state folder, split into hash buckets of series_id
+(:mod:`areastat.sources.keyed`).  Each batch of newly saved rows is reduced
+and merged with the latest-vintage rule into only the buckets its keys fall
+in; then one progress record names the folder of every bucket and the last
+merged ``fetched_at``.  A stop at any point leaves the
 last recorded version intact: a restart reads the progress records and goes
 on after the recorded point, and replaying a batch changes nothing because
 the merge keeps the same winner.  Versions are read back from storage, so
@@ -18,21 +19,20 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from areastat.operators.vintages import current_values, merge_latest
+from areastat.operators.vintages import current_values
 from areastat.session import shared_dir
+from areastat.sources import keyed
 from areastat.sources.sinks import write_table
 from areastat.sources.tables import Tables
 
 # One record per merged batch: the save-time bound merged through (the resume
-# point), the newest save time in the table after the batch, and the version
-# folder holding the table.  Times are microseconds since the epoch.
-PROGRESS_SCHEMA = StructType([StructField("batch", IntegerType()),
-                              StructField("merged_through", LongType()),
-                              StructField("version", StringType()),
-                              StructField("last_fetched_at", LongType())])
+# point), the folder of every bucket of the table, and the newest save time in
+# the table after the batch.  Times are microseconds since the epoch.
+PROGRESS_SCHEMA = (f"batch int, merged_through long, buckets {keyed.BUCKET_LIST}, "
+                   "last_fetched_at long")
 COLUMNS = ["series_id", "date", "value", "vintage_date", "fetched_at"]
+EMPTY_TABLE = "series_id string, date date, value double, vintage_date date, fetched_at timestamp"
 
 
 DAY_MICROS = 86_400_000_000
@@ -51,6 +51,11 @@ def _instant(micros: int):
     return F.timestamp_micros(F.lit(micros))
 
 
+def _newest(rows: DataFrame) -> int | None:
+    """Newest save time of the rows, in microseconds (the scan reads only fetched_at)."""
+    return rows.agg(F.unix_micros(F.max("fetched_at"))).first()[0]
+
+
 def _progress(spark: SparkSession, state_dir: str) -> list:
     try:
         return (spark.read.schema(PROGRESS_SCHEMA).option("recursiveFileLookup", True)
@@ -59,19 +64,13 @@ def _progress(spark: SparkSession, state_dir: str) -> list:
         return []
 
 
-def _record(spark: SparkSession, state_dir: str, batch: int, through: int, version: str) -> None:
-    newest = spark.read.parquet(version).agg(F.unix_micros(F.max("fetched_at"))).first()[0]
-    rec = spark.createDataFrame([(batch, through, version, newest)], PROGRESS_SCHEMA)
+def _record(spark: SparkSession, state_dir: str, batch: int, through: int,
+            buckets: dict[int, str], newest: int | None) -> None:
+    rec = spark.createDataFrame([(batch, through, keyed.as_list(buckets), newest)], PROGRESS_SCHEMA)
     write_table(rec.coalesce(1), f"{state_dir}/progress/b{batch:06d}-{uuid.uuid4().hex[:8]}",
                 fmt="json")
 
 
-def _write_version(df: DataFrame, state_dir: str, batch: int) -> str:
-    path = f"{state_dir}/table/v{batch:06d}-{uuid.uuid4().hex[:8]}"
-    write_table(df.repartition("series_id").sortWithinPartitions("series_id", "date"), path)
-    return path
-
-
 def merge_in_batches(spark: SparkSession, observations: DataFrame, state_dir: str,
                      cutoff: int, batch_days: int = 1096,
                      max_batches: int | None = None) -> DataFrame:
@@ -81,11 +80,13 @@ def merge_in_batches(spark: SparkSession, observations: DataFrame, state_dir: st
     obs = observations.select(*COLUMNS)
     done = _progress(spark, state_dir)
     if not done:
-        base = current_values(obs.filter(F.col("fetched_at") <= _instant(cutoff)))
-        _record(spark, state_dir, 0, cutoff, _write_version(base, state_dir, 0))
+        saved = obs.filter(F.col("fetched_at") <= _instant(cutoff))
+        base = keyed.upsert(spark, state_dir, {}, current_values(saved), "v000000")
+        _record(spark, state_dir, 0, cutoff, base, _newest(saved))
         done = _progress(spark, state_dir)
     last = done[-1]
-    batch, through, version = last["batch"], last["merged_through"], last["version"]
+    batch, through, buckets = last["batch"], last["merged_through"], keyed.from_list(last["buckets"])
+    merged_until = last["last_fetched_at"]
     newest = obs.agg(F.unix_micros(F.max("fetched_at")).alias("m")).first()["m"]
     steps = 0
     while newest is not None and through < newest:
@@ -95,13 +96,18 @@ def merge_in_batches(spark: SparkSession, observations: DataFrame, state_dir: st
         # Bounds are constant timestamps, so the save-time range reaches the Parquet scan.
         incoming = obs.filter((F.col("fetched_at") > _instant(through))
                               & (F.col("fetched_at") <= _instant(upper)))
-        merged = merge_latest(spark.read.parquet(version), current_values(incoming))
         batch += 1
-        version = _write_version(merged, state_dir, batch)
-        _record(spark, state_dir, batch, upper, version)
+        buckets = keyed.upsert(spark, state_dir, buckets, current_values(incoming), f"v{batch:06d}")
+        batch_newest = _newest(incoming)
+        if batch_newest is not None and (merged_until is None or batch_newest > merged_until):
+            merged_until = batch_newest
+        _record(spark, state_dir, batch, upper, buckets, merged_until)
         through = upper
         steps += 1
-    return spark.read.parquet(version).select(*COLUMNS)
+    table = keyed.read(spark, buckets)
+    if table is None:
+        return spark.createDataFrame([], EMPTY_TABLE)
+    return table
 
 
 def merge_new_vintages(spark: SparkSession, data_dir: str, cutoff: str = "2020-01-01T00:00:00Z",
@@ -111,7 +117,8 @@ def merge_new_vintages(spark: SparkSession, data_dir: str, cutoff: str = "2020-0
     The state folder defaults to one below the shared folder named for the
     input and cutoff, so rerunning the job resumes where the last run stopped.
     """
-    key = hashlib.sha1(f"{data_dir}|{cutoff}|{batch_days}".encode()).hexdigest()[:16]
+    key = hashlib.sha1(f"{data_dir}|{cutoff}|{batch_days}|{keyed.BUCKETS}".encode()).hexdigest()[:16]
+    key = f"buckets-{key}"
     state_dir = state_dir or f"{shared_dir(spark)}/merge_new_vintages/{key}"
     obs = Tables(spark, data_dir).series_observations
     return merge_in_batches(spark, obs, state_dir, _micros(cutoff), batch_days)

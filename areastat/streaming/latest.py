@@ -20,12 +20,13 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areastat.functions.values import parse_number
-from areastat.operators.vintages import merge_latest, vintage_order
+from areastat.operators.vintages import vintage_order
 from areastat.session import shared_dir, table_path
+from areastat.sources import keyed
 from areastat.sources.sinks import write_table
 from areastat.sources.tables import SCHEMAS
 
@@ -56,15 +57,7 @@ def latest_per_key(stream: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
         F.max_by(F.col("fetched_at"), order).alias("fetched_at"))
 
 
-# The sink table is kept in hash buckets of series_id.  A micro-batch rewrites
-# only the buckets its keys fall in; its commit record names the folder of
-# every bucket, carrying untouched buckets over from the previous commit.
-SINK_BUCKETS = 32
-COMMIT_SCHEMA = "batch_id long, buckets array<struct<bucket: int, path: string>>"
-
-
-def _bucket() -> Column:
-    return F.pmod(F.xxhash64(F.col("series_id")), F.lit(SINK_BUCKETS)).cast("int")
+COMMIT_SCHEMA = f"batch_id long, buckets {keyed.BUCKET_LIST}"
 
 
 def committed_buckets(spark: SparkSession, sink: str) -> dict[int, str]:
@@ -75,30 +68,16 @@ def committed_buckets(spark: SparkSession, sink: str) -> dict[int, str]:
         row = commits.orderBy(F.col("batch_id").desc()).select("buckets").first()
     except Exception:  # nothing committed yet
         return {}
-    return {b["bucket"]: b["path"] for b in row["buckets"]} if row else {}
+    return keyed.from_list(row["buckets"]) if row else {}
 
 
 def upsert_batch(spark: SparkSession, sink: str, batch: DataFrame, batch_id: int) -> None:
-    """Merge a micro-batch of changed keys into the sink table by key.
-
-    Only the buckets the batch touches are read, merged with the latest-row
-    rule and written again; the list of touched buckets is at most
-    ``SINK_BUCKETS`` numbers.
-    """
-    incoming = batch.select(*COLUMNS)
-    touched = [r["b"] for r in incoming.select(_bucket().alias("b")).distinct().collect()]
-    if not touched:
-        return
+    """Merge a micro-batch of changed keys into the touched buckets of the sink table."""
     current = committed_buckets(spark, sink)
-    previous = [current[b] for b in touched if b in current]
-    merged = (incoming if not previous
-              else merge_latest(spark.read.parquet(*previous).select(*COLUMNS), incoming))
-    version = f"{sink}/versions/v{batch_id:09d}-{uuid.uuid4().hex[:8]}"
-    out = merged.withColumn("bucket", _bucket()).repartition("bucket").sortWithinPartitions(*KEY)
-    write_table(out, version, partition_by=["bucket"])
-    buckets = dict(current)
-    buckets.update({b: f"{version}/bucket={b}" for b in touched})
-    commit = spark.createDataFrame([(batch_id, sorted(buckets.items()))], COMMIT_SCHEMA)
+    updated = keyed.upsert(spark, sink, current, batch, f"v{batch_id:09d}")
+    if updated == current:
+        return
+    commit = spark.createDataFrame([(batch_id, keyed.as_list(updated))], COMMIT_SCHEMA)
     write_table(commit.coalesce(1), f"{sink}/commits/b{batch_id:09d}-{uuid.uuid4().hex[:8]}", fmt="json")
 
 
@@ -114,11 +93,11 @@ def run_to_sink(updates: DataFrame, sink: str, checkpoint: str) -> None:
 
 def read_latest(spark: SparkSession, sink: str) -> DataFrame:
     """The sink table: one row per (series_id, date) with its latest row."""
-    buckets = committed_buckets(spark, sink)
-    if not buckets:
+    table = keyed.read(spark, committed_buckets(spark, sink))
+    if table is None:
         return spark.createDataFrame([], SCHEMAS["series_observations"]).select(
             *KEY, F.lit(None).cast("double").alias("value"), "vintage_date", "fetched_at")
-    return spark.read.parquet(*buckets.values()).select(*COLUMNS)
+    return table
 
 
 # Version of the checkpoint and sink layout; part of the default state folder
