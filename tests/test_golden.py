@@ -222,3 +222,28 @@ def test_union_by_name_fills_missing_columns(spark):
     out = union_by_name([a, b])
     assert out.count() == 2
     assert set(out.columns) == {"year", "area_fips", "annual_avg_emplvl"}
+
+
+def test_path_template_fills_each_placeholder_once(spark):
+    from areastat.functions.values import fill_template
+
+    df = spark.createDataFrame([(2017, "a", "10"), (2018, "a", None)], "y int, q string, i string")
+    tpl = "qcew/YEAR/QTR/industry/INDUSTRY.csv"
+    got = [r["p"] for r in df.select(fill_template(tpl, YEAR=F.col("y"), QTR=F.col("q"),
+                                                   INDUSTRY=F.col("i")).alias("p")).collect()]
+    assert got == ["qcew/2017/a/industry/10.csv", None]
+    # Only the first occurrence of a placeholder is filled; a value is not scanned again.
+    once = spark.createDataFrame([("YEAR",)], "v string").select(
+        fill_template("YEAR-YEAR", YEAR=F.col("v")).alias("p")).first()["p"]
+    assert once == "YEAR-YEAR"
+
+
+def test_area_types(spark):
+    from areastat.functions.values import area_type
+
+    codes = ["US000", "21000", "C1010", "21001", "ABCDE"]
+    df = spark.createDataFrame([(c,) for c in codes], "c string")
+    assert [r["t"] for r in df.select(area_type("c").alias("t")).collect()] == \
+        ["nation", "state", "metro", "county", "county"]
+    assert [r["t"] for r in df.select(area_type("c", other="other").alias("t")).collect()] == \
+        ["nation", "state", "metro", "county", "other"]
