@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 import areastat
 from areastat.llm.words import slices
@@ -39,6 +40,12 @@ def ship_package(spark: SparkSession) -> None:
     _shipped.add(sc.applicationId)
 
 
+def _column(values, kind: pa.DataType) -> pa.Array:
+    """Computed values as an Arrow array of the declared type."""
+    known = isinstance(values, (pa.Array, np.ndarray))
+    return (pa.array(values) if known else pa.array(values, kind)).cast(kind)
+
+
 def map_texts(df: DataFrame, make: Callable[[list[str | None]], Mapping[str, object]], columns: str,
               text: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
     """The ``keep`` columns (default: all) with those that ``make(texts)`` computes.
@@ -51,6 +58,7 @@ def map_texts(df: DataFrame, make: Callable[[list[str | None]], Mapping[str, obj
     new = T.StructType.fromDDL(columns)
     kept = [c for c in (df.columns if keep is None else keep) if c not in new.names]
     schema = T.StructType([*(df.schema[c] for c in kept), *new])
+    types = {f.name: to_arrow_type(f.dataType) for f in new}
     source = "__text"
     while source in kept:
         source += "_"
@@ -62,7 +70,7 @@ def map_texts(df: DataFrame, make: Callable[[list[str | None]], Mapping[str, obj
                 made = make(texts[low:high])
                 part = batch.slice(low, high - low)
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns[:-1], *(pa.array(made[c]) for c in new.names)], [*kept, *new.names])
+                    [*part.columns[:-1], *(_column(made[c], t) for c, t in types.items())], [*kept, *new.names])
 
     return df.select(*(F.col(f"`{c}`") for c in kept), F.col(f"`{text}`").alias(source)).mapInArrow(run, schema)
 
