@@ -30,7 +30,9 @@ from areastat.session import table_path
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
-REMEMBERED = 300_000  # parts of each of two generations that a worker keeps in memory
+SHORT = 40            # characters up to which a part's agenda is a list
+NEVER = 1 << 62       # rank of a pair that forms no piece
+REMEMBERED = 600_000  # parts of each of two generations that a worker keeps in memory
 
 
 def model_bytes(path: str | None = None) -> bytes:
@@ -58,6 +60,27 @@ class Encoder:
 
     def _merge(self, part: str) -> tuple[int, ...]:
         """Ids of one part, by merging symbols in the order of the agenda."""
+        ids: list[int] = []
+        for s in self._merge_short(part) if len(part) <= SHORT else self._merge_long(part):
+            ids += (self.ids[s],) if s in self.ids else [self.bytes[b] for b in s.encode()]
+        return tuple(ids)
+
+    def _merge_short(self, part: str) -> list[str]:
+        """Symbols of a short part; the agenda is a plain list with one entry for each neighbouring pair."""
+        rank, symbols = self.rank, list(part)
+        agenda = [rank.get(part[i:i + 2], NEVER) for i in range(len(part) - 1)]
+        while agenda and (best := min(agenda)) < NEVER:
+            i = agenda.index(best)
+            piece = symbols[i] = symbols[i] + symbols.pop(i + 1)
+            del agenda[i]
+            if i < len(agenda):
+                agenda[i] = rank.get(piece + symbols[i + 1], NEVER)
+            if i:
+                agenda[i - 1] = rank.get(symbols[i - 1] + piece, NEVER)
+        return symbols
+
+    def _merge_long(self, part: str) -> list[str]:
+        """Symbols of a part of any length; the agenda is a heap."""
         rank, symbols, n = self.rank, list(part), len(part)
         after, before = [*range(1, n + 1)], [*range(-1, n - 1)]
         # An entry is a piece's place in the order of scores, then the place of its left symbol.
@@ -81,33 +104,40 @@ class Encoder:
             previous = before[left]
             if previous >= 0 and (found := rank.get(symbols[previous] + piece)) is not None:
                 heapq.heappush(agenda, found << 32 | previous)
-        ids: list[int] = []
-        for s in symbols:
-            if s:
-                ids += (self.ids[s],) if s in self.ids else [self.bytes[b] for b in s.encode()]
-        return tuple(ids)
+        return [s for s in symbols if s]
 
     def _part(self, part: str) -> tuple[int, ...]:
         """Ids of a part that isn't among the recent ones."""
         ids = self.older.get(part)
-        if ids is None:
-            ids, begin = (), 0
-            for k in range(1, len(part) + 1):
-                if k == len(part) or part[k - 1:k + 1] not in self.joined:
-                    piece = part[begin:k]
-                    found = self.recent.get(piece) or self.older.get(piece) or self._merge(piece)
-                    self.recent[piece] = found
-                    ids += found
-                    begin = k
+        if ids is None and part[1:].isalpha():
+            ids = self._merge(part)
+        elif ids is None:
+            cuts = [k for k in range(1, len(part)) if part[k - 1:k + 1] not in self.joined]
+            ids = ()
+            for begin, end in zip([0, *cuts], [*cuts, len(part)]):
+                piece = part[begin:end]
+                found = self.recent.get(piece) or self.older.get(piece) or self._merge(piece)
+                self.recent[piece] = found
+                ids += found
         if len(self.recent) >= REMEMBERED:
             self.older, self.recent = self.recent, {}
         self.recent[part] = ids
         return ids
 
     def encode(self, text: str | None) -> list[int]:
+        plain = self.library.normalize(text or "")
+        if SPACE * 2 in plain:
+            parts = re.findall(f"{SPACE}*[^{SPACE}]+|{SPACE}+", plain)
+        else:
+            parts = plain.replace(SPACE, " " + SPACE).split(" ")
         ids: list[int] = []
-        for part in re.findall(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n", self.library.normalize(text or "")):
-            ids += self.recent.get(part) or self._part(part)
+        known = self.recent.get
+        for part in parts:
+            found = known(part)
+            if found is None:
+                found = self._part(part)
+                known = self.recent.get
+            ids += found
         return ids
 
     def decode(self, ids: Sequence[int]) -> str:
