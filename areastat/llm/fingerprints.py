@@ -12,17 +12,21 @@ empty texts share one fingerprint.  A text shorter than a span is one span.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from areastat.llm.frames import map_texts
+from areastat.llm.frames import ship_package
+from areastat.llm.words import slices
 
 PRIMES = ((2147483647, 1000003), (2147483629, 69069069))  # modulus and base
 SPAN = 12
 BINS = 128
+CHARACTERS = 1 << 19  # hashed at a time
 NONE = 0xFFFF  # class without a span
 
 
@@ -100,16 +104,37 @@ def likeness(a: str, b: str) -> float:
     return float(((x == y) & either).sum() / max(1, either.sum()))
 
 
-def add_fingerprint(df: DataFrame, text: str = "text", name: str = "fingerprint") -> DataFrame:
-    """``df`` with the fingerprint of a text column."""
-    return map_texts(df, lambda texts: {name: fingerprints(texts)}, f"`{name}` string", text)
-
-
-def add_likeness(df: DataFrame, a: str, b: str, name: str) -> DataFrame:
-    """``df`` with the likeness of two fingerprint columns."""
-    from pyspark.sql import functions as F
-
-    both = "__pair"
-    rows = df.withColumn(both, F.concat_ws(" ", a, b))
-    return map_texts(rows, lambda pairs: {name: [likeness(*p.split(" ")) for p in pairs]}, f"`{name}` double",
-                     both, df.columns)
+def add_fingerprints(df: DataFrame, names: Mapping[str, str],
+                     pairs: Mapping[str, tuple[str, str]] | None = None) -> DataFrame:
+    """``df`` with the fingerprint of each text column in ``names`` in its place, under the name given there.
+
+    ``pairs`` names further columns with the likeness of two of the text columns.
+    All columns are done in one pass, and texts that several of them hold are hashed once.
+    """
+    ship_package(df.sparkSession)
+    pairs = pairs or {}
+    kept = [c for c in df.columns if c not in names]
+    schema = df.select(*kept).schema
+    for name in names.values():
+        schema = schema.add(name, "string")
+    for name in pairs:
+        schema = schema.add(name, "double")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = pc.add(pc.binary_length(batch.column(len(kept))).fill_null(0), 1).to_numpy()
+            part = np.cumsum(sizes) // CHARACTERS
+            cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+            for low, high in zip(cuts, cuts[1:]):
+                rows = batch.slice(low, high - low)
+                texts = {c: [t or "" for t in rows.column(len(kept) + k).to_pylist()] for k, c in enumerate(names)}
+                distinct = list(dict.fromkeys(t for column in texts.values() for t in column))
+                known = {}
+                for begin, end in slices(distinct, CHARACTERS):
+                    known.update(zip(distinct[begin:end], fingerprints(distinct[begin:end])))
+                yield pa.RecordBatch.from_arrays(
+                    [*rows.columns[:len(kept)], *(pa.array([known[t] for t in column], pa.string()) for column in texts.values()),
+                     *(pa.array([likeness(known[a], known[b]) for a, b in zip(texts[x], texts[y])], pa.float64())
+                       for x, y in pairs.values())], schema.names)
+
+    return df.select(*kept, *names).mapInArrow(run, schema)
