@@ -185,6 +185,7 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """``docs`` with ``n_tokens`` and ``ids``, the token ids ready for training."""
-    rows = docs.select(F.struct("*").alias("document"), "text")
-    return encode(rows, model_bytes()).select("document.*", F.size("ids").cast("long").alias("n_tokens"), "ids")
+    """``docs`` with ``n_tokens`` and ``ids``, the token ids ready for training; columns of these names are replaced."""
+    encoded = encode(docs, model_bytes())
+    return encoded.select(*(F.col(f"`{c}`") for c in docs.columns if c not in ("n_tokens", "ids")),
+                          F.size("ids").cast("long").alias("n_tokens"), "ids")
