@@ -17,16 +17,14 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from areastat.llm.frames import ship_package
+from areastat.llm.frames import ship_package, text_slices
 from areastat.llm.words import slices
 
 PRIMES = ((2147483647, 1000003), (2147483629, 69069069))  # modulus and base
 SPAN = 12
 BINS = 128
-CHARACTERS = 1 << 19  # hashed at a time
 NONE = 0xFFFF  # class without a span
 
 
@@ -43,7 +41,7 @@ class Prefixes:
 
     def __init__(self, points: np.ndarray):
         self.size = len(points)
-        room = 1 << max(20, self.size.bit_length())
+        room = 1 << max(19, self.size.bit_length())
         self.sums, self.shift = [], []
         for prime, base in PRIMES:
             sums = np.zeros(self.size + 1, np.uint64)
@@ -122,15 +120,12 @@ def add_fingerprints(df: DataFrame, names: Mapping[str, str],
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = pc.add(pc.binary_length(batch.column(len(kept))).fill_null(0), 1).to_numpy()
-            part = np.cumsum(sizes) // CHARACTERS
-            cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
-            for low, high in zip(cuts, cuts[1:]):
+            for low, high, _ in text_slices(batch.column(len(kept))):
                 rows = batch.slice(low, high - low)
                 texts = {c: [t or "" for t in rows.column(len(kept) + k).to_pylist()] for k, c in enumerate(names)}
                 distinct = list(dict.fromkeys(t for column in texts.values() for t in column))
                 known = {}
-                for begin, end in slices(distinct, CHARACTERS):
+                for begin, end in slices(distinct):
                     known.update(zip(distinct[begin:end], fingerprints(distinct[begin:end])))
                 yield pa.RecordBatch.from_arrays(
                     [*rows.columns[:len(kept)], *(pa.array([known[t] for t in column], pa.string()) for column in texts.values()),

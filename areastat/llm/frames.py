@@ -10,13 +10,14 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 import areastat
-from areastat.llm.words import slices
+from areastat.llm.words import SLICE
 from areastat.session import shared_dir
 
 
@@ -40,6 +41,18 @@ def ship_package(spark: SparkSession) -> None:
     _shipped.add(sc.applicationId)
 
 
+def text_slices(column: pa.Array) -> Iterator[tuple[int, int, list[str | None]]]:
+    """Ranges of rows with their texts, about ``SLICE`` bytes of text at a time, one text at least.
+
+    Only one slice is held as Python strings, so memory doesn't grow with the batch.
+    """
+    part = np.cumsum(pc.add(pc.fill_null(pc.binary_length(column), 0), 1).to_numpy().astype(np.int64)) // SLICE
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(column)]
+    for low, high in zip(cuts, cuts[1:]):
+        if high > low:
+            yield low, high, column.slice(low, high - low).to_pylist()
+
+
 def _column(values, kind: pa.DataType) -> pa.Array:
     """Computed values as an Arrow array of the declared type."""
     known = isinstance(values, (pa.Array, np.ndarray))
@@ -51,8 +64,7 @@ def map_texts(df: DataFrame, make: Callable[[list[str | None]], Mapping[str, obj
     """The ``keep`` columns (default: all) with those that ``make(texts)`` computes.
 
     ``columns`` is the DDL of the new columns.  A kept column of the same name
-    is replaced.  Texts reach ``make`` in slices of about a million
-    characters, so memory doesn't grow with the batch.
+    is replaced.  Texts reach ``make`` in small slices.
     """
     ship_package(df.sparkSession)
     new = T.StructType.fromDDL(columns)
@@ -65,9 +77,8 @@ def map_texts(df: DataFrame, make: Callable[[list[str | None]], Mapping[str, obj
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(batch.num_columns - 1).to_pylist()
-            for low, high in slices(texts):
-                made = make(texts[low:high])
+            for low, high, texts in text_slices(batch.column(batch.num_columns - 1)):
+                made = make(texts)
                 part = batch.slice(low, high - low)
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[:-1], *(_column(made[c], t) for c, t in types.items())], [*kept, *new.names])
@@ -104,9 +115,8 @@ def bucket_counts(df: DataFrame, make: Callable[[list[str | None]], np.ndarray],
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(buckets, np.int64)
         for batch in batches:
-            texts = batch.column(0).to_pylist()
-            for low, high in slices(texts):
-                total += np.bincount(make(texts[low:high]), minlength=buckets)
+            for _, _, texts in text_slices(batch.column(0)):
+                total += np.bincount(make(texts), minlength=buckets)
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["bucket", "n"])
 

@@ -14,11 +14,12 @@ import numpy as np
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 WORD_BYTE = np.array([48 <= b <= 57 or 97 <= b <= 122 or b >= 128 for b in range(256)])
+SLICE = 1 << 18  # bytes or characters of text that are scanned at a time
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 2 ** 64)
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=4)
 def _powers(base: int, size: int) -> np.ndarray:
     """``base ** 0 .. base ** (size - 1)`` modulo 2**64; size is a power of two."""
     out = np.ones(1, np.uint64)
@@ -29,7 +30,7 @@ def _powers(base: int, size: int) -> np.ndarray:
 
 
 def powers(base: int, size: int) -> np.ndarray:
-    return _powers(base, 1 << max(20, (size - 1).bit_length()))[:size]
+    return _powers(base, 1 << max(19, (size - 1).bit_length()))[:size]
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -102,7 +103,7 @@ class Words:
         return first, total
 
 
-def slices(texts: Sequence[str | None], chars: int = 1 << 20) -> Iterator[tuple[int, int]]:
+def slices(texts: Sequence[str | None], chars: int = SLICE) -> Iterator[tuple[int, int]]:
     """Ranges of consecutive texts of about ``chars`` characters, one text at least."""
     low, size = 0, 0
     for i, t in enumerate(texts):
