@@ -71,19 +71,23 @@ def map_texts(df: DataFrame, make: Callable[[list[str | None]], Mapping[str, obj
     kept = [c for c in (df.columns if keep is None else keep) if c not in new.names]
     schema = T.StructType([*(df.schema[c] for c in kept), *new])
     types = {f.name: to_arrow_type(f.dataType) for f in new}
-    source = "__text"
-    while source in kept:
+    source = text if text in kept else "__text"
+    while source != text and source in kept:
         source += "_"
+    columns_in = kept if source == text else [*kept, source]
+    at = columns_in.index(source)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low, high, texts in text_slices(batch.column(batch.num_columns - 1)):
+            for low, high, texts in text_slices(batch.column(at)):
                 made = make(texts)
                 part = batch.slice(low, high - low)
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns[:-1], *(_column(made[c], t) for c, t in types.items())], [*kept, *new.names])
+                    [*part.columns[:len(kept)], *(_column(made[c], t) for c, t in types.items())], [*kept, *new.names])
+            pa.default_memory_pool().release_unused()
 
-    return df.select(*(F.col(f"`{c}`") for c in kept), F.col(f"`{text}`").alias(source)).mapInArrow(run, schema)
+    given = df if source == text else df.withColumn(source, F.col(f"`{text}`"))
+    return given.select(*(F.col(f"`{c}`") for c in columns_in)).mapInArrow(run, schema)
 
 
 def hash_sample(df: DataFrame, key: str, rows: int) -> DataFrame:

@@ -17,6 +17,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from array import array
 from collections.abc import Sequence
 from functools import lru_cache
 from hashlib import sha256
@@ -55,15 +56,16 @@ class Encoder:
         self.joined = {p[k:k + 2] for p in self.rank for k in range(len(p) - 1)}
         if any(p.lstrip(SPACE).count(SPACE) for p in self.rank):
             raise ValueError("the vocabulary has pieces that run over a space")
-        self.recent: dict[str, tuple[int, ...]] = {}
-        self.older: dict[str, tuple[int, ...]] = {}
+        # Ids by the part without its leading space; packed, which takes half the memory of tuples.
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
-    def _merge(self, part: str) -> tuple[int, ...]:
+    def _merge(self, part: str) -> bytes:
         """Ids of one part, by merging symbols in the order of the agenda."""
         ids: list[int] = []
         for s in self._merge_short(part) if len(part) <= SHORT else self._merge_long(part):
             ids += (self.ids[s],) if s in self.ids else [self.bytes[b] for b in s.encode()]
-        return tuple(ids)
+        return array("I", ids).tobytes()
 
     def _merge_short(self, part: str) -> list[str]:
         """Symbols of a short part; the agenda is a plain list with one entry for each neighbouring pair."""
@@ -106,39 +108,43 @@ class Encoder:
                 heapq.heappush(agenda, found << 32 | previous)
         return [s for s in symbols if s]
 
-    def _part(self, part: str) -> tuple[int, ...]:
-        """Ids of a part that isn't among the recent ones."""
-        ids = self.older.get(part)
-        if ids is None and part[1:].isalpha():
-            ids = self._merge(part)
-        elif ids is None:
-            cuts = [k for k in range(1, len(part)) if part[k - 1:k + 1] not in self.joined]
-            ids = ()
+    def _part(self, rest: str) -> bytes:
+        """Ids of a space and the ``rest`` of a part, which isn't among the recent ones."""
+        ids = self.older.get(rest)
+        if ids is None:
+            part = SPACE + rest
+            cuts = [] if rest.isalpha() else [k for k in range(1, len(part)) if part[k - 1:k + 1] not in self.joined]
+            ids = b""
             for begin, end in zip([0, *cuts], [*cuts, len(part)]):
-                piece = part[begin:end]
-                found = self.recent.get(piece) or self.older.get(piece) or self._merge(piece)
-                self.recent[piece] = found
+                word = part[begin + 1:end] if part[begin] == SPACE and end - begin < len(part) else None
+                found = None if word is None else self.recent.get(word) or self.older.get(word)
+                if found is None:
+                    found = self._merge(part[begin:end])
+                    if word is not None:
+                        self.recent[word] = found
                 ids += found
         if len(self.recent) >= REMEMBERED:
             self.older, self.recent = self.recent, {}
-        self.recent[part] = ids
+        self.recent[rest] = ids
         return ids
 
     def encode(self, text: str | None) -> list[int]:
         plain = self.library.normalize(text or "")
-        if SPACE * 2 in plain:
-            parts = re.findall(f"{SPACE}*[^{SPACE}]+|{SPACE}+", plain)
+        if not plain:
+            return []
+        if SPACE * 2 in plain:  # a run of spaces belongs to the word behind it
+            first, *rest = re.split(f"(?<!{SPACE}){SPACE}", plain)
         else:
-            parts = plain.replace(SPACE, " " + SPACE).split(" ")
-        ids: list[int] = []
+            first, *rest = plain.split(SPACE)
         known = self.recent.get
-        for part in parts:
+        ids = [self._merge(first)] if first else []
+        for part in rest:
             found = known(part)
             if found is None:
                 found = self._part(part)
                 known = self.recent.get
-            ids += found
-        return ids
+            ids.append(found)
+        return array("I", b"".join(ids)).tolist()
 
     def decode(self, ids: Sequence[int]) -> str:
         return self.library.decode(ids) if len(ids) else ""

@@ -243,5 +243,8 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that aren't toxic, with their columns as they were."""
     model = classifier_of(spark, data_dir, docs)
-    rows = docs.select(F.struct("*").alias("document"), "text")
-    return score(rows, model).filter("predicted = 0").select("document.*")
+    verdict = "toxic"
+    while verdict in docs.columns:
+        verdict += "_"
+    marked = map_texts(docs, lambda texts: {verdict: model.score(texts)["predicted"]}, f"{verdict} int")
+    return marked.filter(F.col(verdict) == 0).drop(verdict)
