@@ -2,9 +2,9 @@
 WITH e AS (
     SELECT trim(area_fips) AS fips, year, max(avg_annual_pay) AS avg_annual_pay,
            max(total_annual_wages) AS total_annual_wages, max(annual_avg_emplvl) AS annual_avg_emplvl,
-           max(trim(disclosure_code) = 'N') AS suppressed
+           max(coalesce(trim(disclosure_code) = 'N', false)) AS suppressed
     FROM employment_counts
-    WHERE own_code = 0 AND trim(industry_code) = '10' AND upper(trim(qtr)) = 'A' AND year >= 2016
+    WHERE own_code = 0 AND trim(industry_code) = '10' AND upper(trim(qtr)) = 'A'
     GROUP BY 1, 2),
 counties AS (
     SELECT DISTINCT trim(fips) AS fips, trim(name) AS name, state FROM county_codes),
@@ -30,4 +30,4 @@ FROM r
 LEFT JOIN r rp ON rp.fips = r.fips AND rp.year = r.year - 1
 LEFT JOIN dist dc ON dc.state = r.state AND dc.district = r.district AND dc.year = r.year
 LEFT JOIN dist dp ON dp.state = r.state AND dp.district = r.district AND dp.year = r.year - 1
-WHERE r.year >= 2017
+WHERE true

@@ -151,7 +151,7 @@ def industry_employment_change(spark: SparkSession, data_dir: str) -> DataFrame:
     e = employment_rows(t, own_code=5, industry_code=None)
     e = (e.groupBy("area_fips", "industry_code", "year")
          .agg(F.max("annual_avg_emplvl").alias("emplvl"),
-              F.max(F.trim("disclosure_code") == "N").alias("suppressed")))
+              F.max(F.coalesce(F.trim("disclosure_code") == "N", F.lit(False))).alias("suppressed")))
     c = counties(t.county_codes).select(F.col("fips").alias("area_fips"))
     e = e.join(c, "area_fips").withColumnRenamed("area_fips", "fips")
     by = ["fips", "industry_code"]

@@ -1,7 +1,7 @@
 -- Private employment by county and industry with its one- and four-year change.
 WITH e AS (
     SELECT trim(area_fips) AS fips, trim(industry_code) AS industry_code, year,
-           max(annual_avg_emplvl) AS emplvl, max(trim(disclosure_code) = 'N') AS suppressed
+           max(annual_avg_emplvl) AS emplvl, max(coalesce(trim(disclosure_code) = 'N', false)) AS suppressed
     FROM employment_counts WHERE own_code = 5 AND upper(trim(qtr)) = 'A' GROUP BY 1, 2, 3),
 c AS (SELECT e.* FROM e WHERE e.fips IN (SELECT trim(fips) FROM county_codes))
 SELECT a.fips, a.industry_code, a.year, a.emplvl, a.suppressed,

@@ -65,7 +65,11 @@ def current_of(t: Tables, row_filter: Column | None = None, selection: DataFrame
         if cond is not None:
             obs = obs.filter(cond)
         if selection is not None:
-            obs = obs.join(selection, "series_id")
+            # A computed join key, so that joined rows don't count as dealt by series: the
+            # reduction then deals them by series and period, and a series with a large
+            # share of all rows doesn't end in one task.
+            chosen = selection.withColumnRenamed("series_id", "_chosen")
+            obs = obs.join(chosen, F.concat("series_id", F.lit("")) == F.col("_chosen")).drop("_chosen")
         out = current_values(obs, carry)
     return out.withColumn("year", F.year("date")) if annual else out
 

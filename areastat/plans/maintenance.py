@@ -3,10 +3,11 @@
 The table lives below a state folder, split into hash buckets of series_id
 (:mod:`areastat.sources.keyed`).  Each batch of newly saved rows is reduced
 and merged with the latest-vintage rule into only the buckets its keys fall
-in; then one progress record names the folder of every bucket and the last
-merged ``fetched_at``.  A stop at any point leaves the
-last recorded version intact: a restart reads the progress records and goes
-on after the recorded point, and replaying a batch changes nothing because
+in; then one progress record names the folder of every bucket and how many
+rows of each save day have been merged.  A run merges every day that now has
+another number of rows, so rows saved since, and rows that arrive late with
+an old save time, are both picked up.  A stop at any point leaves the last
+recorded version intact, and replaying a batch changes nothing because
 the merge keeps the same winner.  Versions are read back from storage, so
 the lineage never grows with the number of batches.
 """
@@ -23,14 +24,14 @@ from pyspark.sql import functions as F
 from areastat.operators.vintages import current_values
 from areastat.session import shared_dir
 from areastat.sources import keyed
-from areastat.sources.sinks import write_table
+from areastat.sources.sinks import read_records, write_table
 from areastat.sources.tables import Tables
 
-# One record per merged batch: the save-time bound merged through (the resume
-# point), the folder of every bucket of the table, and the newest save time in
-# the table after the batch.  Times are microseconds since the epoch.
-PROGRESS_SCHEMA = (f"batch int, merged_through long, buckets {keyed.BUCKET_LIST}, "
-                   "last_fetched_at long")
+# One record per merged batch: the folder of every bucket of the table, the newest
+# save time in it (microseconds since the epoch), and the rows merged of each save day.
+# Days are counted from the cutoff; day 0 and earlier ones lie before it.
+PROGRESS_SCHEMA = (f"batch int, buckets {keyed.BUCKET_LIST}, last_fetched_at long, "
+                   "days array<struct<day: int, rows: long>>")
 COLUMNS = ["series_id", "date", "value", "vintage_date", "fetched_at"]
 EMPTY_TABLE = "series_id string, date date, value double, vintage_date date, fetched_at timestamp"
 
@@ -51,24 +52,20 @@ def _instant(micros: int):
     return F.timestamp_micros(F.lit(micros))
 
 
-def _newest(rows: DataFrame) -> int | None:
-    """Newest save time of the rows, in microseconds (the scan reads only fetched_at)."""
-    return rows.agg(F.unix_micros(F.max("fetched_at"))).first()[0]
-
-
 def _progress(spark: SparkSession, state_dir: str) -> list:
-    try:
-        return (spark.read.schema(PROGRESS_SCHEMA).option("recursiveFileLookup", True)
-                .json(f"{state_dir}/progress").orderBy("batch").collect())
-    except Exception:  # no progress recorded yet
-        return []
+    records = read_records(spark, f"{state_dir}/progress", PROGRESS_SCHEMA)
+    return records.orderBy("batch").collect() if records is not None else []
 
 
-def _record(spark: SparkSession, state_dir: str, batch: int, through: int,
-            buckets: dict[int, str], newest: int | None) -> None:
-    rec = spark.createDataFrame([(batch, through, keyed.as_list(buckets), newest)], PROGRESS_SCHEMA)
-    write_table(rec.coalesce(1), f"{state_dir}/progress/b{batch:06d}-{uuid.uuid4().hex[:8]}",
-                fmt="json")
+def _batches(days: list[int], batch_days: int) -> list[list[int]]:
+    """Sorted days in batches: those up to the cutoff, then windows of ``batch_days``."""
+    out: list[list[int]] = []
+    for day in days:
+        if out and (day <= 0 or 0 < out[-1][0] and day < out[-1][0] + batch_days):
+            out[-1].append(day)
+        else:
+            out.append([day])
+    return out
 
 
 def merge_in_batches(spark: SparkSession, observations: DataFrame, state_dir: str,
@@ -78,32 +75,27 @@ def merge_in_batches(spark: SparkSession, observations: DataFrame, state_dir: st
     epoch), then merge later rows in ``batch_days`` windows of ``fetched_at``.
     ``max_batches`` stops early (as a stop would); calling again resumes."""
     obs = observations.select(*COLUMNS)
+    saved_at = F.unix_micros("fetched_at")
+    day = F.ceil((saved_at - cutoff) / DAY_MICROS).cast("int")
+    # One number per calendar day; the scan reads only the save times.
+    present = {r["day"]: r for r in obs.groupBy(day.alias("day")).agg(
+        F.count("*").alias("rows"), F.max(saved_at).alias("newest")).collect()}
     done = _progress(spark, state_dir)
-    if not done:
-        saved = obs.filter(F.col("fetched_at") <= _instant(cutoff))
-        base = keyed.upsert(spark, state_dir, {}, current_values(saved), "v000000")
-        _record(spark, state_dir, 0, cutoff, base, _newest(saved))
-        done = _progress(spark, state_dir)
-    last = done[-1]
-    batch, through, buckets = last["batch"], last["merged_through"], keyed.from_list(last["buckets"])
-    merged_until = last["last_fetched_at"]
-    newest = obs.agg(F.unix_micros(F.max("fetched_at")).alias("m")).first()["m"]
-    steps = 0
-    while newest is not None and through < newest:
-        if max_batches is not None and steps >= max_batches:
-            break
-        upper = through + batch_days * DAY_MICROS
-        # Bounds are constant timestamps, so the save-time range reaches the Parquet scan.
-        incoming = obs.filter((F.col("fetched_at") > _instant(through))
-                              & (F.col("fetched_at") <= _instant(upper)))
+    merged = {d["day"]: d["rows"] for record in done for d in record["days"]}
+    buckets = keyed.from_list(done[-1]["buckets"]) if done else {}
+    newest = done[-1]["last_fetched_at"] if done else None
+    batch = done[-1]["batch"] if done else -1
+    waiting = sorted(d for d, r in present.items() if merged.get(d) != r["rows"])
+    for days in _batches(waiting, batch_days)[:max_batches]:
         batch += 1
+        # Bounds are constant timestamps, so the save-time range reaches the Parquet scan.
+        incoming = obs.filter((F.col("fetched_at") > _instant(cutoff + (days[0] - 1) * DAY_MICROS))
+                              & (F.col("fetched_at") <= _instant(cutoff + days[-1] * DAY_MICROS)))
         buckets = keyed.upsert(spark, state_dir, buckets, current_values(incoming), f"v{batch:06d}")
-        batch_newest = _newest(incoming)
-        if batch_newest is not None and (merged_until is None or batch_newest > merged_until):
-            merged_until = batch_newest
-        _record(spark, state_dir, batch, upper, buckets, merged_until)
-        through = upper
-        steps += 1
+        newest = max([present[d]["newest"] for d in days] + ([newest] if newest is not None else []))
+        record = (batch, keyed.as_list(buckets), newest, [(d, present[d]["rows"]) for d in days])
+        write_table(spark.createDataFrame([record], PROGRESS_SCHEMA).coalesce(1),
+                    f"{state_dir}/progress/b{batch:06d}-{uuid.uuid4().hex[:8]}", fmt="json")
     table = keyed.read(spark, buckets)
     if table is None:
         return spark.createDataFrame([], EMPTY_TABLE)
@@ -118,7 +110,7 @@ def merge_new_vintages(spark: SparkSession, data_dir: str, cutoff: str = "2020-0
     input and cutoff, so rerunning the job resumes where the last run stopped.
     """
     key = hashlib.sha1(f"{data_dir}|{cutoff}|{batch_days}|{keyed.BUCKETS}".encode()).hexdigest()[:16]
-    key = f"buckets-{key}"
+    key = f"days-{key}"
     state_dir = state_dir or f"{shared_dir(spark)}/merge_new_vintages/{key}"
     obs = Tables(spark, data_dir).series_observations
     return merge_in_batches(spark, obs, state_dir, _micros(cutoff), batch_days)

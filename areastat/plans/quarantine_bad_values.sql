@@ -7,7 +7,7 @@ WITH j AS (
 r AS (
     SELECT series_id, date, value, vintage_date, fetched_at, source_file,
            CASE WHEN value IS NULL THEN 'null_value'
-                WHEN status = 'bad' THEN 'bad_number'
+                WHEN status = 'bad' OR trim(value) = '' THEN 'bad_number'
                 WHEN freq IS NULL THEN 'unknown_series'
                 WHEN NOT (CASE freq WHEN 'A' THEN month(date) = 1 AND day(date) = 1
                                     WHEN 'M' THEN day(date) = 1

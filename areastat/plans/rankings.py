@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from areastat.functions.values import rate_percent, relative_change
 from areastat.operators import districts as D
 from areastat.operators.geography import county_dimension
-from areastat.plans.county import FIRST_YEAR, county_panel
+from areastat.plans.county import county_panel
 from areastat.sources.tables import Tables
 
+EARLIEST = 1900  # before any published period
 
-def county_wage_growth(spark: SparkSession, data_dir: str, first_year: int = FIRST_YEAR) -> DataFrame:
+
+def county_wage_growth(spark: SparkSession, data_dir: str, first_year: int = EARLIEST) -> DataFrame:
     """Average annual pay of every county (all industries, all owners) with its growth,
     and the district's pay per job as a ratio of summed wages to summed jobs.
 
@@ -27,7 +29,7 @@ def county_wage_growth(spark: SparkSession, data_dir: str, first_year: int = FIR
          .agg(F.max("avg_annual_pay").alias("avg_annual_pay"),
               F.max("total_annual_wages").alias("total_annual_wages"),
               F.max("annual_avg_emplvl").alias("annual_avg_emplvl"),
-              F.max(F.trim("disclosure_code") == "N").alias("suppressed")))
+              F.max(F.coalesce(F.trim("disclosure_code") == "N", F.lit(False))).alias("suppressed")))
     dims = county_dimension(t.county_codes, t.district_members)
     p = D.by_district(e.join(dims, "fips"))
     usable = ~F.col("suppressed")
@@ -62,7 +64,7 @@ def _rank(value: str, ascending: bool):
     return F.when(F.col(value).isNotNull(), F.rank().over(w))
 
 
-def indicator_rankings(spark: SparkSession, data_dir: str, first_year: int = FIRST_YEAR) -> DataFrame:
+def indicator_rankings(spark: SparkSession, data_dir: str, first_year: int = EARLIEST) -> DataFrame:
     """Rank of every county within its state each year: lowest unemployment rate,
     lowest poverty rate and highest median household income rank first (ties
     share a rank); counties without a value are not ranked.

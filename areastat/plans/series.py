@@ -18,7 +18,7 @@ from areastat.operators.lags import day_number, month_day_axis, positional_lag,
 from areastat.operators.reshape import resample_annual as resample
 from areastat.operators.reshape import strict_pivot
 from areastat.operators.vintages import current_values, first_and_latest, values_as_of
-from areastat.plans.inputs import series_current
+from areastat.plans.inputs import catalog_series, series_current
 from areastat.session import new_run_folder
 from areastat.sources.sinks import write_table
 from areastat.sources.tables import Tables
@@ -101,7 +101,7 @@ def quarantine_rules(t: Tables) -> DataFrame:
                     .when(F.col("_frequency") == "W", F.dayofweek("date") == 7)
                     .otherwise(F.lit(False)))
     reason = (F.when(F.col("value").isNull(), F.lit("null_value"))
-              .when(status == "bad", F.lit("bad_number"))
+              .when((status == "bad") | (F.trim("value") == ""), F.lit("bad_number"))
               .when(F.col("_frequency").isNull(), F.lit("unknown_series"))
               .when(~period_start, F.lit("bad_date"))
               .when(F.col("vintage_date") < F.col("date"), F.lit("early_vintage")))
@@ -111,12 +111,14 @@ def quarantine_rules(t: Tables) -> DataFrame:
 def quarantine_bad_values(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Saved rows that fail validation, with the first failing rule, written aside.
 
-    Clean rows are the complement (``reason`` null) and are what ingestion uses.
+    The clean rows are written to ``clean`` beside them, with the columns of the
+    input, ready for ingestion.
     """
     target = output or new_run_folder(spark, "quarantine")
-    bad = quarantine_rules(Tables(spark, data_dir)).filter(F.col("reason").isNotNull())
-    write_table(bad, target)
-    return spark.read.parquet(target).select("series_id", "date", "value", "vintage_date",
+    checked = quarantine_rules(Tables(spark, data_dir))
+    write_table(checked.filter(F.col("reason").isNull()).drop("reason"), f"{target}/clean")
+    write_table(checked.filter(F.col("reason").isNotNull()), f"{target}/quarantined")
+    return spark.read.parquet(f"{target}/quarantined").select("series_id", "date", "value", "vintage_date",
                                              "fetched_at", "source_file", "reason")
 
 
@@ -222,7 +224,12 @@ def pivot_measures_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Two series of one measure for the same area make the job fail.
     """
-    cur = series_current(Tables(spark, data_dir), PANEL_MEASURES, "A")
+    t = Tables(spark, data_dir)
+    twice = (catalog_series(t, PANEL_MEASURES, "A").groupBy("measure", "geo_fips")
+             .agg(F.count_distinct("series_id").alias("n")).filter("n > 1").first())
+    if twice:
+        raise ValueError(f"{twice['n']} series of {twice['measure']} for area {twice['geo_fips']}")
+    cur = series_current(t, PANEL_MEASURES, "A")
     wide = strict_pivot(cur, ["geo_fips", "date"], "measure", "value", PANEL_MEASURES,
                         check_col="series_id")
     return wide.select("geo_fips", "date", *PANEL_MEASURES)
@@ -257,7 +264,7 @@ def full_join_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
     return null_safe_full_join(left, right, ["geo_fips", "date"])
 
 
-def distinct_series_approx(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
+def distinct_series_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct series and series periods per measure and frequency.
 
     HyperLogLog++ sketches are merged map-side, so memory per group stays

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from areastat.operators.reshape import union_by_name
+
 # A series response: {"observations": [{"date": "2017-01-01", "value": "412"}, ...]}
 SERIES_RESPONSE = StructType([StructField("observations", ArrayType(StructType([
     StructField("date", StringType()), StructField("value", StringType())])))])
@@ -50,10 +52,16 @@ def read_series_responses(spark: SparkSession, root: str) -> DataFrame:
 def read_employment_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Annual employment file rows from CSV slices, read by header name.
 
-    A field of one space is null.  Columns are selected by name and cast, so
-    files with more or reordered columns read the same.
+    A field of one space is null.  Files are read together only if their headers
+    are equal, so files with more or reordered columns read the same.
     """
-    raw = spark.read.option("header", True).option("nullValue", " ").csv(paths)
+    heads = (spark.read.text(paths).filter(F.col("value").contains("area_fips"))
+             .select("value", F.col("_metadata.file_path").alias("file")).distinct().collect())
+    layouts: dict[str, list[str]] = {}
+    for head in heads:
+        layouts.setdefault(head["value"], []).append(head["file"])
+    reader = spark.read.option("header", True).option("nullValue", " ")
+    raw = union_by_name([reader.csv(files) for files in layouts.values()] or [reader.csv(paths)])
     ints = ("own_code", "agglvl_code", "size_code", "year")
     longs = ("annual_avg_estabs", "annual_avg_emplvl", "total_annual_wages", "annual_avg_wkly_wage",
              "avg_annual_pay")

@@ -45,7 +45,8 @@ def upsert(spark: SparkSession, root: str, current: dict[int, str], incoming: Da
         merged = (rows if not previous
                   else merge_latest(spark.read.parquet(*previous).select(*COLUMNS), rows))
         folder = f"{root}/versions/{tag}-{uuid.uuid4().hex[:8]}"
-        out = merged.withColumn("bucket", bucket_of()).repartition("bucket").sortWithinPartitions(*KEY)
+        # Rebalancing splits large buckets over several tasks and files.
+        out = merged.withColumn("bucket", bucket_of()).hint("rebalance", "bucket").sortWithinPartitions("bucket", *KEY)
         write_table(out, folder, partition_by=["bucket"])
     finally:
         rows.unpersist()

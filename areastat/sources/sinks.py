@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +32,21 @@ def write_csv(df: DataFrame, path: str) -> None:
     write_table(df, path, fmt="csv")
 
 
+def read_records(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """JSON records below ``path``, or None if nothing was ever written there.
+
+    Any other failure to read is raised: taking it for an empty table would
+    drop what the records name.
+    """
+    reader = spark.read.option("recursiveFileLookup", schema is not None)
+    try:
+        return (reader.schema(schema) if schema else reader).json(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 MANIFEST = "releases"
 
 
@@ -45,9 +61,8 @@ def commit_release(spark: SparkSession, root: str, release: str, rows: DataFrame
 
 def latest_release(spark: SparkSession, root: str) -> str | None:
     """Name of the newest committed release under ``root``, or None."""
-    try:
-        m = spark.read.json(manifest_path(root))
-    except Exception:  # no release has been committed yet
+    m = read_records(spark, manifest_path(root))
+    if m is None:
         return None
     row = m.agg(F.max("release").alias("r")).first()
     return row["r"] if row else None

@@ -1,10 +1,10 @@
 """Streaming annual averages of monthly series.
 
-The stream of saved rows is joined to the static catalog to keep monthly
-series; the latest row of each month is kept in the streaming state (see
-:mod:`areastat.streaming.latest`), changed months are appended to a sink,
-and the yearly mean is computed when the sink is read.  Late rows and
-revisions update their month, and with it the year.
+The latest row of every period is kept in a sink (see
+:mod:`areastat.streaming.latest`).  Monthly series are picked from the
+catalog and averaged when the sink is read, so rows of a series that joins
+the catalog later count too.  Late rows and revisions update their month, and
+with it the year.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from areastat.functions.values import exact_mean
 from areastat.sources.tables import Tables
-from areastat.streaming.latest import (latest_per_key, observation_stream, read_latest,
-                                       run_to_sink, state_folder, stream_source)
+from areastat.streaming.latest import (observation_stream, read_latest, run_to_sink, state_folder,
+                                       stream_source)
 
 
 def annual_from_months(months: DataFrame, required: int = 12) -> DataFrame:
@@ -35,6 +35,5 @@ def stream_annual_average(spark: SparkSession, data_dir: str, state_dir: str | N
     folder = state_dir or state_folder(spark, "stream_annual_average", source)
     monthly = (Tables(spark, data_dir).series_catalog.filter(F.col("frequency") == "M")
                .select("series_id"))
-    stream = observation_stream(spark, source).join(monthly, "series_id")
-    run_to_sink(latest_per_key(stream), f"{folder}/sink", f"{folder}/checkpoint")
-    return annual_from_months(read_latest(spark, f"{folder}/sink"))
+    run_to_sink(observation_stream(spark, source), f"{folder}/sink", f"{folder}/checkpoint")
+    return annual_from_months(read_latest(spark, f"{folder}/sink").join(monthly, "series_id"))

@@ -1,13 +1,12 @@
 """Streaming upkeep of current values.
 
-Saved responses arrive as files of series rows.  A streaming aggregation
-keeps, per (series_id, date), the row with the latest vintage and save in
-its state store (kept in the checkpoint, so a restart resumes from it).  No
-watermark is set: late rows are never dropped, because a row saved years
-after its vintage must still win if its vintage is newer.
-
-The sink is a table updated by key: each micro-batch merges the keys it
-changed into the newest committed version with the same latest-row rule.
+Saved responses arrive as files of series rows.  Each micro-batch is reduced
+to the latest row of its (series_id, date) and merged into the sink, a table
+updated by key with the same latest-row rule.  The stream keeps no state of
+its own, so the checkpoint holds only which files were read, and late rows
+are never dropped.  Files must arrive under new names: a file rewritten under
+its old name isn't read again.
+
 The table is split into hash buckets of series_id, and only the buckets a
 batch touches are rewritten; a commit record then names the folder of every
 bucket.  A micro-batch replayed after a stop merges into the last committed
@@ -23,11 +22,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areastat.functions.values import parse_number
-from areastat.operators.vintages import vintage_order
+from areastat.operators.vintages import current_values
 from areastat.session import shared_dir, table_path
 from areastat.sources import keyed
-from areastat.sources.sinks import write_table
+from areastat.sources.sinks import read_records, write_table
 from areastat.sources.tables import SCHEMAS
 
 KEY = ["series_id", "date"]
@@ -48,26 +46,13 @@ def observation_stream(spark: SparkSession, path: str, max_files_per_trigger: in
     return reader.parquet(path)
 
 
-def latest_per_key(stream: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Streaming aggregate: the latest row per (series_id, date), value parsed."""
-    order = vintage_order()
-    return stream.groupBy(*KEY, *carry).agg(
-        F.max_by(parse_number("value"), order).alias("value"),
-        F.max_by(F.col("vintage_date"), order).alias("vintage_date"),
-        F.max_by(F.col("fetched_at"), order).alias("fetched_at"))
-
-
 COMMIT_SCHEMA = f"batch_id long, buckets {keyed.BUCKET_LIST}"
 
 
 def committed_buckets(spark: SparkSession, sink: str) -> dict[int, str]:
     """Bucket -> folder of the newest committed version of the sink table."""
-    try:
-        commits = (spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", True)
-                   .json(f"{sink}/commits"))
-        row = commits.orderBy(F.col("batch_id").desc()).select("buckets").first()
-    except Exception:  # nothing committed yet
-        return {}
+    commits = read_records(spark, f"{sink}/commits", COMMIT_SCHEMA)
+    row = commits and commits.orderBy(F.col("batch_id").desc()).select("buckets").first()
     return keyed.from_list(row["buckets"]) if row else {}
 
 
@@ -81,12 +66,12 @@ def upsert_batch(spark: SparkSession, sink: str, batch: DataFrame, batch_id: int
     write_table(commit.coalesce(1), f"{sink}/commits/b{batch_id:09d}-{uuid.uuid4().hex[:8]}", fmt="json")
 
 
-def run_to_sink(updates: DataFrame, sink: str, checkpoint: str) -> None:
-    """Run the aggregate over everything available now, updating the sink by key."""
+def run_to_sink(rows: DataFrame, sink: str, checkpoint: str) -> None:
+    """Merge every row available now into the sink by key."""
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch.sparkSession, sink, batch, batch_id)
+        upsert_batch(batch.sparkSession, sink, current_values(batch), batch_id)
 
-    query = (updates.writeStream.outputMode("update").foreachBatch(upsert)
+    query = (rows.writeStream.foreachBatch(upsert)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
@@ -102,7 +87,7 @@ def read_latest(spark: SparkSession, sink: str) -> DataFrame:
 
 # Version of the checkpoint and sink layout; part of the default state folder
 # name, so a changed layout starts a new folder instead of resuming an old one.
-SINK_LAYOUT = "keyed-buckets-v1"
+SINK_LAYOUT = "keyed-buckets-v2"
 
 
 def state_folder(spark: SparkSession, job: str, source: str) -> str:
@@ -120,6 +105,5 @@ def stream_latest_values(spark: SparkSession, data_dir: str, state_dir: str | No
     """
     source = stream_source(data_dir)
     folder = state_dir or state_folder(spark, "stream_latest_values", source)
-    updates = latest_per_key(observation_stream(spark, source))
-    run_to_sink(updates, f"{folder}/sink", f"{folder}/checkpoint")
+    run_to_sink(observation_stream(spark, source), f"{folder}/sink", f"{folder}/checkpoint")
     return read_latest(spark, f"{folder}/sink").select(*COLUMNS)
