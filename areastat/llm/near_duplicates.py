@@ -241,11 +241,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     groups = components(links.filter("a <> b"))
     counts = links.filter("a = b").groupBy(F.col("a").alias("rep")).agg(F.sum("links").alias("n_links"))
 
-    return (summaries.select("node", "set").join(same, "set", "left")
-            .withColumn("rep", F.coalesce("rep", "node"))
-            .join(groups.select(F.col("node").alias("rep"), "root"), "rep", "left").join(counts, "rep", "left")
-            .select(F.col("node").alias(key), F.coalesce("root", "rep").alias("class_id"), F.col("rep").alias("same_as"),
-                    F.coalesce("n_links", F.lit(0)).alias("n_links")))
+    # One row for each shingle set, written so that the last join can split a set of many copies.
+    classes = saved(same.join(groups.select(F.col("node").alias("rep"), "root"), "rep", "left")
+                    .join(counts, "rep", "left"), "classes")
+    return summaries.select("node", "set").join(classes, "set", "left").select(
+        F.col("node").alias(key), F.coalesce("root", "rep", "node").alias("class_id"),
+        F.coalesce("rep", "node").alias("same_as"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def group_documents(spark: SparkSession, data_dir: str) -> DataFrame:
