@@ -14,6 +14,8 @@ from areastat.functions.values import exact_mean, parse_separated_number, relati
 from areastat.operators.lags import prior
 from areastat.operators.reshape import strict_pivot
 from areastat.plans.inputs import current_of, employment_totals, regional_gdp, survey_components
+from areastat.session import new_run_folder
+from areastat.sources.sinks import write_table
 from areastat.sources.tables import Tables
 
 FIRST_YEAR = 2017
@@ -73,9 +75,15 @@ def state_panel(t: Tables, first_year: int = FIRST_YEAR, employment_since: int =
     return strict_pivot(long, ["state_code", "state", "year"], "item", "value", items, check_col="check")
 
 
-def state_measures(spark: SparkSession, data_dir: str, first_year: int = FIRST_YEAR) -> DataFrame:
-    """Yearly indicator table of every state: published rates, population, employment, GDP."""
-    return state_table(Tables(spark, data_dir), first_year)
+def state_measures(spark: SparkSession, data_dir: str, first_year: int = FIRST_YEAR,
+                   output: str | None = None) -> DataFrame:
+    """Yearly indicator table of every state: published rates, population, employment, GDP.
+
+    It is written to a new folder (``output`` or one below the shared folder) and read back.
+    """
+    target = output or new_run_folder(spark, "state_measures")
+    write_table(state_table(Tables(spark, data_dir), first_year), target)
+    return spark.read.parquet(target)
 
 
 def state_table(t: Tables, first_year: int = FIRST_YEAR) -> DataFrame:
@@ -165,14 +173,17 @@ def nation_panel(t: Tables, first_year: int = FIRST_YEAR, employment_since: int
     return wide
 
 
-def national_measures(spark: SparkSession, data_dir: str, first_year: int = FIRST_YEAR) -> DataFrame:
+def national_measures(spark: SparkSession, data_dir: str, first_year: int = FIRST_YEAR,
+                      output: str | None = None) -> DataFrame:
     """Yearly national indicator table (income, unemployment, poverty, schooling share,
     population, employment and GDP with their changes).
 
     GDP is the national accounts value as published (millions), under the
-    label the dashboard uses.
+    label the dashboard uses.  The table is written and read back as in ``state_measures``.
     """
-    return national_table(Tables(spark, data_dir), first_year)
+    target = output or new_run_folder(spark, "national_measures")
+    write_table(national_table(Tables(spark, data_dir), first_year), target)
+    return spark.read.parquet(target)
 
 
 def national_table(t: Tables, first_year: int = FIRST_YEAR) -> DataFrame:

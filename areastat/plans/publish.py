@@ -11,25 +11,31 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from areastat.operators.vintages import current_values
 from areastat.plans.areas import (NATION_ANNUAL, NATION_MONTHLY, national_table, state_series_ids,
-                                  state_table)
+                                  state_table, states)
 from areastat.plans.county import county_table
 from areastat.plans.inputs import OBS_COLUMNS, catalog_series
-from areastat.session import shared_dir
+from areastat.session import new_run_folder, shared_dir
 from areastat.sources.tables import Tables
 from areastat.sources.sinks import (commit_release, latest_release, manifest_path,
                                     release_table_path, write_table)
 
-# Dashboard labels of the state table, in output order.
-STATE_LABELS = {
-    "date": "date", "state": "Geo",
-    "median_household_income": "Median Household Income",
-    "unemployment_rate": "Unemployment Rate", "poverty_rate": "Poverty Rate",
-    "hs_graduation_rate": "High School Graduation Rate",
-    "pop_change_10yr": "10-yr Population Change",
-    "hhi_chg": "hhi_chg", "ur_chg": "ur_chg", "pov_chg": "pov_chg", "hsg_chg": "hsg_chg",
-    "avg_employment": "avg Employment", "emp_change_5yr": "5-yr Employment Change",
-    "gdp_thousands": "GDP in thousands", "gdp_growth": "GDP Growth",
-}
+def state_labels(abbreviation: str, name: str) -> dict[str, str]:
+    """Dashboard labels of a state's table, in output order."""
+    a = abbreviation.lower()
+    return {
+        "date": "date", "state": "Geo",
+        "median_household_income": "Median Household Income",
+        "unemployment_rate": "Unemployment Rate", "poverty_rate": "Poverty Rate",
+        "hs_graduation_rate": "High School Graduation Rate",
+        "pop_change_10yr": "10-yr Population Change",
+        "hhi_chg": f"{a}_hhi_chg", "ur_chg": f"{a}_ur_chg", "pov_chg": f"{a}_pov_chg", "hsg_chg": f"{a}_hsg_chg",
+        "avg_employment": f"{name} avg Employment", "emp_change_5yr": f"{name} 5-yr Employment Change",
+        "gdp_thousands": "GDP in thousands", "gdp_growth": "GDP Growth",
+    }
+
+
+# The table that holds all states together.
+ALL_STATES = state_labels("state", "State")
 
 # Dashboard labels of the national table, in output order.
 NATION_LABELS = {
@@ -72,35 +78,78 @@ def shared_series(spark: SparkSession, data_dir: str) -> Tables:
 def dashboard_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The three published tables with their dashboard column labels."""
     t = shared_series(spark, data_dir)
-    state = state_table(t).withColumnsRenamed(STATE_LABELS)
+    state = state_table(t).withColumnsRenamed(ALL_STATES)
     nation = national_table(t).withColumnsRenamed(NATION_LABELS)
     return {"state": state, "nation": nation, "county": county_table(t)}
 
 
-def publish_measures(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Write the state, national and county tables as a new release (Parquet and CSV).
+def release_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame], views: str) -> DataFrame:
+    """Write the tables as a new release (Parquet and CSV) and point the catalog's views at it.
 
-    Every table of the release is written to folders no earlier run used;
-    the release becomes the current one only when its manifest is written
-    last.  A run that fails before that leaves the previous release current,
-    readable and complete.  Returns the manifest: one row per table with the
-    rows and columns written.
+    Every table is written to folders no earlier run used; the release becomes
+    the current one only when its manifest is written.  A run that fails
+    before that leaves the previous release current, readable and complete.
+    Readers find the current tables as the views ``<views>_<table>``, whose names
+    never change.  Returns the manifest: one row per table with the rows and
+    columns written.
     """
-    root = root or f"{shared_dir(spark)}/published"
     release = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
     rows = []
-    for name, df in dashboard_tables(spark, data_dir).items():
+    for name, df in tables.items():
         pq_path = release_table_path(root, release, name, "parquet")
         write_table(df, pq_path)
         written = spark.read.parquet(pq_path)
         write_table(written, release_table_path(root, release, name, "csv"), fmt="csv")
         rows.append((name, written.count(), len(written.columns)))
     commit_release(spark, root, release, spark.createDataFrame(rows, MANIFEST_SCHEMA))
+    for name in tables:
+        path = release_table_path(root, release, name, "parquet")
+        spark.sql(f"CREATE OR REPLACE VIEW `{views}_{name.lower()}` AS SELECT * FROM parquet.`{path}`")
     with_release = StructType(MANIFEST_SCHEMA.fields + [StructField("release", StringType())])
     manifest = spark.read.schema(with_release).json(manifest_path(root))
     return manifest.filter(F.col("release") == release).select("table_name", "row_count", "column_count")
 
 
+def publish_measures(spark: SparkSession, data_dir: str, root: str | None = None,
+                     views: str = "dashboard") -> DataFrame:
+    """Publish the state, national and county tables; returns the release's manifest."""
+    root = root or f"{shared_dir(spark)}/published"
+    return release_tables(spark, root, dashboard_tables(spark, data_dir), views)
+
+
+def state_names(t: Tables) -> dict[str, str]:
+    """The name of every state in the county list by its abbreviation, as the latest survey gives it."""
+    survey = (t.survey_estimates.filter(F.length(F.trim("geoid")) == 2)
+              .groupBy(F.trim("geoid").alias("state_code"))
+              .agg(F.max_by(F.trim("name"), F.trim("year").try_cast("int")).alias("name")))
+    named = (states(t).join(survey, "state_code", "left").filter(F.col("state").isNotNull())
+             .groupBy("state").agg(F.coalesce(F.min("name"), F.col("state")).alias("name")))
+    return {r["state"]: r["name"] for r in named.orderBy("state").collect()}
+
+
+def publish_measures_labels(spark: SparkSession, data_dir: str, root: str | None = None,
+                            views: str = "labelled") -> DataFrame:
+    """Publish one table per state, all states together and the nation; returns their columns' labels.
+
+    The state table is computed once; each state's table is a part of it under
+    the state's own labels.
+    """
+    root = root or f"{shared_dir(spark)}/published_labels"
+    t = shared_series(spark, data_dir)
+    folder = new_run_folder(spark, "state_measures")
+    write_table(state_table(t), folder)
+    every_state = spark.read.parquet(folder)
+    labels = {abbreviation: state_labels(abbreviation, name) for abbreviation, name in state_names(t).items()}
+    tables = {a: every_state.filter(F.col("state") == a).withColumnsRenamed(by_column) for a, by_column in labels.items()}
+    tables |= {"state": every_state.withColumnsRenamed(ALL_STATES),
+               "nation": national_table(t).withColumnsRenamed(NATION_LABELS)}
+    release_tables(spark, root, tables, views)
+    labels |= {"state": ALL_STATES, "nation": NATION_LABELS}
+    rows = [(table, position, column, label) for table, by_column in labels.items()
+            for position, (column, label) in enumerate(by_column.items(), 1)]
+    return spark.createDataFrame(rows, "table_name string, position int, column_name string, label string")
+
+
 def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
     """The named table of the current release under ``root``."""
     release = latest_release(spark, root)

@@ -1,6 +1,6 @@
-"""Decoders of saved source responses.
+"""Readers of saved source files.
 
-The series, employment, survey and GDP services answer one request at a
+The employment and GDP services answer one request at a
 time; their saved responses are folders of small files.  Each decoder here
 is one Spark scan over a whole folder (any number of files), with a
 declared schema, giving the typed long rows the jobs read.  Decoding once
@@ -18,10 +18,6 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from areastat.operators.reshape import union_by_name
 
-# A series response: {"observations": [{"date": "2017-01-01", "value": "412"}, ...]}
-SERIES_RESPONSE = StructType([StructField("observations", ArrayType(StructType([
-    StructField("date", StringType()), StructField("value", StringType())])))])
-
 # Regional GDP response: {"BEAAPI": {"Results": {"Data": [{...}, ...]}}}
 REGIONAL_FIELDS = ("Code", "GeoFips", "GeoName", "TimePeriod", "CL_UNIT", "UNIT_MULT", "DataValue", "NoteRef")
 NATIONAL_FIELDS = ("TableName", "SeriesCode", "LineNumber", "LineDescription", "TimePeriod", "METRIC_NAME",
@@ -34,21 +30,6 @@ def _bea_schema(fields: Iterable[str]) -> StructType:
         StructField("Data", ArrayType(row))]))]))])
 
 
-def read_series_responses(spark: SparkSession, root: str) -> DataFrame:
-    """Series rows from ``root/series_id=<id>/vintage=<day>/<file>.json``.
-
-    ``fetched_at`` is the file's modification time and ``source_file`` its
-    path; ``value`` stays text ('.' marks a missing value).
-    """
-    schema = StructType(SERIES_RESPONSE.fields + [StructField("series_id", StringType()),
-                                                  StructField("vintage", StringType())])
-    raw = (spark.read.schema(schema).option("multiLine", True).option("basePath", root).json(root))
-    raw = raw.select("series_id", "vintage", F.col("_metadata.file_modification_time").alias("fetched_at"),
-                     F.col("_metadata.file_path").alias("source_file"), F.inline("observations"))
-    return raw.select("series_id", F.to_date("date").alias("date"), "value",
-                      F.to_date("vintage").alias("vintage_date"), "fetched_at", "source_file")
-
-
 def read_employment_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Annual employment file rows from CSV slices, read by header name.
 
@@ -77,35 +58,6 @@ def read_employment_csv(spark: SparkSession, paths: str | list[str]) -> DataFram
     return raw.select(*cols)
 
 
-def read_survey_responses(spark: SparkSession, root: str,
-                          variables: Iterable[str] | dict[str, str]) -> DataFrame:
-    """Survey estimates in long form from ``root/year=<y>/<file>.json``.
-
-    Each file is a JSON array of rows whose first row is the header; a
-    variable ``V`` has its estimate in column ``VE`` and its margin in
-    ``VM``.  The geography code is ``state`` + ``county`` for counties, the
-    ``state`` code for states and ``1`` for the nation (``us`` column).
-    ``variables`` lists the codes to read, or maps aliases to codes; the
-    ``variable`` column then holds the alias.
-    """
-    names = dict(variables) if isinstance(variables, dict) else {v: v for v in variables}
-    files = (spark.read.option("wholetext", True).option("basePath", root).text(root)
-             .withColumn("year", F.regexp_extract(F.col("_metadata.file_path"), r"year=([^/]+)", 1)))
-    rows = files.select("year", F.from_json("value", "array<array<string>>").alias("rows"))
-    rows = rows.select("year", F.col("rows")[0].alias("header"),
-                       F.posexplode(F.col("rows")).alias("pos", "row")).filter(F.col("pos") > 0)
-    m = rows.select("year", F.map_from_arrays("header", "row").alias("m"))
-    geoid = (F.when(F.col("m")["county"].isNotNull(), F.concat(F.col("m")["state"], F.col("m")["county"]))
-             .when(F.col("m")["state"].isNotNull(), F.col("m")["state"])
-             .otherwise(F.col("m")["us"]))
-    cells = F.array(*[F.struct(F.lit(alias).alias("variable"),
-                               F.col("m")[f"{code}E"].try_cast("double").alias("estimate"),
-                               F.col("m")[f"{code}M"].try_cast("double").alias("moe"))
-                      for alias, code in names.items()])
-    long = m.select("year", geoid.alias("geoid"), F.col("m")["NAME"].alias("name"), F.inline(cells))
-    return long.select("year", "geoid", "name", "variable", "estimate", "moe")
-
-
 def read_bea_responses(spark: SparkSession, path: str, national: bool = False,
                        multi_line: bool = True) -> DataFrame:
     """Rows of saved GDP responses (regional or national table), all text.

@@ -50,6 +50,9 @@ SCHEMAS: dict[str, StructType] = {
                             ("CL_UNIT", S), ("UNIT_MULT", S), ("DataValue", S),
                             ("NoteRef", S)),
     "survey_variables": _schema(("name", S), ("label", S), ("concept", S)),
+    # One row per request, with the answer as received.
+    "series_responses": _schema(("source_file", S), ("series_id", S), ("fetched_at", TS), ("body", S)),
+    "survey_responses": _schema(("source_file", S), ("year", S), ("fetched_at", TS), ("body", S)),
     "dataset_catalog": _schema(("dataset", S), ("table_name", S), ("description", S)),
 }
 

@@ -5,6 +5,8 @@ All areas, series and numbers are made up.
 
 from __future__ import annotations
 
+import json
+import math
 import os
 from datetime import date, datetime
 
@@ -12,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from areastat.operators.vintages import current_values
-from areastat.plans import employment, maintenance, series
+from areastat.plans import changes, employment, maintenance, profiles, publish, responses, seasonal, series
 from areastat.plans.inputs import current_of
 from areastat.sources import files, keyed, sinks
 from areastat.sources.tables import SCHEMAS, Tables
@@ -129,3 +131,101 @@ def test_reduction_deals_rows_by_series_and_period(spark, small_dir):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     between = plan[:plan.index("SortMergeJoin")]
     assert "Exchange hashpartitioning(series_id" in between and "date" in between.split("hashpartitioning(")[1][:60]
+
+
+def test_series_answers_later_ones_win_and_broken_ones_are_set_aside(spark, scratch):
+    def answer(name, hour, body, series_id="A1"):
+        return {"source_file": name, "series_id": series_id, "fetched_at": datetime(2021, 1, 2, hour), "body": body}
+
+    def body(*observations):
+        return json.dumps({"observations": [{"value": v, "date": d} for d, v in observations], "realtime_start": "2021-01-02"})
+
+    good = answer("a", 1, body(("2019-01-01", " 4 "), ("2020-01-01", "5"), ("2021-01-01", ".")))
+    save(spark, scratch, "series_responses", [
+        good, good, answer("b", 2, body(("2019-01-01", "6"), ("2020-01-01", "n/a"))), answer("c", 3, None),
+        answer("d", 3, body(("2019-01-01", "9"))[:-2]), answer("e", 3, body(("2019-01-01", "9")) + " more"),
+        answer("f", 3, '{"error_code": 429, "error_message": "Too many requests"}')])
+    out = os.path.join(scratch, "out")
+    rows = responses.decode_series_responses(spark, scratch, out).collect()
+    assert {(r.date.year, r.value, r.fetched_at.hour) for r in rows} == {(2019, 6.0, 2), (2020, 5.0, 1), (2021, None, 1)}
+    unusable = {(r.source_file, r.reason) for r in spark.read.parquet(f"{out}/unusable").collect()}
+    broken = "incomplete or not in the expected form"
+    assert unusable == {("c", "no body"), ("d", broken), ("e", broken), ("f", "error message")}
+
+
+def test_survey_answers_in_any_column_order(spark, scratch):
+    bodies = ['[["state","V1M","county","V1E","NAME"],["21","-555555555","001",null," Ad\\u00e9 County, X "]]',
+              '[["NAME","V1E","state"],["X","12","21"]]', '[["V1E","V2M","us"],["7","3","1"]]', '[["V1E","us"],["8"', '[]']
+    save(spark, scratch, "survey_responses", [{"source_file": str(i), "year": "2020", "fetched_at": DAY, "body": b}
+                                              for i, b in enumerate(bodies)])
+    out = os.path.join(scratch, "out")
+    rows = responses.decode_survey_responses(spark, scratch, out).collect()
+    assert {tuple(r) for r in rows} == {
+        ("21001", 2020, "V1", "Ad\u00e9 County, X", None, None), ("21", 2020, "V1", "X", 12.0, None),
+        ("1", 2020, "V1", None, 7.0, None), ("1", 2020, "V2", None, None, 3.0)}
+    assert {r.source_file for r in spark.read.parquet(f"{out}/unusable").collect()} == {"3", "4"}
+
+
+def test_changes_between_two_days(spark, scratch):
+    save(spark, scratch, "county_codes", [{"fips": " 21001", "name": "Adair", "state": "KY"}])
+    save(spark, scratch, "series_catalog", [catalog("I1", "MHINC"), catalog("P1", "POP")])
+    old, new = date(2022, 1, 1), date(2023, 6, 1)
+    save(spark, scratch, "series_observations", [
+        observation("I1", value="100", vintage=old), observation("I1", value="110", vintage=new),
+        observation("I1", date(2021, 1, 1), "120", new), observation("P1", value="1.5", vintage=old),
+        observation("P1", date(2021, 1, 1), "2", old), observation("P1", date(2021, 1, 1), ".", new)])
+    rows = changes.indicator_release_changes(spark, scratch).collect()
+    assert {(r.date.year, r.indicator, r.before, r.after, r.difference, r.change) for r in rows} == {
+        (2020, "household_income", 100.0, 110.0, 10.0, "revised"), (2021, "household_income", None, 120.0, None, "new"),
+        (2021, "county_population", 2000.0, None, None, "withdrawn")}
+    assert changes.indicator_release_changes(spark, scratch, "2023-12-31", "2023-12-31").count() == 0
+
+
+def test_shift_share_parts_add_up(spark, scratch):
+    jobs = {("21001", "10"): (1000, 1200), ("21001", "31"): (100, 150), ("US000", "10"): (10000, 11000),
+            ("US000", "31"): (2000, 2400)}
+    save(spark, scratch, "county_codes", [{"fips": "21001 ", "name": "Adair", "state": "KY"}])
+    save(spark, scratch, "employment_counts", [
+        {"area_fips": area, "industry_code": industry, "own_code": 5, "qtr": "A", "year": year, "annual_avg_emplvl": level}
+        for (area, industry), levels in jobs.items() for year, level in zip((2016, 2020), levels)])
+    first, last = profiles.county_industry_profile(spark, scratch).orderBy("year").collect()
+    assert first.change is None and first.location_quotient == pytest.approx(0.5)
+    assert (last.change, last.national_part, last.industry_part, last.local_part) == (50, 10.0, 10.0, 30.0)
+    assert last.location_quotient == pytest.approx((150 / 1200) / (2400 / 11000))
+
+
+def test_seasonal_pattern_is_removed(spark):
+    factors = [1 + 0.3 * math.sin(2 * math.pi * m / 12) for m in range(12)]
+    rows = [("A", date(2010 + i // 12, i % 12 + 1, 1), 5 * factors[i % 12]) for i in range(60)]
+    rows += [("short", date(2010, m, 1), 5.0) for m in range(1, 13)]
+    got = seasonal.seasonally_adjust(spark.createDataFrame(rows, "series_id string, date date, value double")).collect()
+    for r in got:
+        if r.series_id == "short":
+            assert r.trend is None and r.adjusted is None
+        else:
+            assert r.adjusted == pytest.approx(5) and r.seasonal_factor == pytest.approx(factors[r.date.month - 1])
+
+
+def test_nearest_peers_match_brute_force(spark, small_dir):
+    features = [tuple(r) for r in profiles.peer_features(Tables(spark, small_dir), 2022).collect()]
+    want = set()
+    for state in {f[0] for f in features}:
+        group = [f for f in features if f[0] == state]
+        columns = list(zip(*[f[2:] for f in group]))
+        means = [sum(c) / len(c) for c in columns]
+        spreads = [math.sqrt(sum((x - m) ** 2 for x in c) / len(c)) or 1.0 for c, m in zip(columns, means)]
+        place = {f[1]: [(x - m) / s for x, m, s in zip(f[2:], means, spreads)] for f in group}
+        for fips in place:
+            near = sorted((math.dist(place[fips], place[other]), other) for other in place if other != fips)
+            want |= {(state, fips, rank, peer, round(d, 9)) for rank, (d, peer) in enumerate(near[:5], 1)}
+    rows = profiles.peer_counties(spark, small_dir).collect()
+    assert want and {(r.state, r.fips, r.peer_rank, r.peer_fips, round(r.distance, 9)) for r in rows} == want
+
+
+def test_each_state_is_published_under_its_own_labels(spark, small_dir, scratch):
+    rows = publish.publish_measures_labels(spark, small_dir, scratch).collect()
+    state = min({r.table_name for r in rows} - {"state", "nation"})
+    for table in ("state", "nation", state):
+        labels = [r.label for r in sorted(rows, key=lambda r: r.position) if r.table_name == table]
+        assert spark.table(f"labelled_{table.lower()}").columns == labels
+    assert {r.label for r in rows if r.table_name == state} >= {f"{state.lower()}_hhi_chg", "GDP in thousands"}

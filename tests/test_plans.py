@@ -8,12 +8,14 @@ import io
 
 import pytest
 
+from areastat.plans import areas
+from areastat.sources.tables import Tables
 from tests.jobs import job
 
 READ_ONLY_JOBS = [
     "unemployment_rate", "poverty_rate", "household_income", "education_attainment",
     "employment_change", "population_change", "gdp_growth", "county_measures", "district_measures",
-    "state_measures", "national_measures", "county_panel_long", "source_coverage", "district_totals",
+    "county_panel_long", "source_coverage", "district_totals",
     "district_rates", "district_change", "district_median_income_approx",
     "state_income_quantiles_approx", "first_release_values", "revision_summary", "series_as_of",
     "dedupe_observations", "lag_calendar", "lag_positional", "change_yoy", "change_multi_year",
@@ -25,6 +27,7 @@ READ_ONLY_JOBS = [
     "national_education_attainment", "variable_catalog_levels", "gdp_wide_by_period",
     "gdp_reconciliation", "district_membership_audit", "name_collisions", "series_ids_from_template",
     "catalog_search", "county_wage_growth", "indicator_rankings", "frequency_reconciliation",
+    "indicator_release_changes", "county_industry_profile", "seasonally_adjusted_unemployment", "peer_counties",
 ]
 BANNED = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
           "SinglePartition")
@@ -44,6 +47,12 @@ def test_plan_has_no_slow_or_serial_steps(spark, small_dir, name):
         assert bad not in text, f"{name}: {bad}"
 
 
+@pytest.mark.parametrize("table", [areas.state_table, areas.national_table])
+def test_area_tables_have_no_slow_or_serial_steps(spark, small_dir, table):
+    text = plan_text(table(Tables(spark, small_dir)))
+    assert not [bad for bad in BANNED if bad in text]
+
+
 def test_filters_reach_the_scan(spark, small_dir):
     text = plan_text(job("claims_four_week_average")(spark, small_dir))
     assert "PushedFilters: [IsNotNull(series_id), EqualTo(series_id,ICLAIMSUS000W)]" in text
@@ -65,7 +74,6 @@ def test_county_table_needs_three_window_operators(spark, small_dir):
 
 def test_vintage_reduction_is_a_hash_aggregate(spark, small_dir):
     from areastat.plans.series import current_series_table
-    from areastat.sources.tables import Tables
 
     text = plan_text(current_series_table(Tables(spark, small_dir)))
     assert "HashAggregate" in text and "SortAggregate" not in text

@@ -76,6 +76,14 @@ def test_publish_is_atomic(spark, small_dir, scratch):
     assert {k: v["column_count"] for k, v in manifest.items()} == {"state": 15, "nation": 16, "county": 43}
     first = latest_release(spark, root)
     county = publish.read_published(spark, root, "county")
+
+    def seen():
+        """The county table as a reader finds it, and the files behind it."""
+        view = spark.table("dashboard_county")
+        return view.count(), sorted(view.inputFiles())
+
+    current = seen()
+    assert current[0] == manifest["county"]["row_count"]
     assert county.count() == manifest["county"]["row_count"]
     assert "US GDP in thousands" in publish.read_published(spark, root, "nation").columns
     # The shared series reduction gives the same tables as the stand-alone jobs.
@@ -88,11 +96,13 @@ def test_publish_is_atomic(spark, small_dir, scratch):
                       areas.national_measures(spark, small_dir))
     with pytest.raises(Exception):
         publish.publish_measures(spark, os.path.join(scratch, "missing"), root)
+    assert seen() == current
     assert latest_release(spark, root) == first
     assert publish.read_published(spark, root, "county").count() == manifest["county"]["row_count"]
     again = {r["table_name"]: r["row_count"] for r in publish.publish_measures(spark, small_dir, root).collect()}
     assert again == {k: v["row_count"] for k, v in manifest.items()}
     assert latest_release(spark, root) != first
+    assert seen()[0] == current[0] and seen()[1] != current[1]
 
 
 def test_stream_rewrites_only_touched_buckets(spark, small_dir, scratch):

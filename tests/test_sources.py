@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from areastat.plans.inputs import SCHOOLING_VARIABLES
+from areastat.plans.inputs import named_series_values
 from areastat.sources import files
 from areastat.sources.tables import Tables
 
@@ -15,19 +15,6 @@ def _same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_series_responses_round_trip(spark, small_dir, scratch):
-    obs = Tables(spark, small_dir).series_observations
-    root = os.path.join(scratch, "fred")
-    responses = (obs.groupBy("series_id", F.col("vintage_date").cast("string").alias("vintage"))
-                 .agg(F.collect_list(F.struct(F.col("date").cast("string").alias("date"), "value"))
-                      .alias("observations")))
-    responses.write.partitionBy("series_id", "vintage").json(root)
-    back = files.read_series_responses(spark, root)
-    cols = ["series_id", "date", "value", "vintage_date"]
-    assert _same(back.select(*cols), obs.select(*cols))
-    assert back.filter(F.col("fetched_at").isNull() | ~F.col("source_file").contains("series_id=")).count() == 0
-
-
 def test_employment_csv_reads_by_header(spark, small_dir, scratch):
     e = Tables(spark, small_dir).employment_counts.filter(F.col("year") >= 2020)
     paths = []
@@ -42,29 +29,6 @@ def test_employment_csv_reads_by_header(spark, small_dir, scratch):
     assert _same(back.select(*norm), e.filter(F.col("year") <= 2021).select(*norm))
 
 
-def test_survey_responses_round_trip(spark, small_dir, scratch):
-    s = Tables(spark, small_dir).survey_estimates.filter(F.col("variable").isin(list(SCHOOLING_VARIABLES)))
-    s = (s.filter(F.length("geoid") == 5).groupBy("year", "geoid", "variable")
-         .agg(F.max("name").alias("name"), F.max("estimate").alias("estimate"), F.max("moe").alias("moe")))
-    wide = (s.groupBy("year", "geoid", "name")
-            .pivot("variable", list(SCHOOLING_VARIABLES))
-            .agg(F.first(F.col("estimate").cast("long").cast("string")).alias("E"),
-                 F.first(F.col("moe").cast("long").cast("string")).alias("M")))
-    header = ["NAME"] + [f"{v}{k}" for v in SCHOOLING_VARIABLES for k in ("E", "M")] + ["state", "county"]
-    row = F.array(F.col("name"), *[F.col(f"{v}_{k}") for v in SCHOOLING_VARIABLES for k in ("E", "M")],
-                  F.substring("geoid", 1, 2), F.substring("geoid", 3, 3))
-    text = (wide.groupBy("year").agg(F.collect_list(row).alias("rows"))
-            .select("year", F.to_json(F.concat(F.array(F.array(*[F.lit(h) for h in header])), F.col("rows")))
-                    .alias("value")))
-    root = os.path.join(scratch, "acs")
-    text.write.partitionBy("year").text(root)
-    back = files.read_survey_responses(spark, root, SCHOOLING_VARIABLES)
-    want = s.select("year", "geoid", "name", "variable",
-                    F.col("estimate").cast("long").cast("double").alias("estimate"),
-                    F.col("moe").cast("long").cast("double").alias("moe"))
-    assert _same(back, want)
-
-
 def test_bea_responses_round_trip(spark, small_dir, scratch):
     g = Tables(spark, small_dir).gdp_regional
     doc = g.agg(F.collect_list(F.struct(*g.columns)).alias("Data")).select(
@@ -98,15 +62,7 @@ def test_tab_and_whitespace_files(spark, odd_dir, scratch):
     assert _same(back, ab.select(F.trim("name").alias("name"), "abbreviation", "state"))
 
 
-def test_survey_aliases_and_series_ranges(spark, small_dir, scratch):
-    from areastat.plans.inputs import named_series_values
-
-    # Made-up survey response for the test.
-    doc = '[["NAME","S1501_C01_001E","S1501_C01_001M","state","county"],["Alder County, Westland","700","90","21","001"]]'
-    root = os.path.join(scratch, "acs")
-    spark.createDataFrame([("2017", doc)], "year string, value string").write.partitionBy("year").text(root)
-    row = files.read_survey_responses(spark, root, {"pop_18_24": "S1501_C01_001"}).first()
-    assert (row["variable"], row["geoid"], row["estimate"], row["moe"]) == ("pop_18_24", "21001", 700.0, 90.0)
+def test_named_series_in_a_range_of_years(spark, small_dir):
     t = Tables(spark, small_dir)
     some = [r["series_id"] for r in t.series_catalog.filter("frequency = 'A'").limit(3).collect()]
     got = named_series_values(t, some, since_year=2010, until_year=2015)
