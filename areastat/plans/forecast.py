@@ -1,118 +1,92 @@
 """Next-year county unemployment rates.
 
-Model: the change of a county's unemployment rate from year t to t + 1 is
-fitted by pooled least squares on two signals known in year t, the county's
-employment growth (employment file, all industries) and the rate's own last
-change:
+An annual rate lags behind the turn of the economy: by the end of the year the
+monthly rates already stand above or below the year's mean, and the next year
+goes on from there.  The model carries that distance forward:
 
-    rate[t+1] - rate[t] = a + b * emp_growth[t] + c * (rate[t] - rate[t-1])
+    rate[t+1] - rate[t] = b * (last quarter of t - rate[t])
 
-The normal equations need only sums of products, which one distributed
-aggregate computes over all county-years; the 3 x 3 system is then solved on
-the driver (a fixed-size result, whatever the number of counties).  A county
-whose signals are missing falls back to its last rate (the naive forecast).
-
-The model is checked on held-out years before it is used: each of the last
-years is forecast from a fit on the years before it, and the model is kept
-only if its mean absolute error beats the naive forecast there.
+One distributed aggregate fits ``b`` over all county-years.  The model is checked
+on held-out years before it is used: each of the last years is forecast from a
+fit on the years before it, and the model is kept only if its mean absolute
+error beats the naive forecast, the last rate, there.
 """
 
 from __future__ import annotations
 
-import numpy as np
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areastat.functions.values import ratio
+from areastat.operators.geography import county_dimension
 from areastat.operators.lags import prior
-from areastat.plans.county import county_panel
+from areastat.operators.reshape import strict_pivot
+from areastat.plans.county import county_long
+from areastat.plans.inputs import catalog_series, current_of
 from areastat.session import shared_dir
 from areastat.sources.tables import Tables
 
-
-def rate_history(t: Tables) -> DataFrame:
-    """state, district, fips, name, year, rate, emp_growth, last_change per county-year."""
-    p = county_panel(t, ["UNEMP", "LABF", "EMPLVL"], first_year=None)
-    by = ["state", "district", "fips"]
-    p = p.withColumn("rate", ratio("UNEMP", "LABF") * 100.0)
-    p = p.withColumns({
-        "emp_growth": F.try_divide(F.col("EMPLVL") - prior("EMPLVL", by, "year", 1),
-                                   prior("EMPLVL", by, "year", 1)) * 100.0,
-        "last_change": F.col("rate") - prior("rate", by, "year", 1),
-        "next_rate": prior("rate", by, "year", -1),
-    })
-    return p.select("state", "district", "fips", "name", "year", "rate", "emp_growth",
-                    "last_change", "next_rate")
+COUNTY = ["state", "district", "fips", "name"]
 
 
-def _complete(history: DataFrame) -> DataFrame:
-    return history.filter(F.col("rate").isNotNull() & F.col("next_rate").isNotNull()
-                          & F.col("emp_growth").isNotNull() & F.col("last_change").isNotNull())
-
-
-def _solve(s) -> np.ndarray:
-    if s is None or not s["x00"]:
-        return np.zeros(3)
-    xtx = np.array([[s[f"x{min(i, j)}{max(i, j)}"] for j in range(3)] for i in range(3)], dtype=float)
-    xty = np.array([s[f"y{i}"] for i in range(3)], dtype=float)
-    coef, *_ = np.linalg.lstsq(xtx, xty, rcond=None)
-    return coef
+def monthly_rates_by_year(t: Tables) -> DataFrame:
+    """Long rows of each area's mean monthly rate over the year and over its last quarter.
 
+    A year without a rate in its last quarter is not over yet and has no row.
+    """
+    chosen = catalog_series(t, ["URATE"], "M").select("series_id", "geo_fips")
+    months = current_of(t, selection=chosen, carry=("geo_fips",))
+    quarter = F.avg(F.when(F.month("date") > 9, F.col("value")))
+    yearly = (months.groupBy("series_id", "geo_fips", F.year("date").alias("year"))
+              .agg(F.avg("value").alias("MONTHS"), quarter.alias("LAST_QUARTER"))
+              .filter(F.col("LAST_QUARTER").isNotNull()))
+    items = F.array(*[F.struct(F.lit(c).alias("item"), F.col(c).alias("value")) for c in ("MONTHS", "LAST_QUARTER")])
+    return yearly.select(F.col("geo_fips").alias("fips"), "year", F.col("series_id").alias("check"), F.inline(items))
 
-def _moments():
-    y = F.col("next_rate") - F.col("rate")
-    xs = [F.lit(1.0), F.col("emp_growth"), F.col("last_change")]
-    aggs = [F.sum(xs[i] * xs[j]).alias(f"x{i}{j}") for i in range(3) for j in range(i, 3)]
-    return aggs + [F.sum(xs[i] * y).alias(f"y{i}") for i in range(3)]
 
+def rate_history(t: Tables) -> DataFrame:
+    """state, district, fips, name, year, rate, momentum, next_rate per county-year.
 
-def fit(history: DataFrame) -> np.ndarray:
-    """Least-squares coefficients (a, b, c) from the county-years with all terms."""
-    return _solve(_complete(history).agg(*_moments()).first())
+    The rate is unemployed over labour force; where an annual count is missing,
+    the mean of the monthly rates stands in.
+    """
+    annual = county_long(t, ["UNEMP", "LABF"], first_year=None).select("fips", "year", "check", "item", "value")
+    rows = annual.unionByName(monthly_rates_by_year(t)).join(county_dimension(t.county_codes, t.district_members), "fips")
+    p = strict_pivot(rows, [*COUNTY, "year"], "item", "value", ["UNEMP", "LABF", "MONTHS", "LAST_QUARTER"],
+                     check_col="check")
+    p = p.withColumn("rate", F.coalesce(ratio("UNEMP", "LABF") * 100.0, "MONTHS"))
+    return p.select(*COUNTY, "year", "rate", (F.col("LAST_QUARTER") - F.col("rate")).alias("momentum"),
+                    prior("rate", ["fips"], "year", -1).alias("next_rate"))
 
 
-def fit_by_cutoff(history: DataFrame, cutoffs: list[int]) -> dict[int, np.ndarray]:
-    """Coefficients fitted on the years before each cutoff, in one grouped aggregate.
+def slopes(history: DataFrame, years: list[int]) -> dict[int, float]:
+    """Least-squares ``b`` for the forecast of each year, fitted on what was known before it.
 
-    Each training row is repeated once per cutoff it belongs to, so all fits
-    share one scan and one map-side combined aggregate.
+    Each county-year is repeated once per forecast it may teach, so all fits
+    share one map-side combined aggregate.
     """
-    rows = _complete(history)
-    cut = F.explode(F.filter(F.array(*[F.lit(c) for c in cutoffs]), lambda c: F.col("year") < c - 1))
-    sums = rows.select("*", cut.alias("cutoff")).groupBy("cutoff").agg(*_moments()).collect()
-    found = {r["cutoff"]: _solve(r) for r in sums}
-    return {c: found.get(c, np.zeros(3)) for c in cutoffs}
-
-
-def predict(rows: DataFrame, coef: np.ndarray) -> DataFrame:
-    """Adds forecast_rate (model, floored at 0) and naive_rate (the last rate)."""
-    a, b, c = (float(v) for v in coef)
-    model = F.col("rate") + F.lit(a) + F.lit(b) * F.col("emp_growth") + F.lit(c) * F.col("last_change")
-    return rows.withColumns({
-        "naive_rate": F.col("rate"),
-        "forecast_rate": F.greatest(F.coalesce(model, F.col("rate")), F.lit(0.0)),
-        "method": F.when(model.isNull(), F.lit("naive")).otherwise(F.lit("model")),
-    })
-
-
-def latest_rows(history: DataFrame) -> DataFrame:
-    """Each county's latest year with a rate."""
-    have = history.filter(F.col("rate").isNotNull())
-    last = have.groupBy("fips").agg(F.max("year").alias("year"))
-    return have.join(last, ["fips", "year"])
-
-
-def backtest(history: DataFrame, cutoffs: list[int]) -> DataFrame:
-    """year, model_mae, naive_mae, counties: each cutoff year forecast from the years before it."""
-    coefs = fit_by_cutoff(history, cutoffs)
-    parts = []
-    for c in cutoffs:
-        base = history.filter((F.col("year") == c - 1) & F.col("next_rate").isNotNull())
-        parts.append(predict(base, coefs[c]).withColumn("cutoff", F.lit(c)))
-    scored = parts[0]
-    for p in parts[1:]:
-        scored = scored.unionByName(p)
-    return (scored.groupBy(F.col("cutoff").alias("year"))
+    x, y = F.col("momentum"), F.col("next_rate") - F.col("rate")
+    target = F.explode(F.filter(F.array(*[F.lit(year) for year in years]), lambda target: F.col("year") < target - 1))
+    sums = (history.filter(x.isNotNull() & y.isNotNull()).select("*", target.alias("target")).groupBy("target")
+            .agg(F.try_divide(F.sum(x * y), F.sum(x * x)).alias("b")).collect())
+    found = {r["target"]: r["b"] for r in sums}
+    return {year: found.get(year) or 0.0 for year in years}
+
+
+def predict(rows: DataFrame, slope: float) -> DataFrame:
+    """Adds naive_rate (the last rate) and forecast_rate (never below 0; the last rate without momentum)."""
+    model = F.col("rate") + F.lit(slope) * F.coalesce("momentum", F.lit(0.0))
+    return rows.withColumns({"naive_rate": F.col("rate"), "forecast_rate": F.greatest(model, F.lit(0.0))})
+
+
+def backtest(history: DataFrame, years: list[int], fitted: dict[int, float] | None = None) -> DataFrame:
+    """year, model_mae, naive_mae, counties: each year forecast from the years before it."""
+    fitted = fitted or slopes(history, years)
+    known = history.filter(F.col("rate").isNotNull() & F.col("next_rate").isNotNull())
+    scored = reduce(DataFrame.unionByName, [predict(known.filter(F.col("year") == year - 1), fitted[year]) for year in years])
+    return (scored.groupBy((F.col("year") + 1).alias("year"))
             .agg(F.avg(F.abs(F.col("forecast_rate") - F.col("next_rate"))).alias("model_mae"),
                  F.avg(F.abs(F.col("naive_rate") - F.col("next_rate"))).alias("naive_mae"),
                  F.count(F.lit(1)).alias("counties")))
@@ -121,10 +95,9 @@ def backtest(history: DataFrame, cutoffs: list[int]) -> DataFrame:
 def saved_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate history computed once and checkpointed to the shared folder.
 
-    The forecast reads the history in several steps (last year, held-out fits,
-    scoring, final fit); the checkpoint keeps the series store from being
-    scanned again for each, and cuts the lineage so a lost executor recomputes
-    from the saved history.
+    The forecast reads the history in several steps (last year, fits, scoring);
+    the checkpoint keeps the series store from being scanned again for each, and
+    cuts the lineage so a lost executor recomputes from the saved history.
     """
     shared_dir(spark)
     return rate_history(Tables(spark, data_dir)).checkpoint()
@@ -134,32 +107,36 @@ def _last_year(history: DataFrame) -> int | None:
     return history.filter(F.col("rate").isNotNull()).agg(F.max("year")).first()[0]
 
 
+def forecast_counties(history: DataFrame, holdout_years: int = 3) -> DataFrame:
+    """The rate of every county in the year after the last one of the history.
+
+    A county whose own history ends earlier gets its last known rate.
+    """
+    last = _last_year(history) or 0
+    held_out = list(range(last - holdout_years + 1, last + 1))
+    fitted = slopes(history, [*held_out, last + 1])
+    scores = backtest(history, held_out, fitted).agg(F.sum("model_mae"), F.sum("naive_mae")).first()
+    better = scores[0] is not None and scores[0] < scores[1]
+    known = history.filter(F.col("rate").isNotNull())
+    base = known.join(known.groupBy("fips").agg(F.max("year").alias("year")), ["fips", "year"])
+    base = base.withColumn("momentum", F.when(F.col("year") == last, F.col("momentum")))
+    method = F.when(F.lit(better) & F.col("momentum").isNotNull(), "model").otherwise("naive")
+    return predict(base, fitted[last + 1] if better else 0.0).select(
+        "state", "fips", "name", "district", F.col("year").alias("base_year"), F.lit(last + 1).alias("forecast_year"),
+        F.col("rate").alias("last_rate"), "momentum", "forecast_rate", "naive_rate", method.alias("method"))
+
+
 def unemployment_forecast(spark: SparkSession, data_dir: str, holdout_years: int = 3) -> DataFrame:
     """Next year's unemployment rate (percent) for every county with a rate history.
 
     The model is used only when it beat the naive forecast (the last rate) on
-    the last ``holdout_years`` held-out years; otherwise every county gets the
-    naive forecast.  ``method`` says which was used.
+    the last ``holdout_years`` held-out years.  ``method`` says which was used.
     """
-    history = saved_history(spark, data_dir)
-    last = _last_year(history)
-    use_model = False
-    if last is not None:
-        scores = backtest(history, list(range(last - holdout_years + 1, last + 1)))
-        s = scores.agg(F.sum("model_mae").alias("m"), F.sum("naive_mae").alias("n")).first()
-        use_model = s["m"] is not None and s["n"] is not None and s["m"] < s["n"]
-    out = predict(latest_rows(history), fit(history) if use_model else np.zeros(3))
-    if not use_model:
-        out = out.withColumns({"forecast_rate": F.col("naive_rate"), "method": F.lit("naive")})
-    return out.select("state", "fips", "name", "district", F.col("year").alias("base_year"),
-                      (F.col("year") + 1).alias("forecast_year"), F.col("rate").alias("last_rate"),
-                      "emp_growth", "last_change", "forecast_rate", "naive_rate", "method")
+    return forecast_counties(saved_history(spark, data_dir), holdout_years)
 
 
 def unemployment_forecast_backtest(spark: SparkSession, data_dir: str, holdout_years: int = 3) -> DataFrame:
     """Held-out accuracy of the model and of the naive forecast for the last years."""
     history = saved_history(spark, data_dir)
-    last = _last_year(history)
-    if last is None:
-        return spark.createDataFrame([], "year int, model_mae double, naive_mae double, counties bigint")
+    last = _last_year(history) or 0
     return backtest(history, list(range(last - holdout_years + 1, last + 1)))
