@@ -6,12 +6,12 @@ path, a template fixes one half of the line and lets the other vary, so lines
 that differ in one field, whatever it holds, meet in one template.  Lines of
 fewer than ``SHORT`` tokens are one template each as a whole.
 
-A template recurs if it stands in enough different surroundings: a line's
-surroundings are the openings of two other lines of its document, chosen by
-their hash, which copies and near copies of the document share.  So copies
-count as one document and are left whole.  All lines of recurring templates
-are dropped.  Short lines meet by chance, so they need more documents, and
-lines of fewer than ``LEAST`` tokens always stay.
+A template recurs if it stands in enough different documents.  Copies and near
+copies count as one document and are left whole: documents that share half of
+their word triples or more are one copy group, found by sketches of the triples.
+So pages that differ in a small part of their text only are copies, too.  All
+lines of recurring templates are dropped.  Short lines meet by chance, so they
+need more documents, and lines of fewer than ``LEAST`` tokens always stay.
 
 Null texts stay null, and a text without a recurring line stays as it is.
 Everything is built from Spark's own functions.
@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areastat.llm.frames import saved
+from areastat.llm.frames import components, saved
 from areastat.session import table_path
 
 LEADING = 2
@@ -30,19 +30,34 @@ SHORT = 12
 LEAST = 3
 DOCUMENTS = 3          # that a template of a line of SHORT tokens or more needs
 SHORT_DOCUMENTS = 12   # that one of a shorter line needs
+SKETCH = 64            # least hashes of a document's word triples that are compared
+KEYS = 8               # of these, one of which two copies must share to be compared
+COPY = 0.5             # part of the triples that copies share
+
+
+def copy_groups(rows: DataFrame) -> DataFrame:
+    """``node`` (hash of ``row``) and ``root``, the same for all copies, for rows of ``rows`` (row, text) that have copies."""
+    triples = "transform(words, (w, i) -> xxhash64(w, get(words, i + 1), get(words, i + 2)))"
+    sketch = F.expr(f"""transform(array(split(trim(text), '\\\\s+')), words ->
+        slice(array_sort(array_distinct({triples})), 1, {SKETCH}))[0]""")
+    sketches = saved(rows.filter("trim(text) <> ''").select(F.xxhash64("row").alias("node"), sketch.alias("sketch"))
+                     .dropDuplicates(["node"]), "sketches")
+    # Whoever shares a key is compared with the least document that has it, so a group of any size takes one pair a member.
+    keys = sketches.select("node", F.explode(F.slice("sketch", 1, KEYS)).alias("key"))
+    first = keys.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least < most")
+    pairs = saved(keys.join(first, "key").filter("node <> least").select("node", "least").distinct(), "pairs")
+    both = saved(pairs.join(sketches, "node"), "pairs").join(
+        sketches.select(F.col("node").alias("least"), F.col("sketch").alias("other")), "least")
+    union = f"slice(array_sort(array_union(sketch, other)), 1, {SKETCH})"
+    alike = F.expr(f"""transform(array({union}), u ->
+        size(array_intersect(u, array_intersect(sketch, other))) >= {COPY} * size(u))[0]""")
+    return components(saved(both.filter(alike).select(F.col("node").alias("a"), F.col("least").alias("b")), "copies"))
 
 
 def parse_lines(rows: DataFrame) -> DataFrame:
-    """One row for each template of each line of ``rows`` (row, text).
-
-    It has the line's number, ``n`` tokens, the ``template`` and the ``host``
-    that stands for the line's surroundings.
-    """
-    opening = f"xxhash64(substring_index(trim(%s), ' ', {LEADING}))"
-    lines = (rows.select("row", F.split("text", "\n").alias("lines"))
-             .select("row", F.posexplode("lines").alias("line", "said"),
-                     F.expr(f"slice(array_sort(array_distinct(transform(lines, l -> {opening % 'l'}))), 1, 3)").alias("first")))
-    masked = lines.select("row", "line", F.expr(f"slice(array_remove(first, {opening % 'said'}), 1, 2)").alias("host"), F.expr(
+    """One row for each template of each line of ``rows`` (row, text), with the line's number and its ``n`` tokens."""
+    lines = rows.select("row", F.posexplode(F.split("text", "\n")).alias("line", "said"))
+    masked = lines.select("row", "line", F.expr(
         "if(said rlike '[0-9]', regexp_replace(trim(said), '[^ ]*[0-9][^ ]*', '<*>'), trim(said))").alias("said"))
     counted = masked.withColumn("n", F.expr("length(said) - length(replace(said, ' ', '')) + 1"))
     path = f"n, substring_index(said, ' ', {LEADING})"
@@ -51,16 +66,22 @@ def parse_lines(rows: DataFrame) -> DataFrame:
              when n < {SHORT} then array(xxhash64(n, said))
              else array(xxhash64({path}, 'front', substring_index(said, ' ', n div 2)),
                         xxhash64({path}, 'back', substring_index(said, ' ', n div 2 - n))) end""")
-    return counted.select("row", "line", "n", F.xxhash64("host").alias("host"), F.explode(templates).alias("template"))
+    return counted.select("row", "line", "n", F.explode(templates).alias("template"))
 
 
 def drop_recurring(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the lines of recurring templates; the other columns stay."""
     row = F.struct(F.col(key), F.xxhash64(text))
-    parsed = saved(parse_lines(docs.select(row.alias("row"), F.col(text).alias("text"))), "lines")
-    recurring = (parsed.groupBy("template", "n").agg(F.countDistinct("host").alias("hosts"))
-                 .filter(F.col("hosts") >= F.when(F.col("n") >= SHORT, DOCUMENTS).otherwise(SHORT_DOCUMENTS)))
-    dropped = (parsed.join(recurring.select("template"), "template")
+    rows = docs.select(row.alias("row"), F.col(text).alias("text"))
+    parsed = saved(parse_lines(rows), "lines")
+    node = F.xxhash64("row")
+    met = parsed.groupBy("template").agg(F.min(node).alias("least"), F.max(node).alias("most")).filter("least < most")
+    shared = saved(parsed.join(met.select("template"), "template").withColumn("node", node), "shared")
+    grouped = saved(shared.select("template", "n", "node").join(copy_groups(rows), "node", "left").select(
+        "template", "n", F.coalesce("root", "node").alias("document")), "documents")
+    recurring = (grouped.groupBy("template", "n").agg(F.countDistinct("document").alias("documents"))
+                 .filter(F.col("documents") >= F.when(F.col("n") >= SHORT, DOCUMENTS).otherwise(SHORT_DOCUMENTS)))
+    dropped = (shared.join(recurring.select("template"), "template")
                .groupBy(F.col("row").alias("__row")).agg(F.collect_set("line").alias("__dropped")))
     kept = F.expr(f"array_join(filter(split(`{text}`, '\\n'), (l, i) -> not array_contains(__dropped, i)), '\\n')")
     joined = docs.join(dropped, row == F.col("__row"), "left")

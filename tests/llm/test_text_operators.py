@@ -225,6 +225,14 @@ def test_recurring_lines_go_and_copies_stay(spark):
     assert line_templates.drop_recurring(table(spark, [])).count() == 0
 
 
+def test_near_copies_keep_their_lines(spark):
+    lines, r = [words(910 + k, 20).split() for k in range(40)], random.Random(7)
+    texts = ["\n".join(" ".join(f"new{r.random()}"[:9] if r.random() < 0.02 else w for w in line) for line in lines)
+             for _ in range(60)]
+    out = {x.doc_id: x.text for x in line_templates.drop_recurring(table(spark, texts)).collect()}
+    assert [out[k] for k in range(60)] == texts
+
+
 # --- near duplicates
 
 def test_groups_and_links_equal_brute_force(spark):
