@@ -4,7 +4,8 @@ A line is parsed by a tree of fixed depth: its number of tokens, then its
 first ``LEADING`` tokens.  Tokens with a digit are variable fields.  Below the
 path, a template fixes one half of the line and lets the other vary, so lines
 that differ in one field, whatever it holds, meet in one template.  Lines of
-fewer than ``SHORT`` tokens are one template each as a whole.
+fewer than ``SHORT`` tokens are one template each as a whole; lines whose halves
+are that short have one as a whole, too.
 
 A template recurs if it stands in enough different documents.  Copies and near
 copies count as one document and are left whole: documents that share half of
@@ -28,8 +29,9 @@ from areastat.session import table_path
 LEADING = 2
 SHORT = 12
 LEAST = 3
-DOCUMENTS = 3          # that a template of a line of SHORT tokens or more needs
-SHORT_DOCUMENTS = 12   # that one of a shorter line needs
+DOCUMENTS = 2          # that a template with SHORT fixed tokens or more needs
+HALF_DOCUMENTS = 3     # that one with fewer, the half of a line, needs
+SHORT_DOCUMENTS = 12   # that a line of fewer tokens needs
 SKETCH = 64            # least hashes of a document's word triples that are compared
 KEYS = 8               # of these, one of which two copies must share to be compared
 COPY = 0.5             # part of the triples that copies share
@@ -55,18 +57,27 @@ def copy_groups(rows: DataFrame) -> DataFrame:
 
 
 def parse_lines(rows: DataFrame) -> DataFrame:
-    """One row for each template of each line of ``rows`` (row, text), with the line's number and its ``n`` tokens."""
+    """One row for each template of each line of ``rows`` (row, text).
+
+    It has the line's number and how many documents the template ``needs`` to recur.
+    """
     lines = rows.select("row", F.posexplode(F.split("text", "\n")).alias("line", "said"))
     masked = lines.select("row", "line", F.expr(
         "if(said rlike '[0-9]', regexp_replace(trim(said), '[^ ]*[0-9][^ ]*', '<*>'), trim(said))").alias("said"))
     counted = masked.withColumn("n", F.expr("length(said) - length(replace(said, ' ', '')) + 1"))
     path = f"n, substring_index(said, ' ', {LEADING})"
+    halves = [f"xxhash64({path}, 'front', substring_index(said, ' ', n div 2))",
+              f"xxhash64({path}, 'back', substring_index(said, ' ', n div 2 - n))"]
     templates = F.expr(f"""
         case when n < {LEAST} then array()
              when n < {SHORT} then array(xxhash64(n, said))
-             else array(xxhash64({path}, 'front', substring_index(said, ' ', n div 2)),
-                        xxhash64({path}, 'back', substring_index(said, ' ', n div 2 - n))) end""")
-    return counted.select("row", "line", "n", F.explode(templates).alias("template"))
+             when n < {2 * SHORT} then array({', '.join(halves)}, xxhash64(n, said))
+             else array({', '.join(halves)}) end""")
+    needs = F.expr(f"""
+        case when n < {SHORT} then {SHORT_DOCUMENTS}
+             when n < {2 * SHORT} and place < 2 then {HALF_DOCUMENTS} else {DOCUMENTS} end""")
+    return (counted.select("row", "line", "n", F.posexplode(templates).alias("place", "template"))
+            .select("row", "line", needs.alias("needs"), "template"))
 
 
 def drop_recurring(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -77,10 +88,10 @@ def drop_recurring(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     node = F.xxhash64("row")
     met = parsed.groupBy("template").agg(F.min(node).alias("least"), F.max(node).alias("most")).filter("least < most")
     shared = saved(parsed.join(met.select("template"), "template").withColumn("node", node), "shared")
-    grouped = saved(shared.select("template", "n", "node").join(copy_groups(rows), "node", "left").select(
-        "template", "n", F.coalesce("root", "node").alias("document")), "documents")
-    recurring = (grouped.groupBy("template", "n").agg(F.countDistinct("document").alias("documents"))
-                 .filter(F.col("documents") >= F.when(F.col("n") >= SHORT, DOCUMENTS).otherwise(SHORT_DOCUMENTS)))
+    grouped = saved(shared.select("template", "needs", "node").join(copy_groups(rows), "node", "left").select(
+        "template", "needs", F.coalesce("root", "node").alias("document")), "documents")
+    recurring = (grouped.groupBy("template", "needs").agg(F.countDistinct("document").alias("documents"))
+                 .filter("documents >= needs"))
     dropped = (shared.join(recurring.select("template"), "template")
                .groupBy(F.col("row").alias("__row")).agg(F.collect_set("line").alias("__dropped")))
     kept = F.expr(f"array_join(filter(split(`{text}`, '\\n'), (l, i) -> not array_contains(__dropped, i)), '\\n')")

@@ -233,6 +233,13 @@ def test_near_copies_keep_their_lines(spark):
     assert [out[k] for k in range(60)] == texts
 
 
+def test_a_passage_of_two_documents_goes(spark):
+    passage = words(950, 25)
+    texts = [f"{words(951 + k, 60)}\n{passage}\n{words(961 + k, 60)}" for k in range(2)]
+    out = {x.doc_id: x.text for x in line_templates.drop_recurring(table(spark, texts)).collect()}
+    assert [out[k] for k in range(2)] == [t.replace(f"{passage}\n", "") for t in texts]
+
+
 # --- near duplicates
 
 def test_groups_and_links_equal_brute_force(spark):
