@@ -1,7 +1,8 @@
 """Removal of lines that recur across documents, by log templates.
 
 A line is parsed by a tree of fixed depth: its number of tokens, then its
-first ``LEADING`` tokens.  Tokens with a digit are variable fields.  Below the
+first ``LEADING`` tokens.  In scripts without spaces, such as Chinese, Japanese
+and Thai, two characters are a token.  Tokens with a digit are variable fields.  Below the
 path, a template fixes one half of the line and lets the other vary, so lines
 that differ in one field, whatever it holds, meet in one template.  Lines of
 fewer than ``SHORT`` tokens are one template each as a whole; lines whose halves
@@ -20,7 +21,7 @@ Everything is built from Spark's own functions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areastat.llm.frames import components, saved
@@ -35,6 +36,14 @@ SHORT_DOCUMENTS = 12   # that a line of fewer tokens needs
 SKETCH = 64            # least hashes of a document's word triples that are compared
 KEYS = 8               # of these, one of which two copies must share to be compared
 COPY = 0.5             # part of the triples that copies share
+# Letters of scripts without spaces: Thai, Lao, Burmese, Khmer, kana and Han.
+SPACELESS = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3005-\u3007\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
+
+
+def spaced(text: Column) -> Column:
+    """``text`` with a space after every two letters of a script without spaces."""
+    return F.when(F.octet_length(text) > F.char_length(text),
+                  F.regexp_replace(text, f"({SPACELESS}{{2}})(?! |$)", "$1 ")).otherwise(text)
 
 
 def copy_groups(rows: DataFrame) -> DataFrame:
@@ -42,7 +51,8 @@ def copy_groups(rows: DataFrame) -> DataFrame:
     triples = "transform(words, (w, i) -> xxhash64(w, get(words, i + 1), get(words, i + 2)))"
     sketch = F.expr(f"""transform(array(split(trim(text), '\\\\s+')), words ->
         slice(array_sort(array_distinct({triples})), 1, {SKETCH}))[0]""")
-    sketches = saved(rows.filter("trim(text) <> ''").select(F.xxhash64("row").alias("node"), sketch.alias("sketch"))
+    texts = rows.filter("trim(text) <> ''").select("row", spaced(F.col("text")).alias("text"))
+    sketches = saved(texts.select(F.xxhash64("row").alias("node"), sketch.alias("sketch"))
                      .dropDuplicates(["node"]), "sketches")
     # Whoever shares a key is compared with the least document that has it, so a group of any size takes one pair a member.
     keys = sketches.select("node", F.explode(F.slice("sketch", 1, KEYS)).alias("key"))
@@ -62,7 +72,7 @@ def parse_lines(rows: DataFrame) -> DataFrame:
     It has the line's number and how many documents the template ``needs`` to recur.
     """
     lines = rows.select("row", F.posexplode(F.split("text", "\n")).alias("line", "said"))
-    masked = lines.select("row", "line", F.expr(
+    masked = lines.select("row", "line", spaced(F.col("said")).alias("said")).select("row", "line", F.expr(
         "if(said rlike '[0-9]', regexp_replace(trim(said), '[^ ]*[0-9][^ ]*', '<*>'), trim(said))").alias("said"))
     counted = masked.withColumn("n", F.expr("length(said) - length(replace(said, ' ', '')) + 1"))
     path = f"n, substring_index(said, ' ', {LEADING})"

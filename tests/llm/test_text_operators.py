@@ -240,6 +240,16 @@ def test_a_passage_of_two_documents_goes(spark):
     assert [out[k] for k in range(2)] == [t.replace(f"{passage}\n", "") for t in texts]
 
 
+def test_lines_without_spaces_go(spark):
+    def letters(seed: int, n: int) -> str:
+        return "".join(random.Random(seed).choices([chr(c) for c in range(0x4E00, 0x5E00)], k=n))
+
+    passage, short = letters(1, 60), letters(2, 9)
+    texts = [f"{letters(10 + k, 90)}\n{passage}\n{short}\n{letters(30 + k, 90)}" for k in range(12)]
+    out = {x.doc_id: x.text for x in line_templates.drop_recurring(table(spark, texts)).collect()}
+    assert [out[k] for k in range(12)] == ["\n".join(t.split("\n")[0:4:3]) for t in texts]
+
+
 # --- near duplicates
 
 def test_groups_and_links_equal_brute_force(spark):
