@@ -255,6 +255,9 @@ def group_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_first(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: that with the least ``doc_id``."""
-    kept = near_duplicates(docs).filter("doc_id = class_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """One row of each group of near duplicates: that with the least ``doc_id``, whether ids are null or repeated."""
+    numbered = saved(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates(numbered, "__row").select("__row", "class_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "__row")).alias("first")
+    kept = groups.join(numbered.select("__row", "doc_id"), "__row").groupBy("class_id").agg(first).select("first.__row")
+    return numbered.join(kept, "__row", "left_semi").select(docs.columns)

@@ -285,6 +285,15 @@ def test_large_groups_are_dealt_in_blocks(spark, monkeypatch):
     assert {(r.class_id, r.n_links) for r in rows} == {(0, 29)}
 
 
+def test_null_and_repeated_ids_keep_one_row_a_group(spark, small_dir):
+    a, b, c = (words(970 + k, 50) for k in range(3))
+    rows = [(None, a), (None, b), (3, b), (7, c), (7, c), (7, a + " x"), (None, None)]
+    docs = spark.createDataFrame([(i, t, "en", "made", len(t or "")) for i, t in rows], DOCS)
+    out = near_duplicates.keep_first(spark, docs, small_dir).collect()
+    assert sorted((str(r.doc_id), str(r.text)) for r in out) == sorted(
+        (str(i), str(t)) for i, t in [(7, a + " x"), (3, b), (7, c), (None, None)])
+
+
 # --- surrogates
 
 def test_surrogates_keep_type_and_coreference(spark):
@@ -309,6 +318,14 @@ def test_surrogates_are_distinct(spark):
     assert len(set(out)) == len(texts) and not set(out) & set(texts)
 
 
+def test_every_entity_gets_another_surrogate(spark):
+    # Made-up names and passwords; the short names are more than there are of their form.
+    texts = ['password = "********"', "Mr Παπαδόπουλος", "Mr Öй", "Mr Աբգար", *(f"Mr {a}{b}" for a in "BCDFGHJKLMNPQRSTVWXYZ" for b in "aeiou")]
+    out = [r.text for r in surrogates.replace_entities(table(spark, texts), "k").orderBy("doc_id").collect()]
+    assert len(set(out)) == len(texts) and not set(out) & set(texts)
+    assert re.fullmatch('password = "[a-z]{8}"', out[0]) and re.fullmatch("Mr [Ͱ-Ͽ]{12}", out[1])
+
+
 # --- stages on documents with clashing columns
 
 @pytest.mark.parametrize("stage", [toxicity.drop_toxic, line_templates.clean_lines, near_duplicates.keep_first,
