@@ -11,7 +11,7 @@ of the same gender, which the title tells; a mail domain ends in the reserved
 Each surrogate is drawn from a keyed digest, so an entity has the same one in
 all documents, and a surname the same one with and without the given name.
 Surrogates that two entities share, or that are an entity themselves, are
-drawn anew until all are distinct.
+drawn anew until all are distinct; if too few of that length are free, they grow.
 
 Texts without personal data, null and empty ones included, stay as they are.
 Everything is built from Spark's own functions.
@@ -35,7 +35,11 @@ NAMES = {"m latin": ["Adam", "Bruno", "Carl", "Daniel", "Emil", "Felix", "Hugo",
          "f cyrillic": ["Анна", "Вера", "Дарья", "Елена", "Ирина", "Мария", "Нина", "Ольга"]}
 # Characters that replace each other.
 ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "аеиоуэюя",
-             "бвгдзклмнпрстфхцчш", "АЕИОУЭЮЯ", "БВГДЗКЛМНПРСТФХЦЧШ", "áéíóúàèêëïôûäöüœæ", "çñßłśžšč"]
+             "бвгдзклмнпрстфхцчш", "АЕИОУЭЮЯ", "БВГДЗКЛМНПРСТФХЦЧШ", "áéíóúàèêëïôûäöüœæ", "çñßłśžšč",
+             "ÁÉÍÓÚÀÈÊËÏÔÛÄÖÜŒÆ", "ÇÑŁŚŽŠČ", "йщъьыё", "ЙЩЪЬЫЁ", "αεηιουωάέήίόύώ", "βγδζθκλμνξπρσςτφχψ",
+             "ΑΕΗΙΟΥΩΆΈΉΊΌΎΏ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ"]
+CAPITALS, LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"  # for letters of other scripts
+PATIENCE = 8  # attempts at a surrogate of the same length, before it grows by a character
 
 TITLE = "|".join(t for ts in TITLES.values() for t in ts)
 PATTERNS = {
@@ -55,10 +59,15 @@ def _sql(text: str) -> str:
 
 
 def _redrawn(source: str, seed: str, alphabets: list[str] = ALPHABETS) -> str:
-    """SQL for ``source`` with each character replaced by one of its alphabet, by the digest of ``seed``."""
+    """SQL for ``source`` with each character replaced by one of its alphabet, by the digest of ``seed``.
+
+    Separators stay, but a source of nothing else is replaced by letters.
+    """
     digest = f"sha2({seed}, 512)"
     number = "cast(conv(substring(d, (i * 4) % 124 + 1, 4), 16, 10) as int) + i div 31"
-    cases = " ".join(f"when instr({_sql(a)}, c) > 0 then substring({_sql(a)}, ({number}) % {len(a)} + 1, 1)" for a in alphabets)
+    tests = [*((f"instr({_sql(a)}, c) > 0", a) for a in alphabets), (r"c rlike '\\p{Lu}'", CAPITALS),
+             (rf"c rlike '[\\p{{L}}\\p{{M}}\\p{{N}}]' or not {source} rlike '[\\p{{L}}\\p{{N}}]'", LETTERS)]
+    cases = " ".join(f"when {test} then substring({_sql(a)}, ({number}) % {len(a)} + 1, 1)" for test, a in tests)
     return (f"element_at(transform(array({digest}), d -> array_join(transform(split({source}, ''), (c, i) -> "
             f"case when c = '' then '' {cases} else c end), '')), 1)")
 
@@ -80,6 +89,7 @@ def _kind() -> F.Column:
 def draw_surrogates(entities: DataFrame, secret: str) -> DataFrame:
     """``entities`` (entity, kind, attempt) with the ``surrogate`` of that attempt."""
     seed = f"concat_ws('|', {_sql(secret)}, kind, attempt, %s)"
+    longer = f"concat(%s, repeat(right(%s, 1), attempt div {PATIENCE}))"  # so that there is always a free one
     domain = "substring_index(entity, '@', -1)"
     last = "substring_index(entity, ' ', -1)"
     given = "split(entity, ' ')[1]"
@@ -90,17 +100,17 @@ def draw_surrogates(entities: DataFrame, secret: str) -> DataFrame:
     first = " ".join(f"when {'' if who[0] == 'm' else 'not '}{men} and {script} = '{who[2:]}' then "
                      f"array({', '.join(map(_sql, names))})[{choice} % {len(names)}]" for who, names in NAMES.items())
     surrogate = f"""case kind
-        when 'mail' then concat({_redrawn("substring_index(entity, '@', 1)", seed % 'lower(entity)')}, '@',
+        when 'mail' then concat({_redrawn(longer % (("substring_index(entity, '@', 1)",) * 2), seed % 'lower(entity)')}, '@',
             {_redrawn(f"substring({domain}, 1, length({domain}) - length(substring_index({domain}, '.', -1)))",
                       seed % f'lower({domain})')}, 'example')
         when 'address' then concat_ws('.', 1 + {octet % (seed % 'entity', 1, 223)}, {octet % (seed % 'entity', 5, 256)},
             {octet % (seed % 'entity', 9, 256)}, {octet % (seed % 'entity', 13, 256)})
         when 'phone' then concat(regexp_extract(entity, '^[+][0-9]{{1,3}}', 0),
-            {_redrawn("regexp_replace(entity, '^[+][0-9]{1,3}', '')", seed % "regexp_replace(entity, '[^0-9]', '')")})
+            {_redrawn(longer % (("regexp_replace(entity, '^[+][0-9]{1,3}', '')",) * 2), seed % "regexp_replace(entity, '[^0-9]', '')")})
         when 'name' then concat(substring_index(entity, ' ', 1), ' ', if(size(split(entity, ' ')) > 2,
-            concat(case {first} end, ' '), ''), {_redrawn(last, seed % last)})
-        when 'hexadecimal' then {_redrawn('entity', seed % 'entity', ["0123456789abcdef"])}
-        else {_redrawn('entity', seed % 'entity')} end"""
+            concat(case {first} end, ' '), ''), {_redrawn(longer % (last, last), seed % last)})
+        when 'hexadecimal' then {_redrawn(longer % ('entity', 'entity'), seed % 'entity', ["0123456789abcdef"])}
+        else {_redrawn(longer % ('entity', 'entity'), seed % 'entity')} end"""
     return entities.withColumn("surrogate", F.expr(surrogate))
 
 
