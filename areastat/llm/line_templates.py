@@ -49,8 +49,8 @@ def spaced(text: Column) -> Column:
 def copy_groups(rows: DataFrame) -> DataFrame:
     """``node`` (hash of ``row``) and ``root``, the same for all copies, for rows of ``rows`` (row, text) that have copies."""
     triples = "transform(words, (w, i) -> xxhash64(w, get(words, i + 1), get(words, i + 2)))"
-    sketch = F.expr(f"""transform(array(split(trim(text), '\\\\s+')), words ->
-        slice(array_sort(array_distinct({triples})), 1, {SKETCH}))[0]""")
+    sketch = F.expr(f"""transform(array(split(translate(text, '\\n\\t', '  '), ' ')), words ->
+        slice(sort_array(array_distinct({triples})), 1, {SKETCH}))[0]""")
     texts = rows.filter("trim(text) <> ''").select("row", spaced(F.col("text")).alias("text"))
     sketches = saved(texts.select(F.xxhash64("row").alias("node"), sketch.alias("sketch"))
                      .dropDuplicates(["node"]), "sketches")
@@ -60,7 +60,7 @@ def copy_groups(rows: DataFrame) -> DataFrame:
     pairs = saved(keys.join(first, "key").filter("node <> least").select("node", "least").distinct(), "pairs")
     both = saved(pairs.join(sketches, "node"), "pairs").join(
         sketches.select(F.col("node").alias("least"), F.col("sketch").alias("other")), "least")
-    union = f"slice(array_sort(array_union(sketch, other)), 1, {SKETCH})"
+    union = f"slice(sort_array(array_union(sketch, other)), 1, {SKETCH})"
     alike = F.expr(f"""transform(array({union}), u ->
         size(array_intersect(u, array_intersect(sketch, other))) >= {COPY} * size(u))[0]""")
     return components(saved(both.filter(alike).select(F.col("node").alias("a"), F.col("least").alias("b")), "copies"))
