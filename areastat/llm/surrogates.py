@@ -1,9 +1,10 @@
 """Personal data replaced by surrogates of the same type and format.
 
 Found are e-mail addresses, secrets behind a name such as ``token =``, IPv4
-addresses, phone numbers with a country code, long digit sequences (cards and
+addresses, phone numbers, long digit sequences (cards and
 accounts), and names behind a title in English, German, French, Spanish or
-Russian.  A surrogate keeps lengths, separators and letter case.  Letters are
+Russian, with their later mentions in the same text.  Names that never follow a
+title aren't found.  A surrogate keeps lengths, separators and letter case.  Letters are
 replaced by letters of the same script, vowels by vowels; a given name by one
 of the same gender, which the title tells; a mail domain ends in the reserved
 ``example``; titles and country codes stay.
@@ -27,7 +28,8 @@ from areastat.session import table_path
 
 # Titles by the gender they tell.
 TITLES = {"m": ["Mr", "Sir", "Herr", "Monsieur", "Señor", "Sr", "Господин"],
-          "f": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа"]}
+          "f": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа"],
+          "": ["Dr", "Prof"]}
 # Given names by gender and script.
 NAMES = {"m latin": ["Adam", "Bruno", "Carl", "Daniel", "Emil", "Felix", "Hugo", "Leo", "Martin", "Oscar", "Paul", "Simon"],
          "f latin": ["Alice", "Clara", "Diana", "Elena", "Flora", "Helen", "Julia", "Laura", "Maria", "Nora", "Rosa", "Sofia"],
@@ -42,16 +44,22 @@ CAPITALS, LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PATIENCE = 8  # attempts at a surrogate of the same length, before it grows by a character
 
 TITLE = "|".join(t for ts in TITLES.values() for t in ts)
+SECRET = r"(?i:token|secret|password|passwd|api_?key)[\"']?"
 PATTERNS = {
     "mail": r"[A-Za-z0-9_%+-][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "secret": r"(?<=(?:token|secret|password|api_key|apikey) ?[=:] ?[\"'])[^\"'\s]{8,}",
+    "secret": rf"(?<={SECRET} ?[=:] ?[\"'])[^\"'\s]{{8,}}|(?<={SECRET}=)[^\"'\s,;&]{{8,}}"
+              rf"|(?<={SECRET} ?[=:] ?)(?=[^\"'\s]*[0-9])[^\"'\s,;&]{{8,}}",
     "address": r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])",
     "phone": r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}",
+    # National numbers: area code, three and four digits; or a leading zero and nine digits or more, but no date.
+    "national": r"(?<![\w.,+-])(?:\([0-9]{2,5}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\w-]|\.[0-9])"
+                r"|(?<![\w.,+/-])(?![0-9]{1,2}[./-][0-9]{1,2}[./-][0-9]{2,4}(?![./-]?[0-9]))(?=0(?:[ /.-]?[0-9]){8,12}(?![0-9]))"
+                r"0[1-9][0-9]{0,4}(?:[ /.-][0-9]{2,8}){1,5}(?![\w-])",
     "number": r"(?<![0-9A-Za-z])[0-9]{4}[ -]?[0-9]{4}[ -]?[0-9]{4}[ -]?[0-9]{1,7}(?![0-9A-Za-z])",
-    "name": rf"\b(?:{TITLE})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{Ll}}'-]++(?![\w.]*@))?",
+    "name": rf"\b(?:{TITLE})\.? (?!(?:{TITLE})\b)\p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{Ll}}'-]++(?![\w.]*@))?",
 }
 ANY = "|".join(PATTERNS.values())
-LIKELY = rf"[@+=:]|[0-9]{{4}}|[0-9]\.[0-9]|(?:{TITLE})\.? \p{{Lu}}"  # holds in every text with an entity
+LIKELY = rf"[@+=:]|[0-9]{{4}}|[0-9][ /.-][0-9]|(?:{TITLE})\.? \p{{Lu}}"  # holds in every text with an entity
 
 
 def _sql(text: str) -> str:
@@ -72,17 +80,32 @@ def _redrawn(source: str, seed: str, alphabets: list[str] = ALPHABETS) -> str:
             f"case when c = '' then '' {cases} else c end), '')), 1)")
 
 
+def _with_names(names: str = "names") -> F.Column:
+    """The pattern of all entities of a text, with the ``names`` that it mentions again without a title."""
+    return F.when(F.col(names) == "", F.lit(ANY)).otherwise(
+        F.concat(F.lit(ANY + r"|(?<!\p{L})(?:"), names, F.lit(r")(?!\p{L})")))
+
+
 def find_entities(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """``row`` and ``found``, the entities in the order of the text, for texts that have any."""
-    likely = docs.filter(F.col(text).rlike(LIKELY)).select(F.struct(F.col(key), F.xxhash64(text)).alias("row"),
-                                                           F.regexp_extract_all(text, F.lit(ANY), F.lit(0)).alias("found"))
-    return likely.filter(F.size("found") > 0)
+    """``row``, ``found`` and ``names`` for texts that have any entity.
+
+    ``found`` are the entities in the order of the text, ``names`` the given names and surnames
+    found behind titles, joined by ``|``; they are entities wherever they stand in the text.
+    """
+    likely = docs.filter(F.col(text).rlike(LIKELY)).select(
+        F.struct(F.col(key), F.xxhash64(text)).alias("row"), F.col(text).alias("text"),
+        F.regexp_extract_all(text, F.lit(ANY), F.lit(0)).alias("found")).filter(F.size("found") > 0)
+    names = F.expr(f"""array_join(array_distinct(flatten(transform(filter(found, e -> e rlike {_sql('^' + PATTERNS['name'] + '$')}),
+        e -> slice(split(e, ' '), 2, 2)))), '|')""")
+    named = likely.withColumn("names", names)
+    return named.select("row", F.when(F.col("names") == "", F.col("found")).otherwise(
+        F.regexp_extract_all("text", _with_names(), F.lit(0))).alias("found"), "names")
 
 
 def _kind() -> F.Column:
     e = F.col("entity")
     return (F.when(e.rlike(rf"^(?:{PATTERNS['mail']})$"), "mail").when(e.rlike(rf"^(?:{PATTERNS['address']})$"), "address")
-            .when(e.rlike(rf"^(?:{PATTERNS['phone']})$"), "phone").when(e.rlike(rf"^(?:{PATTERNS['name']})$"), "name")
+            .when(e.rlike(rf"^(?:{PATTERNS['phone']}|{PATTERNS['national']})$"), "phone").when(e.rlike(rf"^(?:{PATTERNS['name']})$"), "name")
             .when(e.rlike("^(?=.*[a-f])(?=.*[0-9])[0-9a-f]+$"), "hexadecimal").otherwise("characters"))
 
 
@@ -95,8 +118,9 @@ def draw_surrogates(entities: DataFrame, secret: str) -> DataFrame:
     given = "split(entity, ' ')[1]"
     octet = "cast(conv(substring(sha2(%s, 256), %d, 4), 16, 10) as int) %% %d"
     script = f"if({given} rlike '^\\\\p{{IsCyrillic}}', 'cyrillic', 'latin')"
-    men = f"entity rlike '^(?:{'|'.join(TITLES['m'])})\\\\b'"
     choice = "cast(conv(substring(sha2(%s, 256), 1, 6), 16, 10) as int)" % (seed % given)
+    men = (f"(entity rlike '^(?:{'|'.join(TITLES['m'])})\\\\b' or "
+           f"entity rlike '^(?:{'|'.join(TITLES[''])})\\\\b' and {choice} div 64 % 2 = 0)")
     first = " ".join(f"when {'' if who[0] == 'm' else 'not '}{men} and {script} = '{who[2:]}' then "
                      f"array({', '.join(map(_sql, names))})[{choice} % {len(names)}]" for who, names in NAMES.items())
     surrogate = f"""case kind
@@ -105,8 +129,8 @@ def draw_surrogates(entities: DataFrame, secret: str) -> DataFrame:
                       seed % f'lower({domain})')}, 'example')
         when 'address' then concat_ws('.', 1 + {octet % (seed % 'entity', 1, 223)}, {octet % (seed % 'entity', 5, 256)},
             {octet % (seed % 'entity', 9, 256)}, {octet % (seed % 'entity', 13, 256)})
-        when 'phone' then concat(regexp_extract(entity, '^[+][0-9]{{1,3}}', 0),
-            {_redrawn(longer % (("regexp_replace(entity, '^[+][0-9]{1,3}', '')",) * 2), seed % "regexp_replace(entity, '[^0-9]', '')")})
+        when 'phone' then concat(regexp_extract(entity, '^(?:[+][0-9]{{1,3}}|0)', 0),
+            {_redrawn(longer % (("regexp_replace(entity, '^(?:[+][0-9]{1,3}|0)', '')",) * 2), seed % "regexp_replace(entity, '[^0-9]', '')")})
         when 'name' then concat(substring_index(entity, ' ', 1), ' ', if(size(split(entity, ' ')) > 2,
             concat(case {first} end, ' '), ''), {_redrawn(longer % (last, last), seed % last)})
         when 'hexadecimal' then {_redrawn(longer % ('entity', 'entity'), seed % 'entity', ["0123456789abcdef"])}
@@ -137,13 +161,17 @@ def replace_entities(docs: DataFrame, secret: str, key: str = "doc_id", text: st
     ``secret`` keys the surrogates; without it they don't lead back to the entities.
     """
     found = saved(find_entities(docs, key, text), "entities")
-    entities = found.select(F.explode("found").alias("entity")).distinct()
-    mentions = found.select("row", F.explode(F.array_distinct("found")).alias("entity"))
+    mentions = found.select("row", F.explode(F.expr(
+        "array_except(found, split(names, '[|]'))")).alias("entity"))
+    entities = mentions.select("entity").distinct()
     pairs = mentions.join(distinct_surrogates(saved(entities, "entities"), secret), "entity").groupBy("row").agg(
         F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("__new"))
-    changes = found.join(pairs, "row").select(F.col("row").alias("__row"), F.transform(
-        "found", lambda e: F.col("__new")[e]).alias("__new"))
-    between = F.split(F.col(text), ANY, -1)
+    # A name without its title gets its part of the surrogate that the name with the title has.
+    part = f"""transform(filter(sort_array(map_keys(__new)), k -> k rlike '^(?:{TITLE})[.]? ' and array_contains(split(k, ' '), e)),
+        k -> get(split(__new[k], ' '), cast(array_position(split(k, ' '), e) as int) - 1))"""
+    changes = found.join(pairs, "row").select(F.col("row").alias("__row"), F.expr(
+        f"transform(found, e -> coalesce(__new[e], get({part}, 0)))").alias("__new"), F.col("names").alias("__names"))
+    between = F.split(F.col(text), _with_names("__names"), -1)
     rebuilt = F.concat(between[0], F.array_join(F.zip_with(
         "__new", F.slice(between, F.lit(2), F.size("__new")), lambda new, rest: F.concat(new, rest)), ""))
     joined = docs.join(changes, F.struct(F.col(key), F.xxhash64(text)) == F.col("__row"), "left")

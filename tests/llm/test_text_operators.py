@@ -318,6 +318,17 @@ def test_surrogates_are_distinct(spark):
     assert len(set(out)) == len(texts) and not set(out) & set(texts)
 
 
+def test_later_mentions_national_phones_and_bare_secrets(spark):
+    # Made-up people, numbers and secrets.
+    text = ("Mr John Smith came. Smith said John left; Smithson stayed on 01.02.2020. Dr Brown: (212) 555-0123, 030 12345678. "
+            'API_KEY="abcdef123456" token=abcdefghijk')
+    out = surrogates.replace_entities(table(spark, [text]), "k").first().text
+    m = re.fullmatch(r"Mr (\w+) (\w+) came\. (\w+) said (\w+) left; Smithson stayed on 01\.02\.2020\. Dr (\w+): "
+                     r'\(\d{3}\) \d{3}-\d{4}, 0\d\d \d{8}\. API_KEY="\w{12}" token=\w{11}', out)
+    assert m and m[1] == m[4] and m[2] == m[3]
+    assert not re.search(r"John|Smith\b|Brown|555-0123|12345678|abcdef", out)
+
+
 def test_every_entity_gets_another_surrogate(spark):
     # Made-up names and passwords; the short names are more than there are of their form.
     texts = ['password = "********"', "Mr Παπαδόπουλος", "Mr Öй", "Mr Աբգար", *(f"Mr {a}{b}" for a in "BCDFGHJKLMNPQRSTVWXYZ" for b in "aeiou")]
