@@ -130,6 +130,43 @@ def bucket_counts(df: DataFrame, make: Callable[[list[str | None]], np.ndarray],
     return out
 
 
+class Sieve:
+    """A bitmap of 64-bit hashes: all members pass and, while it isn't full, few others."""
+
+    def __init__(self, words: np.ndarray, size: int):
+        self.words, self.size = words, size
+
+    def passes(self, hashes: np.ndarray) -> np.ndarray:
+        place = hashes.astype(np.uint64, copy=False) >> np.uint64(64 - self.size)
+        return (self.words[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def sieve_of(df: DataFrame, column: str, most: int = 27) -> Sieve:
+    """Sieve of a column of hashes, with 16 bits for each and 2 ** ``most`` (16 MB) at most.
+
+    Past that size more hashes pass that aren't members, so what follows must still compare exactly.
+    """
+    size = min(max(16, (16 * df.count()).bit_length()), most)
+    place = F.shiftrightunsigned(column, 64 - size)
+    bits = df.groupBy(F.shiftright(place, 6).alias("word")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(`{column}`, {64 - size}) & 63 as int))")).alias("bits")).toPandas()
+    words = np.zeros(1 << (size - 6), np.uint64)
+    words[bits["word"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64).view(np.uint64)
+    return Sieve(words, size)
+
+
+def sift(df: DataFrame, column: str, sieve: Sieve) -> DataFrame:
+    """The rows of ``df`` whose hash in ``column`` passes the sieve; a hash is never null."""
+    ship_package(df.sparkSession)
+    at = df.columns.index(column)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(sieve.passes(batch.column(at).to_numpy())))
+
+    return df.mapInArrow(run, df.schema)
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet to a new folder of the shared storage and read back."""
     spark = df.sparkSession
