@@ -12,7 +12,7 @@ at another place, in the same text or in another one.  Overlaps count.
    counter, so a suffix is rewritten once for each doubling.  Levels of other
    sizes are scanned against it.  A key found twice marks a match that is long enough to look at.
 3. Suffixes that agree in all strings they stand for are repeated as a whole.
-   Where a match begins or ends inside a block, its strings are compared one by one.
+   Where a match begins or ends inside a block, the block is split and its parts are compared again.
 
 Suffixes are sorted by the hash of their beginning and not by its letters, which
 also brings equal beginnings together.  Texts are told apart by a digest, so copies
@@ -37,9 +37,11 @@ from areastat.session import table_path
 
 LENGTH = 400
 GRAM = 16
-BLOCK = 64
-BATCHES = 3
+BLOCK = 128
+SPLITS = (16, 1)  # strings that a suffix stands for after each split of a block
+BATCHES = 4
 SPAN = "struct<begin: long, end: long>"
+SUFFIX = "digest binary, place long, key long, whole long"
 
 
 class Hashes:
@@ -82,11 +84,22 @@ def _strips(texts: Sequence[bytes]) -> Iterator[list[tuple[int, int, int]]]:
         yield group
 
 
+def _contents(hashes: Hashes, place: np.ndarray, length: np.ndarray | int, size: int, shift: np.ndarray | int = 0):
+    """``key`` and ``whole`` of the suffixes at ``place`` of texts of ``length`` bytes, which stand for ``size`` strings.
+
+    ``key`` hashes the bytes that the strings share, ``whole`` all their bytes and how many of them the text holds.
+    ``hashes`` has the byte at ``place`` at ``place + shift``.
+    """
+    low, high = np.maximum(place - size + 1, 0), np.minimum(place, length - LENGTH)
+    clipped = ((low - place + size - 1) * size + place - high).astype(np.uint64)
+    shared = hashes.spans(place + shift, np.minimum(place - size + 1, length - LENGTH) + LENGTH + shift)
+    return shared, hashes.spans(low + shift, high + LENGTH + shift) + clipped * np.uint64(BASE)
+
+
 def sample_suffixes(texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
     """Text number, place, ``key`` and ``whole`` of the sampled suffixes.
 
     The suffix at ``place`` stands for the strings that start at the ``BLOCK`` places up to it.
-    ``key`` hashes the bytes they share and ``whole`` all their bytes and how many of them the text holds.
     """
     for group in _strips(texts):
         text, low, high = map(np.array, zip(*group))
@@ -104,12 +117,7 @@ def sample_suffixes(texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
         at = np.flatnonzero(chosen)
         strip = np.searchsorted(begin, at, "right") - 1
         place = at - begin[strip] + first[strip]
-        least = np.maximum(place - BLOCK + 1, 0)
-        most = np.minimum(place, sizes[strip] - LENGTH)
-        shift = at - place
-        whole = hashes.spans(least + shift, most + shift + LENGTH)
-        clipped = ((least - place + BLOCK - 1) * BLOCK + place - most).astype(np.uint64)
-        yield (text[strip], place, hashes.spans(at, at + LENGTH - BLOCK + 1), whole + clipped * np.uint64(BASE))
+        yield (text[strip], place, *_contents(hashes, place, sizes[strip], BLOCK, at - place))
 
 
 def _signed(values: np.ndarray) -> pa.Array:
@@ -128,7 +136,7 @@ def suffixes_of(texts: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([digests.take(pa.array(text)), pa.array(place), _signed(key),
                                                       _signed(whole)], ["digest", "place", "key", "whole"])
 
-    return texts.select("digest", "text").mapInArrow(run, "digest binary, place long, key long, whole long")
+    return texts.select("digest", "text").mapInArrow(run, SUFFIX)
 
 
 @dataclass
@@ -162,26 +170,24 @@ class SuffixIndex:
         return reduce(DataFrame.union, found).distinct()
 
 
-def strings_of(blocks: DataFrame, texts: DataFrame) -> DataFrame:
-    """``key``, ``string`` (hash), ``digest`` and ``start`` of each string that the suffixes in ``blocks`` stand for."""
+def split_blocks(blocks: DataFrame, texts: DataFrame, size: int, steps: int) -> DataFrame:
+    """Suffixes that stand for ``size`` strings each, ``steps`` of them for every suffix (digest, place) in ``blocks``."""
     ship_package(texts.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                data, found = batch.column(1)[row].as_py(), batch.column(2).slice(row, 1).flatten()
-                place, key = found.field("place").to_numpy(), found.field("key").to_numpy()
-                low, high = np.maximum(place - BLOCK + 1, 0), np.minimum(place, len(data) - LENGTH) + 1
-                sizes = high - low
-                start = np.arange(sizes.sum()) + np.repeat(low - np.cumsum(sizes) + sizes, sizes)
-                hashes = Hashes(data).spans(start, start + LENGTH)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(key, sizes)), _signed(hashes), batch.column(0).take(pa.array([row] * len(start))),
-                     pa.array(start)], ["key", "string", "digest", "start"])
+                data = batch.column(1)[row].as_py()
+                place = batch.column(2).slice(row, 1).flatten().to_numpy()
+                place = np.unique(place[:, None] - size * np.arange(steps))
+                # Suffixes all of whose strings begin before the text or end behind it stand for nothing.
+                place = place[(place >= 0) & (place - size + 1 <= len(data) - LENGTH)]
+                key, whole = _contents(Hashes(data), place, len(data), size)
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array([row] * len(place))), pa.array(place),
+                                                  _signed(key), _signed(whole)], ["digest", "place", "key", "whole"])
 
-    wanted = blocks.groupBy("digest").agg(F.collect_list(F.struct("place", "key")).alias("blocks"))
-    return (_with_text(wanted, texts).select("digest", "text", "blocks")
-            .mapInArrow(run, "key long, string long, digest binary, start long"))
+    wanted = saved(blocks.groupBy("digest").agg(F.collect_list("place").alias("places")), "places")
+    return _with_text(wanted, texts).select("digest", "text", "places").mapInArrow(run, SUFFIX)
 
 
 def _short(digest: str = "digest") -> F.Column:
@@ -221,7 +227,7 @@ def _cut_texts(marks: DataFrame, texts: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, 1), pa.array([spans], kind),
                                                   pa.array([kept], pa.binary())], ["digest", "removed", "kept"])
 
-    spans = marks.groupBy("digest").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
+    spans = saved(marks.groupBy("digest").agg(F.collect_list(F.struct("begin", "end")).alias("spans")), "spans")
     return _with_text(spans, texts).select("digest", "text", "spans").mapInArrow(
         run, f"digest binary, removed array<{SPAN}>, kept binary")
 
@@ -230,6 +236,19 @@ def digest_of(text: str = "text") -> F.Column:
     return F.unhex(F.md5(F.col(text)))
 
 
+def compare_blocks(suffixes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The suffixes whose strings are all repeated, and those to split because only some may be.
+
+    Of suffixes that stand for the same strings, one is split.
+    """
+    where = F.struct("digest", "place")
+    kinds = saved(suffixes.groupBy("key", "whole").agg(F.min(where).alias("first"), F.max(where).alias("last")), "kinds")
+    mixed = (kinds.groupBy("key").agg(F.count("*").alias("n"), F.max(F.expr("first = last")).alias("single"))
+             .filter("single and n > 1"))
+    return (suffixes.join(kinds.filter("first <> last"), ["key", "whole"], "left_semi"),
+            kinds.join(mixed, "key", "left_semi").select("first.*"))
+
+
 def repeated_passages(docs: DataFrame, text: str = "text", batches: int = BATCHES) -> DataFrame:
     """``digest``, ``removed`` (spans of bytes) and ``kept`` (the other bytes) of each distinct text with a repeat."""
     long = docs.filter(F.octet_length(text) >= LENGTH).select(digest_of(text).alias("digest"), F.col(text).cast("binary").alias("text"))
@@ -240,23 +259,19 @@ def repeated_passages(docs: DataFrame, text: str = "text", batches: int = BATCHE
     repeated = saved(index.repeated(), "repeated")
 
     likely = saved(sift(suffixes, "key", sieve_of(repeated, "key")).join(repeated, "key", "left_semi"), "likely")
-    where = F.struct("digest", "place")
-    kinds = saved(likely.groupBy("key", "whole").agg(F.min(where).alias("first"), F.max(where).alias("last")), "kinds")
-    whole = likely.join(kinds.filter("first <> last"), ["key", "whole"], "left_semi")
-    # A block that only one text holds may share some strings with the other blocks of its key.
-    open_keys = kinds.groupBy("key").agg(F.count("*").alias("n"), F.max(F.expr("first = last")).alias("open")).filter("open and n > 1")
-    blocks = saved(kinds.join(open_keys, "key", "left_semi").select("first.*", "key"), "blocks")
-    strings = saved(strings_of(blocks, long), "strings")
-    place = F.xxhash64("digest", "start")
-    twice = strings.groupBy("key", "string").agg(F.min(place).alias("a"), F.max(place).alias("b")).filter("a <> b")
-    single = strings.join(twice, ["key", "string"], "left_semi")
+    marks, size = [], BLOCK
+    for smaller in (*SPLITS, 0):
+        whole, blocks = compare_blocks(likely)
+        marks.append(whole.select("digest", F.greatest(F.col("place") - size + 1, F.lit(0)).alias("begin"),
+                                  (F.col("place") + LENGTH).alias("end")))
+        if smaller:
+            likely = saved(split_blocks(blocks, long, smaller, size // smaller), "likely")
+            size = smaller
 
     copies = (long.groupBy("digest").agg(F.count("*").alias("n"), F.max(F.octet_length("text")).alias("size"))
               .filter("n > 1").select("digest", F.lit(0).cast("long").alias("begin"), F.col("size").cast("long").alias("end")))
     # Spans past the end of a text come from blocks that the text only holds in part.
-    marks = (whole.select("digest", F.greatest(F.col("place") - BLOCK + 1, F.lit(0)).alias("begin"), (F.col("place") + LENGTH).alias("end"))
-             .union(single.select("digest", F.col("start").alias("begin"), (F.col("start") + LENGTH).alias("end"))).union(copies))
-    return _cut_texts(marks, long)
+    return _cut_texts(reduce(DataFrame.union, marks, copies), long)
 
 
 def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
