@@ -26,6 +26,7 @@ from areastat.session import table_path
 DIMENSIONS = 1024
 LETTERS = 1021  # code points share a vector when they are equal modulo this prime
 TRAINING_ROWS = 4000
+TEXTS, RUNS = 128, 4096  # multiplied at a time
 
 
 @lru_cache(maxsize=1)
@@ -42,28 +43,43 @@ def _letters() -> np.ndarray:
 
 @lru_cache(maxsize=1)
 def _vectors() -> np.ndarray:
-    """One random vector per letter; number 0, any gap between words, has one too."""
+    """One random vector per letter; number 0, any gap around words, has one too."""
     return np.random.default_rng(7).choice(np.array([-1, 1], np.int8), (LETTERS + 1, DIMENSIONS))
 
 
-def text_vectors(texts: Sequence[str | None]) -> np.ndarray:
-    """The bundled vector of each text; all zeros for a text without letters."""
-    points = [np.frombuffer((t or "").encode("utf-32-le", "surrogatepass"), np.uint32) for t in texts]
-    doc = np.repeat(np.arange(len(points)), [len(p) + 3 for p in points])
-    gap = np.zeros(3, np.uint32)
-    letter = _letters()[np.concatenate([x for p in points for x in (p, gap)])] if points else np.zeros(0, np.int64)
-    keep = np.ones(len(letter), bool)
-    keep[1:] = (letter[1:] > 0) | (letter[:-1] > 0)  # one gap between words
+def _runs(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Text number and number of every three-letter run around a letter, with a gap on both sides of each text."""
+    gap = np.zeros(1, np.uint32)
+    points = [np.concatenate([gap, np.frombuffer((t or "").encode("utf-32-le", "surrogatepass"), np.uint32), gap]) for t in texts]
+    doc = np.repeat(np.arange(len(points)), [len(p) for p in points])
+    letter = _letters()[np.concatenate(points)]
+    # One gap between words.
+    keep = (letter > 0) | (np.roll(letter, 1) > 0) | (np.diff(doc, prepend=-1) != 0)
     letter, doc = letter[keep], doc[keep]
-    a, b, c = letter[:-2], letter[1:-1], letter[2:]
-    inside = (doc[:-2] == doc[2:]) & (b > 0)
+    inside = (doc[:-2] == doc[2:]) & (letter[1:-1] > 0)
     base = LETTERS + 1
-    runs, place = np.unique(((a * base + b) * base + c)[inside], return_inverse=True)
-    counts = np.bincount(doc[:-2][inside] * len(runs) + place, minlength=len(texts) * len(runs))
-    vector = _vectors()
-    bound = (np.roll(vector, 2, axis=1)[runs // base ** 2] * np.roll(vector, 1, axis=1)[runs // base % base]
-             * vector[runs % base])
-    return counts.reshape(len(texts), len(runs)).astype(np.float32) @ bound.astype(np.float32)
+    return doc[:-2][inside], ((letter[:-2] * base + letter[1:-1]) * base + letter[2:])[inside]
+
+
+def text_vectors(texts: Sequence[str | None]) -> np.ndarray:
+    """The bundled vector of each text; all zeros for a text without letters.
+
+    Texts and runs are multiplied in blocks, so memory grows with neither.
+    """
+    out, vector, base = np.zeros((len(texts), DIMENSIONS), np.float32), _vectors(), LETTERS + 1
+    for low in range(0, len(texts), TEXTS):
+        doc, run = _runs(texts[low:low + TEXTS])
+        runs, place = np.unique(run, return_inverse=True)
+        order = np.argsort(place, kind="stable")
+        cuts = np.searchsorted(place[order], np.arange(0, len(runs) + RUNS, RUNS))
+        for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
+            part, rows = runs[k * RUNS:(k + 1) * RUNS], order[a:b]
+            counts = np.bincount(doc[rows] * len(part) + place[rows] - k * RUNS, minlength=TEXTS * len(part))
+            bound = (np.roll(vector, 2, axis=1)[part // base ** 2] * np.roll(vector, 1, axis=1)[part // base % base]
+                     * vector[part % base])
+            sums = counts.reshape(TEXTS, len(part)).astype(np.float32) @ bound.astype(np.float32)
+            out[low:low + TEXTS] += sums[:len(texts) - low]
+    return out
 
 
 @dataclass

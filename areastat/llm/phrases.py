@@ -32,7 +32,7 @@ from areastat.session import table_path
 
 LONGEST = 4            # words in a phrase
 LEAST = 30             # occurrences
-SHARD = 1 << 22        # bytes of text
+SHARD = 1 << 21        # bytes of text
 TOP = 2000             # phrases of each language
 COVERED = 80           # percent of a phrase's occurrences that a longer phrase must have to replace it
 BREAKS = b".,;:!?\n\x0b\x0c\r"
@@ -96,6 +96,7 @@ def index_texts(docs: DataFrame, text: str = "text", lang: str = "lang") -> Data
                     if sizes[name] >= SHARD:
                         yield row(name, held.pop(name))
                         del sizes[name]
+                pa.default_memory_pool().release_unused()
         for name, texts in held.items():
             yield row(name, texts)
 

@@ -34,7 +34,7 @@ FILTERS = 4        # of each width
 TRAINING_ROWS = 10000
 EPOCHS = 3
 BATCH = 64
-PADS = max(WIDTHS) - 1
+PADS = max(WIDTHS)
 EMPTY = 2 * BUCKETS  # row of the padding behind each text
 
 
@@ -62,6 +62,7 @@ class Classifier:
 
     def logits(self, ids: np.ndarray, begin: np.ndarray) -> np.ndarray:
         answers = self.table[ids[:, 0]] + self.table[ids[:, 1]]
+        ends = np.append(begin[1:], len(ids))
         pooled, column = [], 0
         for width in WIDTHS:
             total = answers[:, column:column + FILTERS].copy()
@@ -69,8 +70,11 @@ class Classifier:
                 column += FILTERS
                 total[:-j] += answers[j:, column:column + FILTERS]
             column += FILTERS
+            # The last starts of each text reach into the text behind it.
+            total[ends[:, None] - np.arange(1, width)] = -np.inf
             pooled.append(np.maximum.reduceat(total, begin, axis=0))
-        return np.maximum(np.concatenate(pooled, axis=1) + self.bias, 0) @ self.weight + self.base
+        hidden = np.maximum(np.concatenate(pooled, axis=1) + self.bias, 0)
+        return (hidden * self.weight).sum(axis=1) + self.base  # row by row, so that other texts don't change the rounding
 
     def language(self, ids: np.ndarray, begin: np.ndarray) -> np.ndarray:
         return np.add.reduceat(self.words[ids[:, 0]], begin, axis=0).argmax(axis=1)
@@ -121,7 +125,7 @@ def _train(docs: list[np.ndarray], toxic: np.ndarray, seed: int = 3) -> tuple:
                 total = x @ f[0]
                 for j in range(1, len(f)):
                     total[:-j] += x[j:] @ f[j]
-                place = np.stack([b + total[b:e].argmax(axis=0) for b, e in zip(begin, ends)])
+                place = np.stack([b + total[b:e - len(f) + 1].argmax(axis=0) for b, e in zip(begin, ends)])
                 places.append(place)
                 pooled.append(np.take_along_axis(total, place, axis=0))
             hidden = np.maximum(np.concatenate(pooled, axis=1) + params["bias"], 0)
@@ -133,7 +137,7 @@ def _train(docs: list[np.ndarray], toxic: np.ndarray, seed: int = 3) -> tuple:
             for k, (f, place) in enumerate(zip(filters, places)):
                 step, own = np.zeros_like(f), back[:, k * FILTERS:(k + 1) * FILTERS]
                 for j in range(len(f)):
-                    at = np.minimum(place + j, len(ids) - 1)
+                    at = place + j
                     step[j] = np.einsum("dfs,df->sf", x[at], own)
                     gradient = (own[:, :, None] * f[j].T[None]).reshape(-1, SIZE)
                     for side in (0, 1):
