@@ -16,8 +16,8 @@ from areastat.plans.county import county_table
 from areastat.plans.inputs import OBS_COLUMNS, catalog_series
 from areastat.session import new_run_folder, shared_dir
 from areastat.sources.tables import Tables
-from areastat.sources.sinks import (commit_release, latest_release, manifest_path,
-                                    release_table_path, write_table)
+from areastat.sources.sinks import (commit_release, latest_release, manifest_path, newest_release_view,
+                                    release_table_path, table_folder, write_table)
 
 def state_labels(abbreviation: str, name: str) -> dict[str, str]:
     """Dashboard labels of a state's table, in output order."""
@@ -52,7 +52,8 @@ NATION_LABELS = {
 
 MANIFEST_SCHEMA = StructType([StructField("table_name", StringType()),
                               StructField("row_count", LongType()),
-                              StructField("column_count", IntegerType())])
+                              StructField("column_count", IntegerType()),
+                              StructField("folder", StringType())])
 
 
 def shared_series(spark: SparkSession, data_dir: str) -> Tables:
@@ -61,8 +62,8 @@ def shared_series(spark: SparkSession, data_dir: str) -> Tables:
     Every series the tables read is annual in the catalog, a published state
     series or one of the national series; the saved rows of those series are
     selected (a broadcast semi-join on a small id list), reduced to current
-    values once and checkpointed to the shared folder.  The three tables then
-    read that one reduction instead of each scanning and shuffling the store.
+    values once and written to the shared folder.  The three tables then read the
+    columns they need of that one reduction instead of each scanning and shuffling the store.
     """
     shared_dir(spark)
     t = Tables(spark, data_dir)
@@ -72,7 +73,9 @@ def shared_series(spark: SparkSession, data_dir: str) -> Tables:
               .unionByName(state_series_ids(t).select("series_id"))
               .unionByName(nation_ids).distinct())
     obs = t.series_observations.select(*OBS_COLUMNS).join(wanted, "series_id", "left_semi")
-    return Tables(spark, data_dir, current=current_values(obs).checkpoint())
+    folder = new_run_folder(spark, "shared_series")
+    write_table(current_values(obs), folder)
+    return Tables(spark, data_dir, current=spark.read.parquet(folder))
 
 
 def dashboard_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -84,30 +87,34 @@ def dashboard_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]
 
 
 def release_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame], views: str) -> DataFrame:
-    """Write the tables as a new release (Parquet and CSV) and point the catalog's views at it.
-
-    Every table is written to folders no earlier run used; the release becomes
-    the current one only when its manifest is written.  A run that fails
-    before that leaves the previous release current, readable and complete.
-    Readers find the current tables as the views ``<views>_<table>``, whose names
-    never change.  Returns the manifest: one row per table with the rows and
-    columns written.
+    """Write the tables as a new release (Parquet and CSV), which the catalog's views then show.
+
+    Every table is written to folders no earlier run used.  Readers find the
+    tables as the views ``<views>_<table>``, whose names never change and which
+    look up the newest release in the manifest.  Writing the manifest, the last
+    step, is what makes a release current, for all tables at once; a run that stops
+    before it changes nothing.  Only a table that is new or has other columns than
+    before gets its view afterwards, and shows its former release until then.
+    Returns the manifest: one row per table with the rows and columns written.
     """
     release = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
     rows = []
     for name, df in tables.items():
-        pq_path = release_table_path(root, release, name, "parquet")
+        folder = table_folder(name, df.columns)
+        pq_path = release_table_path(root, folder, release)
         write_table(df, pq_path)
         written = spark.read.parquet(pq_path)
-        write_table(written, release_table_path(root, release, name, "csv"), fmt="csv")
-        rows.append((name, written.count(), len(written.columns)))
+        write_table(written, release_table_path(root, folder, release, "csv"), fmt="csv")
+        rows.append((name, written.count(), len(written.columns), folder))
     commit_release(spark, root, release, spark.createDataFrame(rows, MANIFEST_SCHEMA))
-    for name in tables:
-        path = release_table_path(root, release, name, "parquet")
-        spark.sql(f"CREATE OR REPLACE VIEW `{views}_{name.lower()}` AS SELECT * FROM parquet.`{path}`")
+    for (name, _, _, folder), df in zip(rows, tables.values()):
+        newest_release_view(spark, root, folder, df.columns, f"{views}_{name.lower()}")
+    return _manifest(spark, root, release).select("table_name", "row_count", "column_count")
+
+
+def _manifest(spark: SparkSession, root: str, release: str) -> DataFrame:
     with_release = StructType(MANIFEST_SCHEMA.fields + [StructField("release", StringType())])
-    manifest = spark.read.schema(with_release).json(manifest_path(root))
-    return manifest.filter(F.col("release") == release).select("table_name", "row_count", "column_count")
+    return spark.read.schema(with_release).json(manifest_path(root)).filter(F.col("release") == release)
 
 
 def publish_measures(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -155,4 +162,7 @@ def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
     release = latest_release(spark, root)
     if release is None:
         raise FileNotFoundError(f"no release published under {root}")
-    return spark.read.parquet(release_table_path(root, release, table, "parquet"))
+    row = _manifest(spark, root, release).filter(F.col("table_name") == table).first()
+    if row is None:
+        raise KeyError(f"release {release} has no table {table}")
+    return spark.read.parquet(release_table_path(root, row["folder"], release))

@@ -16,8 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from areastat.operators.reshape import union_by_name
-
 # Regional GDP response: {"BEAAPI": {"Results": {"Data": [{...}, ...]}}}
 REGIONAL_FIELDS = ("Code", "GeoFips", "GeoName", "TimePeriod", "CL_UNIT", "UNIT_MULT", "DataValue", "NoteRef")
 NATIONAL_FIELDS = ("TableName", "SeriesCode", "LineNumber", "LineDescription", "TimePeriod", "METRIC_NAME",
@@ -30,32 +28,39 @@ def _bea_schema(fields: Iterable[str]) -> StructType:
         StructField("Data", ArrayType(row))]))]))])
 
 
-def read_employment_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+EMPLOYMENT_TEXT = ("area_fips", "industry_code", "qtr", "disclosure_code")
+EMPLOYMENT_INTS = ("own_code", "agglvl_code", "size_code", "year")
+EMPLOYMENT_LONGS = ("annual_avg_estabs", "annual_avg_emplvl", "total_annual_wages", "annual_avg_wkly_wage", "avg_annual_pay")
+EMPLOYMENT_COLUMNS = ("area_fips", "own_code", "industry_code", "agglvl_code", "size_code", "year", "qtr",
+                      "disclosure_code", *EMPLOYMENT_LONGS)
+
+
+def read_employment_csv(spark: SparkSession, paths: str | list[str], width: int = 64) -> DataFrame:
     """Annual employment file rows from CSV slices, read by header name.
 
-    A field of one space is null.  Files are read together only if their headers
-    are equal, so files with more or reordered columns read the same.
+    Each file's own header says where its columns are, so files with more,
+    fewer or reordered columns (up to ``width``) are read in one scan; a column that a file
+    lacks is null, and so is a field of one space.  A file is read whole by one task: a slice holds
+    the areas of one year, period and industry.
     """
-    heads = (spark.read.text(paths).filter(F.col("value").contains("area_fips"))
-             .select("value", F.col("_metadata.file_path").alias("file")).distinct().collect())
-    layouts: dict[str, list[str]] = {}
-    for head in heads:
-        layouts.setdefault(head["value"], []).append(head["file"])
-    reader = spark.read.option("header", True).option("nullValue", " ")
-    raw = union_by_name([reader.csv(files) for files in layouts.values()] or [reader.csv(paths)])
-    ints = ("own_code", "agglvl_code", "size_code", "year")
-    longs = ("annual_avg_estabs", "annual_avg_emplvl", "total_annual_wages", "annual_avg_wkly_wage",
-             "avg_annual_pay")
-    cols = []
-    for name in ("area_fips", "own_code", "industry_code", "agglvl_code", "size_code", "year", "qtr",
-                 "disclosure_code", *longs):
-        c = F.col(name) if name in raw.columns else F.lit(None).cast("string")
-        if name in ints:
-            c = F.trim(c).try_cast("int")
-        elif name in longs:
-            c = F.trim(c).try_cast("long")
-        cols.append(c.alias(name))
-    return raw.select(*cols)
+    fields = ", ".join(f"_{k} string" for k in range(width))
+    lines = F.split(F.regexp_replace("value", "^\ufeff", ""), "\r?\n")
+    header = F.transform(F.split(F.col("lines")[0], ","), lambda c: F.trim(F.regexp_replace(c, '"', "")))
+    # Where each column stands in the file, from 1 on; 0 if it is missing.
+    places = F.array(*[F.array_position("header", name).cast("int") for name in EMPLOYMENT_COLUMNS])
+    rows = (spark.read.text(paths, wholetext=True).select(lines.alias("lines"))
+            .withColumn("header", header).withColumn("places", places)
+            .select("places", F.explode(F.slice("lines", F.lit(2), F.size("lines"))).alias("line"))
+            .filter("trim(line) <> ''")
+            .select("places", F.from_csv("line", fields, {"nullValue": " "}).alias("row"))
+            .select("places", F.array(*[F.col(f"row._{k}") for k in range(width)]).alias("row")))
+    columns = []
+    for k, name in enumerate(EMPLOYMENT_COLUMNS):
+        c = F.get("row", F.col("places")[k] - 1)
+        if name not in EMPLOYMENT_TEXT:
+            c = F.trim(c).try_cast("int" if name in EMPLOYMENT_INTS else "long")
+        columns.append(c.alias(name))
+    return rows.select(*columns)
 
 
 def read_bea_responses(spark: SparkSession, path: str, national: bool = False,

@@ -2,13 +2,14 @@
 
 Writes go to folders that the run has not used before, so nothing that
 exists is overwritten or removed.  A release becomes visible only when its
-manifest is written, after every table of it is complete; readers pick the
-newest release with a manifest, so a failed run leaves the previous release
-readable and whole.
+manifest is written, after every table of it is complete; readers and views pick
+the newest release with a manifest, so all tables change with that one write and
+a failed run leaves the previous release readable and whole.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -68,5 +69,28 @@ def latest_release(spark: SparkSession, root: str) -> str | None:
     return row["r"] if row else None
 
 
-def release_table_path(root: str, release: str, table: str, fmt: str = "parquet") -> str:
-    return f"{root.rstrip('/')}/release={release}/{table}/{fmt}"
+def table_folder(table: str, columns: Sequence[str]) -> str:
+    """Folder name of all releases of a table with these columns; other columns give another folder."""
+    return f"{table}-{hashlib.md5(chr(10).join(columns).encode()).hexdigest()[:8]}"
+
+
+def release_table_path(root: str, folder: str, release: str | None = None, fmt: str = "parquet") -> str:
+    """Where a table's releases are, or one of them."""
+    path = f"{root.rstrip('/')}/{fmt}/{folder}"
+    return path if release is None else f"{path}/release={release}"
+
+
+def newest_release_view(spark: SparkSession, root: str, folder: str, columns: Sequence[str], view: str) -> None:
+    """Make ``view`` show the newest committed release of the table in ``folder``, now and after later releases.
+
+    The view finds the release in the manifest each time it is read, so the manifest alone switches
+    all views of a root.  A view that does so already isn't touched.
+    """
+    names = ", ".join(f"`{c.replace('`', '``')}`" for c in columns)
+    query = (f"SELECT {names} FROM parquet.`{release_table_path(root, folder)}` WHERE release = "
+             f"(SELECT max(release) FROM json.`{manifest_path(root)}` WHERE folder = '{folder}')")
+    if spark.catalog.tableExists(view):
+        known = spark.sql(f"DESCRIBE EXTENDED `{view}`").filter("col_name = 'View Text'").first()
+        if known and known["data_type"] == query:
+            return
+    spark.sql(f"CREATE OR REPLACE VIEW `{view}` AS {query}")
