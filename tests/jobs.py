@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from areastat.plans import (areas, changes, county, coverage, employment, forecast, gdp, geography,
-                            maintenance, profiles, publish, rankings, responses, seasonal, series, survey)
+from areastat.plans import (areas, changes, county, coverage, employment, estimates, forecast, gdp,
+                            geography, history, maintenance, profiles, publish, rankings, responses, seasonal, series, survey)
 from areastat.streaming import annual, latest
 
-MODULES = (areas, changes, county, coverage, employment, forecast, gdp, geography, maintenance, profiles,
+MODULES = (areas, changes, county, coverage, employment, estimates, forecast, gdp, geography, history, maintenance, profiles,
            publish, rankings, responses, seasonal, series, survey, annual, latest)
 SQL_DIR = Path(areas.__file__).resolve().parent
 
