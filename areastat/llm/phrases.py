@@ -25,14 +25,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from areastat.llm.frames import Sieve, saved, ship_package, sieve_of, text_slices
+from areastat.llm.frames import Sieve, rows_at_once, saved, ship_package, sieve_of, text_slices
 from areastat.llm.repeats import Hashes
 from areastat.llm.words import BASE, LOWER, mix
 from areastat.session import table_path
 
 LONGEST = 4            # words in a phrase
 LEAST = 30             # occurrences
-SHARD = 1 << 21        # bytes of text
+SHARD = 1 << 20        # bytes of text
 TOP = 2000             # phrases of each language
 COVERED = 80           # percent of a phrase's occurrences that a longer phrase must have to replace it
 BREAKS = b".,;:!?\n\x0b\x0c\r"
@@ -192,7 +192,8 @@ def count_phrases(index: DataFrame, words: DataFrame, longest: int = LONGEST, le
     levels = [known.select("lang", F.array("word").alias("words"), "n", "hash")]
     frequent = [sieve_of(known, "hash")]
     while len(levels) < longest:
-        found = saved(count_longer(index, frequent, least), "phrases")
+        with rows_at_once(index.sparkSession, 1):
+            found = saved(count_longer(index, frequent, least), "phrases")
         frequent.append(sieve_of(found, "hash"))
         rest = levels[-1].select(F.col("hash").alias("rest"), "words")
         levels.append(saved(found.join(single, "first").join(rest, "rest").select(
@@ -208,7 +209,8 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least:
     A phrase is left out if a longer one has ``COVERED`` percent of its occurrences.  Higher
     scores come first, then more occurrences, then the order of the phrases' bytes.
     """
-    index = saved(index_texts(docs, text, lang), "phrase-index")
+    with rows_at_once(docs.sparkSession, 1000):
+        index = saved(index_texts(docs, text, lang), "phrase-index")
     words = saved(count_words(index), "word-counts")
     phrases = saved(count_phrases(index, words, least=least).select(
         "lang", F.array_join("words", " ").alias("phrase"), "words", F.size("words").alias("length"), F.col("n").alias("a")), "phrases")
