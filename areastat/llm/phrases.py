@@ -22,6 +22,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,7 +40,7 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 BLANKS = b" \t"
 IS_BREAK = np.isin(np.arange(256), list(BREAKS))
 IS_WORD = ~IS_BREAK & ~np.isin(np.arange(256), list(BLANKS))
-INDEX = "lang string, words array<struct<word: string, n: long>>, hashes binary, transform binary"
+INDEX = "lang string, words array<struct<word: string, n: long>>, transform binary"
 
 
 def lang_seed(lang: str) -> int:
@@ -51,8 +52,23 @@ def word_hashes(text: Hashes, begin: np.ndarray, end: np.ndarray, seed: np.ndarr
     return mix(text.spans(begin, end) + mix(seed))
 
 
-def build_index(texts: Sequence[bytes], lang: str) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct words, their counts and hashes, and the transform of the sequence of word numbers.
+def hash_words(words: pa.Array, langs: Sequence[str]) -> np.ndarray:
+    """Hashes of an array of words; ``langs`` has one language for each or one for all."""
+    if not len(words):
+        return np.zeros(0, np.uint64)
+    sizes = pc.binary_length(words).to_numpy().astype(np.int64)
+    end = np.cumsum(sizes)
+    text = Hashes("".join(words.to_pylist()).encode())
+    return word_hashes(text, end - sizes, end, np.array([lang_seed(name) for name in langs], np.uint64))
+
+
+def number_type(words: int) -> np.dtype:
+    """The smallest type for the numbers of so many words."""
+    return np.min_scalar_type(words)
+
+
+def build_index(texts: Sequence[bytes], lang: str) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """Distinct words, their counts, and the transform of the sequence of word numbers.
 
     Number 0 ends a run of words without a break; the words follow from 1 on.
     """
@@ -71,7 +87,7 @@ def build_index(texts: Sequence[bytes], lang: str) -> tuple[list[bytes], np.ndar
     else:
         order = np.lexsort(after[::-1])
     words = [data[start[i]:end[i]] for i in first]
-    return words, counts, hashes, sequence[order - 1].astype(np.int32)
+    return words, counts, sequence[order - 1].astype(number_type(len(words)))
 
 
 def index_texts(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
@@ -79,11 +95,11 @@ def index_texts(docs: DataFrame, text: str = "text", lang: str = "lang") -> Data
     ship_package(docs.sparkSession)
 
     def row(lang: str, texts: list[bytes]) -> pa.RecordBatch:
-        words, counts, hashes, transform = build_index(texts, lang)
+        words, counts, transform = build_index(texts, lang)
         entries = pa.StructArray.from_arrays([pa.array(words, pa.binary()).cast(pa.string()), pa.array(counts)], ["word", "n"])
         return pa.RecordBatch.from_arrays(
-            [pa.array([lang]), pa.ListArray.from_arrays([0, len(words)], entries), pa.array([hashes.tobytes()]),
-             pa.array([transform.tobytes()])], ["lang", "words", "hashes", "transform"])
+            [pa.array([lang]), pa.ListArray.from_arrays([0, len(words)], entries), pa.array([transform.tobytes()])],
+            ["lang", "words", "transform"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, list[bytes]] = {}
@@ -145,9 +161,10 @@ def count_longer(index: DataFrame, frequent: Sequence[Sieve], least: int) -> Dat
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for hashes, transform in zip(*batch.columns):
-                first, rest, n = extend_phrases(np.frombuffer(hashes.as_buffer(), np.uint64),
-                                                np.frombuffer(transform.as_buffer(), np.int32), frequent)
+            for lang, words, transform in zip(*batch.columns):
+                first, rest, n = extend_phrases(
+                    hash_words(words.values, [lang.as_py()]),
+                    np.frombuffer(transform.as_buffer(), number_type(len(words.values))).astype(np.int64), frequent)
                 for k in range(0, len(n), 1 << 17):
                     part = slice(k, k + (1 << 17))
                     yield pa.RecordBatch.from_arrays([pa.array(first[part].view(np.int64)), pa.array(rest[part].view(np.int64)),
@@ -159,7 +176,7 @@ def count_longer(index: DataFrame, frequent: Sequence[Sieve], least: int) -> Dat
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array((first + np.uint64(BASE) * rest).view(np.int64))],
                                              [*names, "hash"])
 
-    counts = index.select("hashes", "transform").mapInArrow(extend, "first long, rest long, n long")
+    counts = index.select("lang", F.col("words.word").alias("words"), "transform").mapInArrow(extend, "first long, rest long, n long")
     return (counts.groupBy("first", "rest").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
             .mapInArrow(add_hash, "first long, rest long, n long, hash long"))
 
@@ -172,11 +189,7 @@ def count_words(index: DataFrame) -> DataFrame:
 def _with_hash(words: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [w.encode() for w in batch.column(1).to_pylist()]
-            end = np.cumsum([len(t) for t in texts], dtype=np.int64)
-            seeds = np.array([lang_seed(name) for name in batch.column(0).to_pylist()], np.uint64)
-            begin = end - np.array([len(t) for t in texts], np.int64)
-            hashes = word_hashes(Hashes(b"".join(texts)), begin, end, seeds)
+            hashes = hash_words(batch.column(1), batch.column(0).to_pylist())
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(hashes.view(np.int64))], ["lang", "word", "n", "hash"])
 
     return words.select("lang", "word", "n").mapInArrow(run, "lang string, word string, n long, hash long")
@@ -230,8 +243,11 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least:
              .join(counts.withColumnsRenamed({"part": "right", "n_part": "r"}), ["lang", "right"]))
     score = F.expr("cast((cast(a as decimal(20,0)) * 2000000) div (cast(l as decimal(20,0)) + r) as long)")
     scored = parts.groupBy("lang", "phrase", "a").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = scored.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
+    ranked = scored
+    # Ranking each language in parts first leaves few rows for the task that ranks all of it.
+    for group in (["lang", F.pmod(F.xxhash64("phrase"), F.lit(64))], ["lang"]):
+        order = Window.partitionBy(*group).orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     return ranked.join(totals, "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")

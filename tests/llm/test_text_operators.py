@@ -346,3 +346,31 @@ def test_stages_keep_columns_and_clean_rows(spark, small_dir, stage):
     out = stage(spark, docs, small_dir)
     assert out.columns == docs.columns and out.count() == 7
     assert stage(spark, docs.limit(0), small_dir).count() == 0
+
+
+def test_toxicity_score_depends_on_its_own_text_only():
+    rows = labelled(300, 5)
+    model = toxicity.train([t for t, _ in rows], [y for _, y in rows], ["en"] * len(rows))
+    texts = [t for t, _ in labelled(40, 6)] + ["one", "one two", "", None]
+    alone = {t: model.score([t])["score"][0] for t in texts}
+    for seed in range(5):
+        order = random.Random(seed).sample(texts, len(texts))
+        assert model.score(order)["score"].tolist() == [alone[t] for t in order]
+
+
+def test_language_vectors_match_adding_letter_runs_one_by_one():
+    vector, letters = language._vectors().astype(int), language._letters()
+
+    def plain(text):
+        line = [0]
+        for c in text or "":
+            if letters[ord(c)] or line[-1]:
+                line.append(letters[ord(c)])
+        line += [0] if line[-1] else []
+        return sum((np.roll(vector[a], 2) * np.roll(vector[b], 1) * vector[c] for a, b, c in zip(line, line[1:], line[2:]) if b),
+                   np.zeros(language.DIMENSIONS))
+
+    texts = ["a", "我", "ab, c", None, "12", "  Hello wörld ", *(words(k, 5) for k in range(language.TEXTS))]
+    assert (language.text_vectors(texts) == np.array([plain(t) for t in texts])).all()
+    profiles = language.Profiles(["xx"], language.text_vectors(["a b c"]) / 50)
+    assert profiles.predict(["a", "12"])["lang_pred"] == ["xx", "und"]
