@@ -5,21 +5,23 @@ addresses, phone numbers, long digit sequences (cards and
 accounts), and names behind a title in English, German, French, Spanish or
 Russian, with their later mentions in the same text.  Names that never follow a
 title aren't found.  A surrogate keeps lengths, separators and letter case.  Letters are
-replaced by letters of the same script, vowels by vowels; a given name by one
-of the same gender, which the title tells; a mail domain ends in the reserved
-``example``; titles and country codes stay.
+replaced by letters of the same script (those of a script not listed here by Latin ones), vowels by
+vowels; a given name by one of the same gender, as far as a title tells it
+anywhere; a mail domain ends in the reserved ``example``; titles and country codes stay.
 
 Each surrogate is drawn from a keyed digest, so an entity has the same one in
-all documents, and a surname the same one with and without the given name.
-Surrogates that two entities share, or that are an entity themselves, are
-drawn anew until all are distinct; if too few of that length are free, they grow.
+all documents.  Each word of a name is an entity of its own: all who are called Smith share a
+surname, and a title changes nothing.  Surrogates that two entities share, or that are an entity
+themselves, are drawn anew until all are distinct; if too few of that length are free, they grow.
 
-Texts without personal data, null and empty ones included, stay as they are.
+Repeated rows, also with null keys, are all replaced alike.  Texts without personal data, null and empty ones included, stay as they are.
 Everything is built from Spark's own functions.
 """
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +42,10 @@ ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKL
              "бвгдзклмнпрстфхцчш", "АЕИОУЭЮЯ", "БВГДЗКЛМНПРСТФХЦЧШ", "áéíóúàèêëïôûäöüœæ", "çñßłśžšč",
              "ÁÉÍÓÚÀÈÊËÏÔÛÄÖÜŒÆ", "ÇÑŁŚŽŠČ", "йщъьыё", "ЙЩЪЬЫЁ", "αεηιουωάέήίόύώ", "βγδζθκλμνξπρσςτφχψ",
              "ΑΕΗΙΟΥΩΆΈΉΊΌΎΏ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ"]
+# The letters of other scripts follow each other: Armenian, Georgian, Hebrew, Arabic, Devanagari, Thai, kana, Hangul and Han.
+ALPHABETS += ["".join(map(chr, range(first, last + 1))) for first, last in (
+    (0x531, 0x556), (0x561, 0x586), (0x10D0, 0x10F0), (0x5D0, 0x5EA), (0x628, 0x63A), (0x641, 0x64A), (0x915, 0x939),
+    (0xE01, 0xE2E), (0x304B, 0x3062), (0x30AB, 0x30C2), (0xAC00, 0xAC7F), (0x4E00, 0x4E7F))]
 CAPITALS, LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"  # for letters of other scripts
 PATIENCE = 8  # attempts at a surrogate of the same length, before it grows by a character
 
@@ -102,27 +108,46 @@ def find_entities(docs: DataFrame, key: str, text: str) -> DataFrame:
         F.regexp_extract_all("text", _with_names(), F.lit(0))).alias("found"), "names")
 
 
+def _gender(title: str) -> str:
+    """SQL for the gender that a title tells, or an empty text."""
+    cases = " ".join(f"when {title} rlike '^(?:{'|'.join(titles)})[.]?$' then '{gender}'" for gender, titles in TITLES.items() if gender)
+    return f"case {cases} else '' end"
+
+
+def _is_name(entity: str) -> str:
+    return f"{entity} rlike {_sql('^' + PATTERNS['name'] + '$')}"
+
+
+def name_words(found: str = "found") -> str:
+    """SQL for the entities in ``found`` with role and gender; each word of a name behind a title is one."""
+    words = "slice(split(e, ' '), 2, 2)"
+    return f"""flatten(transform({found}, e -> if({_is_name('e')}, transform({words}, (w, i) -> struct(w as entity,
+        if(i = 0 and size({words}) > 1, 'given', 'surname') as role, {_gender("split(e, ' ')[0]")} as gender)),
+        array(struct(e as entity, '' as role, '' as gender)))))"""
+
+
 def _kind() -> F.Column:
     e = F.col("entity")
-    return (F.when(e.rlike(rf"^(?:{PATTERNS['mail']})$"), "mail").when(e.rlike(rf"^(?:{PATTERNS['address']})$"), "address")
-            .when(e.rlike(rf"^(?:{PATTERNS['phone']}|{PATTERNS['national']})$"), "phone").when(e.rlike(rf"^(?:{PATTERNS['name']})$"), "name")
+    return (F.when(F.col("role") != "", F.col("role"))
+            .when(e.rlike(rf"^(?:{PATTERNS['mail']})$"), "mail").when(e.rlike(rf"^(?:{PATTERNS['address']})$"), "address")
+            .when(e.rlike(rf"^(?:{PATTERNS['phone']}|{PATTERNS['national']})$"), "phone")
             .when(e.rlike("^(?=.*[a-f])(?=.*[0-9])[0-9a-f]+$"), "hexadecimal").otherwise("characters"))
 
 
 def draw_surrogates(entities: DataFrame, secret: str) -> DataFrame:
-    """``entities`` (entity, kind, attempt) with the ``surrogate`` of that attempt."""
+    """``entities`` (entity, kind, gender, attempt) with the ``surrogate`` of that attempt."""
     seed = f"concat_ws('|', {_sql(secret)}, kind, attempt, %s)"
     longer = f"concat(%s, repeat(right(%s, 1), attempt div {PATIENCE}))"  # so that there is always a free one
     domain = "substring_index(entity, '@', -1)"
-    last = "substring_index(entity, ' ', -1)"
-    given = "split(entity, ' ')[1]"
     octet = "cast(conv(substring(sha2(%s, 256), %d, 4), 16, 10) as int) %% %d"
-    script = f"if({given} rlike '^\\\\p{{IsCyrillic}}', 'cyrillic', 'latin')"
-    choice = "cast(conv(substring(sha2(%s, 256), 1, 6), 16, 10) as int)" % (seed % given)
-    men = (f"(entity rlike '^(?:{'|'.join(TITLES['m'])})\\\\b' or "
-           f"entity rlike '^(?:{'|'.join(TITLES[''])})\\\\b' and {choice} div 64 % 2 = 0)")
-    first = " ".join(f"when {'' if who[0] == 'm' else 'not '}{men} and {script} = '{who[2:]}' then "
-                     f"array({', '.join(map(_sql, names))})[{choice} % {len(names)}]" for who, names in NAMES.items())
+    other = _redrawn(longer % ("entity", "entity"), seed % "entity")
+    choice = "cast(conv(substring(sha2(%s, 256), 1, 6), 16, 10) as int)" % (seed % "entity")
+    men = f"(gender = 'm' or gender = '' and {choice} div 64 % 2 = 0)"
+    # The listed names are few, so later attempts add syllables to them.
+    more = {"latin": _redrawn("repeat('ra', attempt)", seed % "entity"), "cyrillic": _redrawn("repeat('ра', attempt)", seed % "entity")}
+    given = " ".join(f"when {'' if who[0] == 'm' else 'not '}{men} and entity rlike '^[\\\\p{{Is{who[2:].title()}}}]' then "
+                     f"concat(array({', '.join(map(_sql, names))})[{choice} % {len(names)}], if(attempt = 0, '', {more[who[2:]]}))"
+                     for who, names in NAMES.items())
     surrogate = f"""case kind
         when 'mail' then concat({_redrawn(longer % (("substring_index(entity, '@', 1)",) * 2), seed % 'lower(entity)')}, '@',
             {_redrawn(f"substring({domain}, 1, length({domain}) - length(substring_index({domain}, '.', -1)))",
@@ -131,15 +156,14 @@ def draw_surrogates(entities: DataFrame, secret: str) -> DataFrame:
             {octet % (seed % 'entity', 9, 256)}, {octet % (seed % 'entity', 13, 256)})
         when 'phone' then concat(regexp_extract(entity, '^(?:[+][0-9]{{1,3}}|0)', 0),
             {_redrawn(longer % (("regexp_replace(entity, '^(?:[+][0-9]{1,3}|0)', '')",) * 2), seed % "regexp_replace(entity, '[^0-9]', '')")})
-        when 'name' then concat(substring_index(entity, ' ', 1), ' ', if(size(split(entity, ' ')) > 2,
-            concat(case {first} end, ' '), ''), {_redrawn(longer % (last, last), seed % last)})
+        when 'given' then case {given} else {other} end
         when 'hexadecimal' then {_redrawn(longer % ('entity', 'entity'), seed % 'entity', ["0123456789abcdef"])}
-        else {_redrawn(longer % ('entity', 'entity'), seed % 'entity')} end"""
+        else {other} end"""
     return entities.withColumn("surrogate", F.expr(surrogate))
 
 
 def distinct_surrogates(entities: DataFrame, secret: str) -> DataFrame:
-    """``entity`` and ``surrogate`` for each row of ``entities`` (entity), no surrogate twice or an entity."""
+    """``entity`` and ``surrogate`` for each row of ``entities`` (entity, role, gender), no surrogate twice or an entity."""
     start = entities.withColumns({"kind": _kind(), "attempt": F.lit(0)})
     drawn = saved(draw_surrogates(start, secret), "surrogates")
     while True:
@@ -160,17 +184,16 @@ def replace_entities(docs: DataFrame, secret: str, key: str = "doc_id", text: st
 
     ``secret`` keys the surrogates; without it they don't lead back to the entities.
     """
-    found = saved(find_entities(docs, key, text), "entities")
-    mentions = found.select("row", F.explode(F.expr(
-        "array_except(found, split(names, '[|]'))")).alias("entity"))
-    entities = mentions.select("entity").distinct()
-    pairs = mentions.join(distinct_surrogates(saved(entities, "entities"), secret), "entity").groupBy("row").agg(
-        F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("__new"))
-    # A name without its title gets its part of the surrogate that the name with the title has.
-    part = f"""transform(filter(sort_array(map_keys(__new)), k -> k rlike '^(?:{TITLE})[.]? ' and array_contains(split(k, ' '), e)),
-        k -> get(split(__new[k], ' '), cast(array_position(split(k, ' '), e) as int) - 1))"""
-    changes = found.join(pairs, "row").select(F.col("row").alias("__row"), F.expr(
-        f"transform(found, e -> coalesce(__new[e], get({part}, 0)))").alias("__new"), F.col("names").alias("__names"))
+    found = saved(find_entities(docs, key, text).dropDuplicates(["row"]), "entities")
+    mentions = found.select("row", F.inline(F.expr(name_words())))
+    # A word is a given name if it is one anywhere.
+    role = F.when(F.bool_or(F.col("role") == "given"), "given").otherwise(F.max("role"))
+    entities = mentions.groupBy("entity").agg(role.alias("role"), F.max("gender").alias("gender"))
+    pairs = (mentions.select("row", "entity").distinct().join(distinct_surrogates(saved(entities, "entities"), secret), "entity")
+             .groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("__new")))
+    replaced = f"""transform(found, e -> if({_is_name('e')}, concat_ws(' ', split(e, ' ')[0],
+        array_join(transform(slice(split(e, ' '), 2, 2), w -> __new[w]), ' ')), __new[e]))"""
+    changes = found.join(pairs, "row").select(F.col("row").alias("__row"), F.expr(replaced).alias("__new"), F.col("names").alias("__names"))
     between = F.split(F.col(text), _with_names("__names"), -1)
     rebuilt = F.concat(between[0], F.array_join(F.zip_with(
         "__new", F.slice(between, F.lit(2), F.size("__new")), lambda new, rest: F.concat(new, rest)), ""))
@@ -180,7 +203,10 @@ def replace_entities(docs: DataFrame, secret: str, key: str = "doc_id", text: st
                          F.coalesce(F.size("__new"), F.lit(0)).alias("n_replaced"))
 
 
-def protect_documents(spark: SparkSession, data_dir: str, secret: str = "change this key") -> DataFrame:
-    """Every document with surrogates for the personal data in it."""
+def protect_documents(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    """Every document with surrogates for the personal data in it.
+
+    Without a ``secret`` a random one is used, and the surrogates differ from run to run.
+    """
     docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
-    return replace_entities(docs, secret)
+    return replace_entities(docs, secret or token_hex(16))

@@ -374,3 +374,21 @@ def test_language_vectors_match_adding_letter_runs_one_by_one():
     assert (language.text_vectors(texts) == np.array([plain(t) for t in texts])).all()
     profiles = language.Profiles(["xx"], language.text_vectors(["a b c"]) / 50)
     assert profiles.predict(["a", "12"])["lang_pred"] == ["xx", "und"]
+
+
+def test_name_words_have_one_surrogate_each(spark):
+    # Made-up people: twenty Smiths, one of them under two titles, and names in two other scripts.
+    given = ["John", "Bob", "Carl", "Dan", "Ed", "Fred", "Greg", "Hal", "Ian", "Jim", "Ken", "Lou", "Max", "Ned", "Otto", "Pete", "Ray", "Sam", "Tom"]
+    texts = [*(f"Mr {g} Smith" for g in given), "Mr Smith", "Dr John Smith", "Mrs Άννα Παππά", "Herr Արամ Սարգսյան"]
+    out = [r.text for r in surrogates.replace_entities(table(spark, texts), "k").orderBy("doc_id").collect()]
+    assert len({t.split()[-1] for t in out[:21]}) == 1 and "Smith" not in out[0]
+    assert len({t.split()[1] for t in out[:19]}) == 19
+    assert out[20].split()[1:] == out[0].split()[1:]
+    assert re.fullmatch("Mrs [Ͱ-Ͽ]+ [Ͱ-Ͽ]+", out[21]) and re.fullmatch("Herr [԰-֏]+ [԰-֏]+", out[22])
+
+
+def test_repeated_rows_with_personal_data(spark):
+    # A made-up address, in equal rows with and without a key.
+    rows = [(k, "write to ann.lee@post.org", "en", "made", 1) for k in (1, 1, None, None)]
+    out = surrogates.replace_entities(spark.createDataFrame(rows, DOCS), "k").collect()
+    assert len(out) == 4 and len({r.text for r in out}) == 1 and "ann" not in out[0].text
