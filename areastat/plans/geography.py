@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areastat.operators.geography import abbreviation_lookup, county_dimension, series_id_template
+from areastat.operators.geography import abbreviation_lookup, counties, county_dimension, series_id_template
 from areastat.session import new_run_folder
 from areastat.sources.files import read_tab_file, read_whitespace_file
 from areastat.sources.sinks import write_table
@@ -109,3 +112,33 @@ def catalog_search(spark: SparkSession, data_dir: str, term: str = "GDP") -> Dat
     needle = F.lower(F.lit(term.strip()))
     hit = F.lower("description").contains(needle) | F.lower("table_name").contains(needle)
     return d.filter(hit).select("dataset", "table_name", "description")
+
+
+def composed_names(df: DataFrame, name: str, out: str) -> DataFrame:
+    """``df`` with ``out``, the name in lower case and composed form, so that one letter is one character."""
+    @F.pandas_udf("string")
+    def composed(names: pd.Series) -> pd.Series:
+        return names.str.normalize("NFC")
+
+    return df.withColumn(out, F.lower(composed(name)))
+
+
+def county_name_suggestions(spark: SparkSession, data_dir: str, most: int = 2) -> DataFrame:
+    """Counties that a name in the district or abbreviation list may mean, if it matches none of its state.
+
+    Suggested are all counties of the state at most ``most`` edits away, counted in characters
+    whatever their case; a name without any has one row without a suggestion.
+    """
+    t = Tables(spark, data_dir)
+    known = counties(t.county_codes)
+    lists = {"district_members": t.district_members, "county_abbrevs": t.county_abbrevs}
+    names = reduce(DataFrame.union, [df.select(F.lit(source).alias("source"), "state", F.trim("name").alias("name"))
+                                     for source, df in lists.items()]).distinct()
+    unknown = names.join(known.select("state", "name"), ["state", "name"], "left_anti").select("source", "state", "name")
+    options = composed_names(known.select("state", F.col("fips").alias("suggested_fips"), F.col("name").alias("suggested_name")),
+                             "suggested_name", "_right")
+    # Only counties of the same state are compared, a few hundred at most for each name.
+    near = (composed_names(unknown, "name", "_wrong").join(options, "state")
+            .withColumn("distance", F.levenshtein("_wrong", "_right", most)).filter("distance >= 0"))
+    return unknown.join(near.drop("_wrong", "_right"), ["source", "state", "name"], "left").select(
+        "source", "state", "name", "suggested_fips", "suggested_name", "distance")
