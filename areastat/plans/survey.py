@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from areastat.functions.values import pct, split_part
+from areastat.operators.geography import counties
 from areastat.operators.lags import prior
-from areastat.plans.inputs import SCHOOLING_VARIABLES, survey_components
+from areastat.operators.reshape import sum_all
+from areastat.plans.inputs import ADULT_VARIABLES, HS_VARIABLES, SCHOOLING_VARIABLES, survey_components, survey_rows
 from areastat.session import new_run_folder
 from areastat.sources.sinks import write_table
 from areastat.sources.tables import Tables
@@ -81,3 +83,31 @@ def variable_catalog_levels(spark: SparkSession, data_dir: str, pattern: str = "
     v = Tables(spark, data_dir).survey_variables.filter(F.col("name").contains(pattern))
     parts = F.split(F.col("label"), "!!", -1)
     return v.select("name", "label", *[F.get(parts, i).alias(f"level_{i + 1}") for i in range(LEVELS)])
+
+
+def schooling_change_significance(spark: SparkSession, data_dir: str, years: int = 5) -> DataFrame:
+    """Share of adults with high school or more in every county, with margins, and whether its change exceeds them.
+
+    The change is over ``years`` calendar years.  A result is null if an estimate or margin it needs is
+    missing; negative margins are markers and count as missing.
+    """
+    t = Tables(spark, data_dir)
+    cells = survey_rows(t).join(counties(t.county_codes).select(F.col("fips").alias("geoid")), "geoid")
+
+    def total(variables: tuple[str, ...]) -> tuple[Column, Column]:
+        """The sum of the variables' estimates and its margin."""
+        terms = [(F.max(F.when(F.col("variable") == v, F.col("estimate"))),
+                  F.max(F.when((F.col("variable") == v) & (F.col("moe") >= 0), F.col("moe")))) for v in variables]
+        return sum_all([e for e, _ in terms]), F.sqrt(sum_all([m * m for _, m in terms]))
+
+    (schooled, schooled_moe), (adults, adults_moe) = total(HS_VARIABLES), total(ADULT_VARIABLES)
+    shares = cells.groupBy(F.col("geoid").alias("fips"), "year").agg(
+        schooled.alias("n"), schooled_moe.alias("n_moe"), adults.alias("d"), adults_moe.alias("d_moe")).withColumn("p", F.try_divide("n", "d"))
+    rest = F.col("n_moe") ** 2 - F.col("p") ** 2 * F.col("d_moe") ** 2
+    # Where the difference is negative, the margin of a ratio takes the sum instead.
+    margin = F.sqrt(F.when(rest >= 0, rest).otherwise(F.col("n_moe") ** 2 + F.col("p") ** 2 * F.col("d_moe") ** 2))
+    before = Window.partitionBy("fips").orderBy("year").rangeBetween(-years, -years)
+    return (shares.select("fips", "year", (100 * F.col("p")).alias("hsg_share"), F.try_divide(100 * margin, F.col("d")).alias("share_moe"))
+            .withColumn("change", F.col("hsg_share") - F.max("hsg_share").over(before))
+            .withColumn("change_moe", F.sqrt(F.col("share_moe") ** 2 + F.max("share_moe").over(before) ** 2))
+            .withColumn("significant", F.abs("change") > F.col("change_moe")))
