@@ -9,7 +9,8 @@ room that the window needs before and behind it, and a comparison word by
 word decide.
 
 Words are runs of letters, digits and characters outside ASCII in lower case.
-Null texts have no words, hits or items.
+Null texts have no words, hits or items.  Every row is judged by its own text,
+also where ids are null or repeated; an item that is listed twice counts once.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areastat.llm.frames import bucket_counts, map_texts, saved
+from areastat.llm.frames import bucket_counts, map_texts, numbered, saved
 from areastat.llm.words import Words
 from areastat.session import table_path
 
@@ -129,5 +130,7 @@ def check_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents without a benchmark passage, with their columns as they were."""
-    found = contamination(docs, spark.read.parquet(table_path(data_dir, "benchmark")))
-    return docs.join(found.filter("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows, row = numbered(docs, "numbered")
+    found = contamination(rows, spark.read.parquet(table_path(data_dir, "benchmark")), row)
+    return rows.join(found.filter("n_hit > 0").select(F.col("doc_id").alias(row)), row, "left_anti").select(
+        *(F.col(f"`{c}`") for c in docs.columns))

@@ -188,6 +188,18 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """``df`` saved with a number for each row, and the name of that column, which no other has.
+
+    The numbers stay the same however often the rows are read, and tell rows
+    apart whose ids are null or repeated.
+    """
+    row = "row"
+    while row in map(str.lower, df.columns):
+        row += "_"
+    return saved(df.withColumn(row, F.monotonically_increasing_id()), name), row
+
+
 def components(edges: DataFrame, name: str = "components") -> DataFrame:
     """``node`` and ``root``, the least node of its connected component, for all nodes of ``edges``.
 

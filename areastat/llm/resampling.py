@@ -8,6 +8,8 @@ the largest draws a sample without replacement in proportion to them.
 The weight is that of a text of ``LENGTH`` n-grams, so long texts have no
 advantage.  Null texts and texts without words have no weight and are never
 drawn.  The noise depends on the key and the seed alone, so runs repeat.
+Repeated rows share their noise; if the last places fall among them, only as
+many of them are drawn as there are places.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areastat.llm.frames import bucket_counts, labelled_texts, map_texts, saved
+from areastat.llm.frames import bucket_counts, labelled_texts, map_texts, numbered
 from areastat.llm.words import Words, slices
 from areastat.session import table_path
 
@@ -93,10 +95,16 @@ def kth_largest(df: DataFrame, column: str, k: int, few: int = 10000) -> float |
 def draw(weighted: DataFrame, k: int, key: str = "doc_id", seed: int = 11) -> DataFrame:
     """``weighted`` with ``selected``, true for the ``k`` rows of the largest weight plus Gumbel noise."""
     unit = (F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    noisy = saved(weighted.withColumn("__noisy", F.col("log_weight") - F.log(-F.log(unit))), "weights")
+    noisy, row = numbered(weighted.withColumn("__noisy", F.col("log_weight") - F.log(-F.log(unit))), "weights")
+    value, place = F.col("__noisy"), -F.col(row)
     least = kth_largest(noisy, "__noisy", k)
-    chosen = F.col("__noisy").isNotNull() if least is None else F.coalesce(F.col("__noisy") >= least, F.lit(False))
-    return noisy.withColumn("selected", chosen if k > 0 else F.lit(False)).drop("__noisy")
+    if least is None:  # there are no more weights than places
+        chosen = value.isNotNull() & F.lit(k > 0)
+    else:
+        room = k - noisy.filter(value > least).count()
+        last = kth_largest(noisy.filter(value == least).select(place.alias("place")), "place", room)
+        chosen = F.coalesce((value > least) | (value == least) & (place >= last), F.lit(False))
+    return noisy.withColumn("selected", chosen).drop("__noisy", row)
 
 
 def sample_documents(spark: SparkSession, data_dir: str) -> DataFrame:
