@@ -1,7 +1,8 @@
 """Keeping the current-values table up to date in restartable batches.
 
-The table lives below a state folder, split into hash buckets of series_id
-(:mod:`areastat.sources.keyed`).  Each batch of newly saved rows is reduced
+The table lives below a state folder, split into buckets by years and series
+(:mod:`areastat.sources.keyed`).  New rows mostly concern recent years, so the
+older part of the table stays as it is.  Each batch of newly saved rows is reduced
 and merged with the latest-vintage rule into only the buckets its keys fall
 in; then one progress record names the folder of every bucket and how many
 rows of each save day have been merged.  A run merges every day that now has
@@ -18,7 +19,7 @@ import hashlib
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areastat.operators.vintages import current_values
@@ -35,10 +36,20 @@ PROGRESS_SCHEMA = (f"batch int, buckets {keyed.BUCKET_LIST}, last_fetched_at lon
 COLUMNS = ["series_id", "date", "value", "vintage_date", "fetched_at"]
 EMPTY_TABLE = "series_id string, date date, value double, vintage_date date, fetched_at timestamp"
 
+# Records of tables whose buckets don't depend on the year are in ``progress`` and aren't resumed.
+PROGRESS = "progress-by-years"
+YEARS = 4
+SERIES_BUCKETS = 4
 
 DAY_MICROS = 86_400_000_000
 
 
+def bucket_of() -> Column:
+    """Bucket of a row: its ``YEARS`` years and a hash of its series."""
+    years = F.coalesce(F.floor(F.year("date") / YEARS), F.lit(0))
+    return (years * SERIES_BUCKETS + F.pmod(F.xxhash64("series_id"), F.lit(SERIES_BUCKETS))).cast("int")
+
+
 def _micros(ts: str) -> int:
     """Microseconds since the epoch of an ISO time; a time without offset is UTC."""
     dt = datetime.fromisoformat(ts.replace("Z", "+00:00"))
@@ -53,7 +64,7 @@ def _instant(micros: int):
 
 
 def _progress(spark: SparkSession, state_dir: str) -> list:
-    records = read_records(spark, f"{state_dir}/progress", PROGRESS_SCHEMA)
+    records = read_records(spark, f"{state_dir}/{PROGRESS}", PROGRESS_SCHEMA)
     return records.orderBy("batch").collect() if records is not None else []
 
 
@@ -91,11 +102,11 @@ def merge_in_batches(spark: SparkSession, observations: DataFrame, state_dir: st
         # Bounds are constant timestamps, so the save-time range reaches the Parquet scan.
         incoming = obs.filter((F.col("fetched_at") > _instant(cutoff + (days[0] - 1) * DAY_MICROS))
                               & (F.col("fetched_at") <= _instant(cutoff + days[-1] * DAY_MICROS)))
-        buckets = keyed.upsert(spark, state_dir, buckets, current_values(incoming), f"v{batch:06d}")
+        buckets = keyed.upsert(spark, state_dir, buckets, current_values(incoming), f"v{batch:06d}", bucket_of())
         newest = max([present[d]["newest"] for d in days] + ([newest] if newest is not None else []))
         record = (batch, keyed.as_list(buckets), newest, [(d, present[d]["rows"]) for d in days])
         write_table(spark.createDataFrame([record], PROGRESS_SCHEMA).coalesce(1),
-                    f"{state_dir}/progress/b{batch:06d}-{uuid.uuid4().hex[:8]}", fmt="json")
+                    f"{state_dir}/{PROGRESS}/b{batch:06d}-{uuid.uuid4().hex[:8]}", fmt="json")
     table = keyed.read(spark, buckets)
     if table is None:
         return spark.createDataFrame([], EMPTY_TABLE)
@@ -109,7 +120,7 @@ def merge_new_vintages(spark: SparkSession, data_dir: str, cutoff: str = "2020-0
     The state folder defaults to one below the shared folder named for the
     input and cutoff, so rerunning the job resumes where the last run stopped.
     """
-    key = hashlib.sha1(f"{data_dir}|{cutoff}|{batch_days}|{keyed.BUCKETS}".encode()).hexdigest()[:16]
+    key = hashlib.sha1(f"{data_dir}|{cutoff}|{batch_days}|{YEARS}|{SERIES_BUCKETS}".encode()).hexdigest()[:16]
     key = f"days-{key}"
     state_dir = state_dir or f"{shared_dir(spark)}/merge_new_vintages/{key}"
     obs = Tables(spark, data_dir).series_observations

@@ -1,4 +1,6 @@
-"""A current-values table kept in hash buckets of series_id, updated by key.
+"""A current-values table kept in buckets, updated by key.
+
+A row's bucket is a hash of its series_id, or what the caller gives instead.
 
 Each update merges incoming rows into only the buckets their keys fall in,
 with the latest-vintage rule, writes those buckets to a new folder and
@@ -29,16 +31,18 @@ def bucket_of() -> Column:
 
 
 def upsert(spark: SparkSession, root: str, current: dict[int, str], incoming: DataFrame,
-           tag: str) -> dict[int, str]:
+           tag: str, bucket: Column | None = None) -> dict[int, str]:
     """Merge reduced ``incoming`` rows into the table ``current``; returns the new map.
 
-    The set of touched buckets is at most ``BUCKETS`` numbers.  The incoming
+    ``bucket`` is the bucket number of a row, made from its key and never null; a table
+    keeps to one such rule.  By default it is one of ``BUCKETS`` numbers.  The incoming
     rows are used twice (to list the touched buckets and to merge), so they are
     persisted for the update (memory, spilling to disk) and released after it.
     """
+    bucket = bucket_of() if bucket is None else bucket
     rows = incoming.select(*COLUMNS).persist()
     try:
-        touched = [r["b"] for r in rows.select(bucket_of().alias("b")).distinct().collect()]
+        touched = [r["b"] for r in rows.select(bucket.alias("b")).distinct().collect()]
         if not touched:
             return dict(current)
         previous = [current[b] for b in touched if b in current]
@@ -46,7 +50,7 @@ def upsert(spark: SparkSession, root: str, current: dict[int, str], incoming: Da
                   else merge_latest(spark.read.parquet(*previous).select(*COLUMNS), rows))
         folder = f"{root}/versions/{tag}-{uuid.uuid4().hex[:8]}"
         # Rebalancing splits large buckets over several tasks and files.
-        out = merged.withColumn("bucket", bucket_of()).hint("rebalance", "bucket").sortWithinPartitions("bucket", *KEY)
+        out = merged.withColumn("bucket", bucket).hint("rebalance", "bucket").sortWithinPartitions("bucket", *KEY)
         write_table(out, folder, partition_by=["bucket"])
     finally:
         rows.unpersist()

@@ -120,3 +120,18 @@ def test_stream_rewrites_only_touched_buckets(spark, small_dir, scratch):
     changed = {b for b in after if after[b] != before.get(b)}
     assert len(changed) == 1
     assert _same(after_rows, current_values(obs))
+
+
+def test_merge_leaves_other_years_alone(spark, scratch):
+    def saved_rows(*rows):
+        return spark.createDataFrame(rows, "series_id string, date string, value string, vintage_date string, fetched_at string").select(
+            "series_id", F.to_date("date").alias("date"), "value", F.to_date("vintage_date").alias("vintage_date"),
+            F.to_timestamp("fetched_at").alias("fetched_at"))
+
+    cutoff = maintenance._micros("2020-01-01T00:00:00Z")
+    first = saved_rows(("A1", "2000-01-01", "1", "2000-02-01", "2000-02-02"), ("A1", "2019-01-01", "2", "2019-02-01", "2019-02-02"))
+    both = first.union(saved_rows(("A1", "2019-01-01", "3", "2021-02-01", "2021-02-02")))
+    before = set(maintenance.merge_in_batches(spark, first, scratch, cutoff).inputFiles())
+    merged = maintenance.merge_in_batches(spark, both, scratch, cutoff)
+    assert len(before & set(merged.inputFiles())) == 1
+    assert sorted((r.date.year, r.value) for r in merged.collect()) == [(2000, 1.0), (2019, 3.0)]
