@@ -25,6 +25,9 @@ from areastat.sources.tables import Tables
 
 OBS_COLUMNS = ["series_id", "date", "value", "vintage_date", "fetched_at"]
 
+# Distinct rows that one task holds, in about 250 MB.
+DISTINCT_ROWS = 500_000
+
 # The weekly national claims series.
 CLAIMS_SERIES = "ICLAIMSUS000W"
 
@@ -83,9 +86,15 @@ def series_as_of(spark: SparkSession, data_dir: str, as_of: str = "2020-06-30")
 
 
 def dedupe_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct saved rows (all six columns, null equal to null) with their number of copies."""
+    """Distinct saved rows (all six columns, null equal to null) with their number of copies.
+
+    Nearly all rows are distinct, so a task must hold all that it is dealt.  More rows
+    therefore make more tasks, not larger ones; counting them reads no column.
+    """
     obs = Tables(spark, data_dir).series_observations
-    return (obs.groupBy("series_id", "date", "value", "vintage_date", "fetched_at", "source_file")
+    tasks = max(spark.sparkContext.defaultParallelism, obs.count() // DISTINCT_ROWS + 1)
+    return (obs.repartition(tasks, "series_id", "date", "vintage_date", "fetched_at")
+            .groupBy("series_id", "date", "value", "vintage_date", "fetched_at", "source_file")
             .agg(F.count(F.lit(1)).alias("copies")))
 
 

@@ -7,8 +7,9 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
-from areastat.plans import areas
+from areastat.plans import areas, series
 from areastat.sources.tables import Tables
 from tests.jobs import job
 
@@ -79,3 +80,10 @@ def test_vintage_reduction_is_a_hash_aggregate(spark, small_dir):
     assert "HashAggregate" in text and "SortAggregate" not in text
     text = plan_text(job("unemployment_rate")(spark, small_dir))
     assert "partial_max_by" in text
+
+
+def test_more_saved_rows_make_more_tasks(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(series, "DISTINCT_ROWS", 200, raising=False)
+    rows = series.dedupe_observations(spark, small_dir)
+    largest = rows.groupBy(F.spark_partition_id().alias("task")).count().agg(F.max("count")).first()[0]
+    assert largest < 400
