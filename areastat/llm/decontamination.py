@@ -129,8 +129,13 @@ def check_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents without a benchmark passage, with their columns as they were."""
+    """The documents without a benchmark passage, with their columns as they were.
+
+    The numbers of the documents to drop are saved first.  Spark then knows their size and,
+    while they are few, sends them to the texts instead of shuffling the texts.
+    """
     rows, row = numbered(docs, "numbered")
     found = contamination(rows, spark.read.parquet(table_path(data_dir, "benchmark")), row)
-    return rows.join(found.filter("n_hit > 0").select(F.col("doc_id").alias(row)), row, "left_anti").select(
+    hit = saved(found.filter("n_hit > 0").select(F.col("doc_id").alias(row)), "hit")
+    return rows.join(hit, row, "left_anti").select(
         *(F.col(f"`{c}`") for c in docs.columns))

@@ -9,6 +9,7 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
+from areastat.llm.decontamination import drop_contaminated
 from areastat.plans import areas, series
 from areastat.sources.tables import Tables
 from tests.jobs import job
@@ -87,3 +88,17 @@ def test_more_saved_rows_make_more_tasks(spark, small_dir, monkeypatch):
     rows = series.dedupe_observations(spark, small_dir)
     largest = rows.groupBy(F.spark_partition_id().alias("task")).count().agg(F.max("count")).first()[0]
     assert largest < 400
+
+
+def test_dropping_contaminated_documents_leaves_texts_in_place(spark, scratch):
+    # Made up for the test.
+    passage = "one two three four five six seven eight nine ten"
+    spark.createDataFrame([("i1", passage)], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, f"so {passage} so"), (2, "nothing of it"), (3, None)], "doc_id long, text string")
+    kept = drop_contaminated(spark, docs, scratch)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10000")
+    try:
+        assert "SortMergeJoin" not in plan_text(kept)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted(r.doc_id for r in kept.collect()) == [2, 3]
