@@ -6,8 +6,8 @@ until no pair forms a piece.  Characters outside the vocabulary fall back to
 their UTF-8 bytes.
 
 A merge never crosses two characters that stand side by side in no piece, so
-texts are cut there, and the encoding of each part is remembered.  That gives
-the ids of the whole text at the cost of its distinct parts.
+texts are cut there, and the encoding of each short part is remembered.  That
+gives the ids of the whole text at the cost of its distinct parts.
 
 Null and empty texts have no ids and decode to the empty text.
 """
@@ -31,9 +31,9 @@ from areastat.session import table_path
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
-SHORT = 40            # characters up to which a part's agenda is a list
+SHORT = 40            # characters up to which a part is remembered and its agenda is a list
 NEVER = 1 << 62       # rank of a pair that forms no piece
-REMEMBERED = 600_000  # parts of each of two generations that a worker keeps in memory
+REMEMBERED = 200_000  # parts of each of two generations that a worker keeps in memory
 
 
 def model_bytes(path: str | None = None) -> bytes:
@@ -112,6 +112,10 @@ class Encoder:
         """Ids of a space and the ``rest`` of a part, which isn't among the recent ones."""
         ids = self.older.get(rest)
         if ids is None:
+            word = rest[:-1]
+            if word.isalpha() and not rest.isalpha() and rest[-2:] not in self.joined:
+                # A word and one mark: the word alone is remembered, not once more with each mark that may follow it.
+                return (self.recent.get(word) or self._part(word)) + self._merge(rest[-1])
             part = SPACE + rest
             cuts = [] if rest.isalpha() else [k for k in range(1, len(part)) if part[k - 1:k + 1] not in self.joined]
             ids = b""
@@ -120,9 +124,11 @@ class Encoder:
                 found = None if word is None else self.recent.get(word) or self.older.get(word)
                 if found is None:
                     found = self._merge(part[begin:end])
-                    if word is not None:
+                    if word is not None and len(word) <= SHORT:
                         self.recent[word] = found
                 ids += found
+        if len(rest) > SHORT:
+            return ids
         if len(self.recent) >= REMEMBERED:
             self.older, self.recent = self.recent, {}
         self.recent[rest] = ids

@@ -187,6 +187,18 @@ def test_encoding_equals_the_library(spark):
     assert first.decoded_sha256 == hashlib.sha256(b"same text here").hexdigest()
 
 
+def test_encoder_remembers_short_words_once(monkeypatch):
+    e = pieces.Encoder(pieces.model_bytes())
+    texts = ["same same, same. same! same?", "long" * 5000 + " " + "long" * 5000 + ","]
+    assert [e.encode(t) for t in texts] == e.library.encode(texts)
+    assert set(e.recent) == {"same"}
+
+    monkeypatch.setattr(pieces, "REMEMBERED", 50)
+    text = " ".join(f"w{k}-x{k}, {chr(97 + k % 26)}{chr(97 + k // 26)}; same" for k in range(600))
+    assert e.encode(text) == e.library.encode(text)
+    assert len(e.recent) + len(e.older) <= 102
+
+
 # --- decontamination
 
 def test_contamination_equals_a_plain_search(spark):
